@@ -164,7 +164,7 @@ def explain_verdicts(corpus_files: DataFrame, rules: Rules, scoring: model.Linea
 # Archive ingestion as a stream
 
 
-def import_mailbox_archive(spark: SparkSession, mbox_path: str, out_dir: str,
+def import_mailbox_archive(spark: SparkSession, mbox_folder: str, out_dir: str, file_pattern: str | None = None,
                            redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW) -> dict:
     """Ingest archive rows into a stored table of distinct named messages, resumably.
 
@@ -189,15 +189,15 @@ def import_mailbox_archive(spark: SparkSession, mbox_path: str, out_dir: str,
         finally:
             split.unpersist()
 
-    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_path), redelivery_window)
+    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_folder, file_pattern), redelivery_window)
     arrivals.run_batches(stream, handle, _path(out_dir, "_checkpoint"))
     messages = arrivals.read_batches(spark, messages_root, MESSAGE_SCHEMA)
     failed = arrivals.read_batches(spark, failed_root, QUARANTINE_SCHEMA)
     return {"messages": messages, "failed": failed.groupBy("archive").agg(F.count(F.lit(1)).alias("failed_count"))}
 
 
-def stream_score_arrivals(spark: SparkSession, mbox_path: str, rules: Rules, scoring: model.LinearModel,
-                          out_dir: str, redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW) -> dict:
+def stream_score_arrivals(spark: SparkSession, mbox_folder: str, rules: Rules, scoring: model.LinearModel,
+                          out_dir: str, file_pattern: str | None = None, redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW) -> dict:
     """Score each distinct archived message once as it arrives; failures go to a side table."""
     scored_root, failed_root = _path(out_dir, "scored"), _path(out_dir, "quarantine")
 
@@ -219,7 +219,7 @@ def stream_score_arrivals(spark: SparkSession, mbox_path: str, rules: Rules, sco
         finally:
             decoded.unpersist()
 
-    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_path), redelivery_window)
+    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_folder, file_pattern), redelivery_window)
     arrivals.run_batches(stream, handle, _path(out_dir, "_checkpoint"))
     return {
         "scored": arrivals.read_batches(spark, scored_root, SCORED_SCHEMA),
@@ -227,7 +227,7 @@ def stream_score_arrivals(spark: SparkSession, mbox_path: str, rules: Rules, sco
     }
 
 
-def stream_triage_counts(spark: SparkSession, mbox_path: str, out_dir: str,
+def stream_triage_counts(spark: SparkSession, mbox_folder: str, out_dir: str, file_pattern: str | None = None,
                          redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
     """Keep running per-archive triage counts; each batch replaces the stored snapshot."""
     counts_root = _path(out_dir, "counts")
@@ -238,7 +238,7 @@ def stream_triage_counts(spark: SparkSession, mbox_path: str, out_dir: str,
             _path(counts_root, "latest")
         )
 
-    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_path), redelivery_window)
+    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_folder, file_pattern), redelivery_window)
     labelled = decode_mailbox_view(stream.select("archive", "ordinal", "content"), keep=("archive", "ordinal"),
                                    envelope=True)
     running = arrivals.stream_triage_counts_running(labelled)

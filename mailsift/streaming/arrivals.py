@@ -23,12 +23,19 @@ from mailsift.sources.tables import SCHEMAS
 DEFAULT_REDELIVERY_WINDOW = "1 day"
 
 
-def read_arrivals(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archive rows as a stream (explicit schema) from a Parquet file or folder."""
+def read_arrivals(spark: SparkSession, folder: str, file_pattern: str | None = None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive rows as a stream (explicit schema) from the Parquet files of a folder.
+
+    ``file_pattern`` keeps only matching file names; new files are picked up
+    in the order they appear.
+    """
     reader = spark.readStream.schema(SCHEMAS["mbox_messages"])
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def distinct_arrivals(arrivals: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
