@@ -17,6 +17,42 @@ from mailsift.sources.mbox import KEY, distinct_messages, eml_name
 
 SKIP_LABELS = ("Spam", "Trash")
 
+# Reference statements for DuckDB over the raw tables, one per job they state.
+LATEST_REVIEW_DECISIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM review_uploads),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY filename
+                               ORDER BY reviewed_at DESC, content DESC, decision DESC, reviewer DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY filename) AS reviews,
+         count(DISTINCT lower(regexp_replace(decision, '^\\s+|\\s+$', '', 'g'))) OVER (PARTITION BY filename) AS kinds
+  FROM d)
+SELECT filename, lower(regexp_replace(decision, '^\\s+|\\s+$', '', 'g')) AS decision, reviewer, reviewed_at,
+       reviews, kinds > 1 AS changed
+FROM ranked WHERE rn = 1
+"""
+
+MERGE_CORPUS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY filename
+                               ORDER BY reviewed_at DESC, content DESC, decision DESC, reviewer DESC NULLS LAST) AS rn
+  FROM review_uploads),
+src AS (
+  SELECT 'legit/' || filename AS msg_id, 0 AS label, content FROM ranked
+  WHERE rn = 1 AND lower(regexp_replace(decision, '^\\s+|\\s+$', '', 'g')) = 'legit')
+SELECT msg_id, label, content, 'review' AS source FROM src
+UNION ALL
+SELECT msg_id, label, content, 'corpus' AS source FROM corpus_files
+WHERE msg_id NOT IN (SELECT msg_id FROM src)
+"""
+
+DUPLICATE_CORPUS_CONTENTS_SQL = """
+WITH g AS (
+  SELECT content, min(msg_id) AS group_id, count(*) AS group_size, min(label) <> max(label) AS mixed_labels
+  FROM corpus_files GROUP BY content HAVING count(*) > 1)
+SELECT c.msg_id, g.group_id, g.group_size, g.mixed_labels
+FROM corpus_files c JOIN g ON c.content = g.content
+"""
+
 
 def strip_ws(col: Column) -> Column:
     """Remove white space (as Python's ``str.strip`` sees it) at both ends."""

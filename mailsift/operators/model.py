@@ -22,6 +22,14 @@ INPUTS = tuple(f for f in FEATURES if f not in ("spf_pass", "dkim_pass", "dmarc_
 # Hash buckets used to place the test quota of each class without sorting the class.
 SPLIT_BUCKETS = 4096
 
+# Reference statement of coefficient_audit for DuckDB over the model_weights table.
+COEFFICIENT_AUDIT_SQL = """
+SELECT model_version, feature, coefficient, abs(coefficient) AS magnitude,
+       CASE WHEN coefficient > 0 THEN 'phishing' ELSE 'legitimate' END AS direction,
+       CAST(row_number() OVER (PARTITION BY model_version ORDER BY abs(coefficient) DESC, ord) AS INTEGER) AS rank
+FROM (SELECT DISTINCT * FROM model_weights)
+"""
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -92,7 +100,7 @@ def model_inputs(features: DataFrame) -> DataFrame:
     return features.select("msg_id", "label", *INPUTS[:-1], auth.alias("auth_score"))
 
 
-def test_quotas(class_sizes: dict, test_fraction: float) -> dict:
+def split_quotas(class_sizes: dict, test_fraction: float) -> dict:
     """Test rows per class: ``ceil(f * n)`` shared by largest remainder, ties to the lower label."""
     n = sum(class_sizes.values())
     total = math.ceil(test_fraction * n)
@@ -124,7 +132,7 @@ def stratified_split(inputs: DataFrame, test_fraction: float = 0.2, seed: int =
     for r in counts:
         sizes[r["label"]] = sizes.get(r["label"], 0) + r["count"]
         per_bucket.setdefault(r["label"], []).append((r["_b"], r["count"]))
-    quotas = test_quotas(sizes, test_fraction)
+    quotas = split_quotas(sizes, test_fraction)
     edges = []
     for label, buckets in per_bucket.items():
         need = quotas[label]

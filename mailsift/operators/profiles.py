@@ -16,6 +16,18 @@ from mailsift.operators.signals import FEATURES
 
 AUTH_FLAGS = ("spf_pass", "dkim_pass", "dmarc_pass")
 
+# Reference statement of narration_outcomes for DuckDB over the narration_replies table.
+NARRATION_OUTCOMES_SQL = """
+SELECT CASE WHEN status_code IS NULL THEN 'no_answer'
+            WHEN status_code = 200 THEN 'answered' ELSE 'error' END AS outcome,
+       count(*) AS requests,
+       count(DISTINCT msg_id) AS messages,
+       count(*) FILTER (WHERE status_code = 200 AND (reply IS NULL OR regexp_matches(reply, '^\\s*$'))) AS blank,
+       avg(latency_ms) AS mean_latency_ms
+FROM narration_replies
+GROUP BY 1
+"""
+
 
 def class_counts(features: DataFrame) -> DataFrame:
     """Feature rows per label, plus the overall count under label null."""

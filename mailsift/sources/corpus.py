@@ -20,6 +20,11 @@ FEATURE_SCHEMA = (
     "suspicious_local_part int, reply_to_mismatch int, homograph_domain int, filename string, label int"
 )
 
+# Reference statement of scan_messages for DuckDB over the corpus_files table.
+SCAN_MESSAGES_SQL = """
+SELECT msg_id, regexp_extract(msg_id, '[^/]*$') AS filename, label, content FROM corpus_files
+"""
+
 
 def _glob_regex(pattern: str) -> str:
     """Java regex equivalent of a shell-style file-name pattern."""
