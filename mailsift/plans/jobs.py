@@ -165,7 +165,8 @@ def explain_verdicts(corpus_files: DataFrame, rules: Rules, scoring: model.Linea
 
 
 def import_mailbox_archive(spark: SparkSession, mbox_folder: str, out_dir: str, file_pattern: str | None = None,
-                           redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW) -> dict:
+                           redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW,
+                           max_files_per_trigger: int | None = None) -> dict:
     """Ingest archive rows into a stored table of distinct named messages, resumably.
 
     Returns the stored ``messages`` and the ``failed`` count per archive.
@@ -189,7 +190,8 @@ def import_mailbox_archive(spark: SparkSession, mbox_folder: str, out_dir: str,
         finally:
             split.unpersist()
 
-    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_folder, file_pattern), redelivery_window)
+    arriving = arrivals.read_arrivals(spark, mbox_folder, file_pattern, max_files_per_trigger)
+    stream = arrivals.distinct_arrivals(arriving, redelivery_window)
     arrivals.run_batches(stream, handle, _path(out_dir, "_checkpoint"))
     messages = arrivals.read_batches(spark, messages_root, MESSAGE_SCHEMA)
     failed = arrivals.read_batches(spark, failed_root, QUARANTINE_SCHEMA)
@@ -197,7 +199,9 @@ def import_mailbox_archive(spark: SparkSession, mbox_folder: str, out_dir: str,
 
 
 def stream_score_arrivals(spark: SparkSession, mbox_folder: str, rules: Rules, scoring: model.LinearModel,
-                          out_dir: str, file_pattern: str | None = None, redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW) -> dict:
+                          out_dir: str, file_pattern: str | None = None,
+                          redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW,
+                          max_files_per_trigger: int | None = None) -> dict:
     """Score each distinct archived message once as it arrives; failures go to a side table."""
     scored_root, failed_root = _path(out_dir, "scored"), _path(out_dir, "quarantine")
 
@@ -219,7 +223,8 @@ def stream_score_arrivals(spark: SparkSession, mbox_folder: str, rules: Rules, s
         finally:
             decoded.unpersist()
 
-    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_folder, file_pattern), redelivery_window)
+    arriving = arrivals.read_arrivals(spark, mbox_folder, file_pattern, max_files_per_trigger)
+    stream = arrivals.distinct_arrivals(arriving, redelivery_window)
     arrivals.run_batches(stream, handle, _path(out_dir, "_checkpoint"))
     return {
         "scored": arrivals.read_batches(spark, scored_root, SCORED_SCHEMA),
@@ -228,7 +233,8 @@ def stream_score_arrivals(spark: SparkSession, mbox_folder: str, rules: Rules, s
 
 
 def stream_triage_counts(spark: SparkSession, mbox_folder: str, out_dir: str, file_pattern: str | None = None,
-                         redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+                         redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep running per-archive triage counts; each batch replaces the stored snapshot."""
     counts_root = _path(out_dir, "counts")
 
@@ -238,7 +244,8 @@ def stream_triage_counts(spark: SparkSession, mbox_folder: str, out_dir: str, fi
             _path(counts_root, "latest")
         )
 
-    stream = arrivals.distinct_arrivals(arrivals.read_arrivals(spark, mbox_folder, file_pattern), redelivery_window)
+    arriving = arrivals.read_arrivals(spark, mbox_folder, file_pattern, max_files_per_trigger)
+    stream = arrivals.distinct_arrivals(arriving, redelivery_window)
     labelled = decode_mailbox_view(stream.select("archive", "ordinal", "content"), keep=("archive", "ordinal"),
                                    envelope=True)
     running = arrivals.stream_triage_counts_running(labelled)
