@@ -8,7 +8,7 @@ first-match order, short-circuits, and stays inside whole-stage codegen.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -250,9 +250,18 @@ def homograph_domains(decoded: DataFrame, rules: Rules) -> DataFrame:
 
 
 def feature_columns(rules: Rules) -> list[Column]:
-    """The thirteen features, in table order, as non-null integers."""
+    """The thirteen features, in table order, as non-null integers.
+
+    The expressions are built once per rule set: unrolled dictionaries make
+    hundreds of expression nodes, and building them is driver work.
+    """
+    return list(_feature_columns(rules))
+
+
+@lru_cache(maxsize=16)
+def _feature_columns(rules: Rules) -> tuple:
     text = _lower_text()
-    return [
+    return (
         *[_flag(verdict(m) == "pass").alias(f"{m}_pass") for m in MECHANISMS],
         F.size(links()).alias("num_links"),
         F.size(term_hits(text, rules.hard_terms)).alias("num_hard_urgency_keywords"),
@@ -264,7 +273,7 @@ def feature_columns(rules: Rules) -> list[Column]:
         suspicious_local_part(rules).alias("suspicious_local_part"),
         reply_to_mismatch().alias("reply_to_mismatch"),
         homograph_domain(rules).alias("homograph_domain"),
-    ]
+    )
 
 
 def feature_rows(decoded: DataFrame, rules: Rules, keep=("msg_id",)) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import fnmatch
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +58,17 @@ def upsert_by_id(stored: DataFrame, new: DataFrame) -> DataFrame:
 def store_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing any earlier version, and read it back.
 
-    The rows are checkpointed to the shared folder first, which cuts their
-    lineage: ``path`` may be one of the inputs of ``df``.
+    Reading the written table back cuts the lineage, so later steps never
+    recompute the plan. When ``path`` is itself an input of ``df``, the rows
+    are first checkpointed to the shared folder so the overwrite cannot
+    destroy what it reads.
     """
-    frozen = df.checkpoint(eager=True)
-    writer = frozen.write.mode("overwrite")
+    target = urlparse(path).path.rstrip("/")
+    reads_target = any(
+        (urlparse(f).path + "/").startswith(target + "/") for f in df.inputFiles()
+    )
+    source = df.checkpoint(eager=True) if reads_target else df
+    writer = source.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
