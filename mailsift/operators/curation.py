@@ -103,12 +103,18 @@ def triage_counts(triaged: DataFrame) -> DataFrame:
 
 
 def write_triage_lists(triaged: DataFrame, path: str) -> None:
-    """Skip and review lists as tab-separated text, sorted by archive and file name."""
+    """Skip and review lists as tab-separated text, sorted by archive and file name.
+
+    Rows are range-partitioned on ``(route, archive, filename)``, so each list
+    is written by many tasks and its part files, read in name order, are in
+    sort order. Partitioning on the route alone would send a whole list
+    through one task.
+    """
     (
         triaged.where(F.col("route").isNotNull())
         .select("route", "archive", "filename", "detail")
-        .repartition("route")
-        .sortWithinPartitions("archive", "filename")
+        .repartitionByRange("route", "archive", "filename")
+        .sortWithinPartitions("route", "archive", "filename")
         .write.mode("overwrite")
         .partitionBy("route")
         .options(sep="\t", header="false", quote='"', escape='"')

@@ -81,6 +81,26 @@ def test_labels_and_triage(spark, mail_dir, archive_rows):
     assert freq == want
 
 
+def test_triage_lists_written_in_order(spark, mail_dir, tmp_path):
+    triaged = curation.triage_messages(catalog.mailbox_labels(spark, mail_dir))
+    expected = {}
+    for r in triaged.collect():
+        if r["route"] is not None:
+            expected.setdefault(r["route"], []).append((r["archive"], r["filename"], r["detail"]))
+    out = tmp_path / "lists"
+    curation.write_triage_lists(triaged, str(out))
+    written = {}
+    for folder in sorted(out.glob("route=*")):
+        lines = []
+        for part in sorted(folder.glob("part-*")):
+            lines.extend(part.read_text(encoding="utf-8").splitlines())
+        written[folder.name.split("=", 1)[1]] = lines
+    assert set(written) == set(expected)
+    for route, rows in expected.items():
+        got = [tuple(line.split("\t", 2)) for line in written[route]]
+        assert got == sorted(rows)
+
+
 def test_sample_exact_and_partition_independent(spark, sf001, archive_rows):
     mbox = read_table(spark, sf001, "mbox_messages")
     first = curation.sample_messages(mbox, 37, 42).collect()
