@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from mailsift.functions import columns as C
 from mailsift.operators.parsing import decode_mailbox_view, split_envelopes
 from mailsift.sources.corpus import upsert_by_id
-from mailsift.sources.mbox import KEY, distinct_messages, eml_name
+from mailsift.sources.mbox import KEY, eml_name
 
 SKIP_LABELS = ("Spam", "Trash")
 
+# Largest review sample whose keys are broadcast to fetch the drawn messages.
+MAX_BROADCAST_SAMPLE = 1_000_000
+
 # Reference statements for DuckDB over the raw tables, one per job they state.
 LATEST_REVIEW_DECISIONS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM review_uploads),
@@ -65,8 +68,12 @@ def strip_ws(col: Column) -> Column:
 
 
 def mailbox_labels(mbox: DataFrame) -> DataFrame:
-    """Each distinct archived message's label list (``[]`` when unlabelled)."""
-    view = decode_mailbox_view(distinct_messages(mbox), keep=KEY, envelope=True)
+    """Each distinct archived message's label list (``[]`` when unlabelled).
+
+    Every delivered row is decoded and the decoded rows are de-duplicated, so
+    only keys, labels and headers are shuffled, never the message bytes.
+    """
+    view = decode_mailbox_view(mbox.select(*KEY, "content"), keep=KEY, envelope=True).dropDuplicates(list(KEY))
     return view.select(
         "archive",
         "ordinal",
@@ -139,11 +146,21 @@ def sample_messages(mbox: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, N)`` distinct archived messages, a seeded uniform draw.
 
     Messages are ordered by a seeded 64-bit hash of their key, a random
-    permutation that does not depend on partitioning; the first ``n`` form a
-    bounded top-k. Only the drawn messages go through the envelope split.
+    permutation that does not depend on partitioning; the first ``n`` keys
+    form a bounded top-k over the distinct keys. Only the drawn messages'
+    bytes are fetched (a semi join, broadcast when ``n`` is small enough),
+    de-duplicated and passed through the envelope split.
     """
-    keyed = distinct_messages(mbox).withColumn("_h", F.xxhash64(F.lit(seed), "archive", "ordinal"))
-    drawn = keyed.orderBy("_h", "archive", "ordinal").limit(n).drop("_h")
+    keys = mbox.select(*KEY).dropDuplicates()
+    keyed = keys.withColumn("_h", F.xxhash64(F.lit(seed), "archive", "ordinal"))
+    drawn_keys = keyed.orderBy("_h", "archive", "ordinal").limit(n).select(*KEY)
+    if n <= MAX_BROADCAST_SAMPLE:
+        drawn_keys = F.broadcast(drawn_keys)
+    drawn = (
+        mbox.select(*KEY, "content")
+        .join(drawn_keys, list(KEY), "left_semi")
+        .dropDuplicates(list(KEY))
+    )
     split = split_envelopes(drawn, keep=KEY)
     return split.select("archive", "ordinal", eml_name(F.col("ordinal")).alias("filename"), "content")
 

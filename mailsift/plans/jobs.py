@@ -264,15 +264,19 @@ def stream_triage_counts(spark: SparkSession, mbox_folder: str, out_dir: str, fi
 def archive_threat_profile(mbox: DataFrame, rules: Rules, scoring: model.LinearModel) -> DataFrame:
     """Per archive: distinct messages, failures, messages flagged as phishing, mean probability.
 
-    Grouping by archive combines partially in every task, so the busiest
-    archive adds one row per task to the shuffle, not its messages.
+    Every delivered row is decoded and scored where it is read; the scored
+    rows (a few numbers each) are then de-duplicated by message, so the
+    mailbox bytes are never shuffled. Grouping by archive combines partially
+    in every task, so the busiest archive adds one row per task to the
+    shuffle, not its messages.
     """
-    decoded = decode_messages(mbox_io.distinct_messages(mbox), keep=("archive", "ordinal"), envelope=True)
+    decoded = decode_messages(mbox.select(*mbox_io.KEY, "content"), keep=mbox_io.KEY, envelope=True)
     scored = (
         decoded.select("*", *identity_columns())
-        .select("archive", F.col("error").isNotNull().alias("_failed"), *signals.feature_columns(rules))
+        .select(*mbox_io.KEY, F.col("error").isNotNull().alias("_failed"), *signals.feature_columns(rules))
         .withColumn("auth_score", (F.col("spf_pass") + F.col("dkim_pass") + F.col("dmarc_pass")).cast("int"))
-        .select("archive", "_failed", *model.score_columns(scoring))
+        .select(*mbox_io.KEY, "_failed", *model.score_columns(scoring))
+        .dropDuplicates(list(mbox_io.KEY))
     )
     ok = ~F.col("_failed")
     return scored.groupBy("archive").agg(

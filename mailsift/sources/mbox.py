@@ -1,15 +1,20 @@
 """Mail archives: one row per archived message, named and de-duplicated.
 
 Archive rows arrive already split per message, in arrival order, with
-re-deliveries repeated verbatim. De-duplication is a hash shuffle on
-``(archive, ordinal)``, which spreads even the busiest archive across tasks
-because ordinals differ. Per-archive limits use a ranking window that Spark
-plans as a partial group limit before the shuffle, so a hot archive sends at
-most ``limit`` rows per map task.
+re-deliveries repeated verbatim: rows equal in ``(archive, ordinal)`` are
+copies. De-duplication is a hash shuffle on ``(archive, ordinal)``, which
+spreads even the busiest archive across tasks because ordinals differ. Jobs
+that do not return the raw bytes decode every delivered row first and
+de-duplicate the small decoded rows, so the mailbox content is never
+shuffled. Per-archive limits use a ranking window that Spark plans as a
+partial group limit before the shuffle, so a hot archive sends at most
+``limit`` ranks per map task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,10 +57,37 @@ def failed_per_archive(scanned: DataFrame) -> DataFrame:
 
 
 def archive_head(mbox: DataFrame, limit: int = 200) -> DataFrame:
-    """First ``limit`` good messages of each archive with gapless 0-based names."""
-    good = scan_mbox(mbox).where(~F.col("failed"))
+    """First ``limit`` good messages of each archive with gapless 0-based names.
+
+    Every delivered row is checked before de-duplication. Copies share an
+    ordinal and therefore a ``dense_rank``, so ranking the good rows of an
+    archive numbers its distinct good messages without gaps.
+
+    The top-k runs in two levels so that no task receives more than about
+    ``limit * sqrt(tasks)`` rows of one archive, however hot the archive is.
+    The first level ranks within (archive, salt), where the salt is the task
+    that read the row folded to about ``sqrt(tasks)`` values; Spark plans it
+    as a partial group limit in each reading task followed by a final limit
+    per salt. The second level ranks the survivors per archive. Any of an
+    archive's first ``limit`` messages is within the first ``limit`` of its
+    own salt group, so the result is exact.
+    """
+    checked = split_envelopes(mbox.select(*KEY, "content"), keep=KEY)
+    good = checked.where(F.col("error").isNull()).drop("error")
+    salts = max(1, math.isqrt(good.rdd.getNumPartitions()))
+    by_salt = Window.partitionBy("archive", "_salt").orderBy("ordinal")
+    survivors = (
+        good.withColumn("_salt", F.spark_partition_id() % F.lit(salts))
+        .withColumn("_rs", F.dense_rank().over(by_salt))
+        .where(F.col("_rs") <= limit)
+        .drop("_salt", "_rs")
+    )
     by_archive = Window.partitionBy("archive").orderBy("ordinal")
-    ranked = good.withColumn("_rn", F.row_number().over(by_archive)).where(F.col("_rn") <= limit)
+    ranked = (
+        survivors.withColumn("_rn", F.dense_rank().over(by_archive))
+        .where(F.col("_rn") <= limit)
+        .dropDuplicates(list(KEY))
+    )
     rank = (F.col("_rn") - 1).cast("int")
     return ranked.select(
         "archive",

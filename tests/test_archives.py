@@ -57,6 +57,19 @@ def test_archive_head_limit(spark, sf001):
     assert head and all(r["count"] <= 3 for r in head)
 
 
+def test_archive_head_independent_of_partitioning(spark, mail_dir):
+    mbox = read_table(spark, mail_dir, "mbox_messages")
+
+    def head(df, limit):
+        return sorted((r["archive"], r["rank"], r["ordinal"]) for r in mbox_io.archive_head(df, limit).collect())
+
+    for limit in (1, 3, 50):
+        base = head(mbox, limit)
+        assert base
+        for parts in (1, 5, 16):
+            assert head(mbox.repartition(parts), limit) == base
+
+
 def test_labels_and_triage(spark, mail_dir, archive_rows):
     labels = {(r["archive"], r["ordinal"]): r for r in catalog.mailbox_labels(spark, mail_dir).collect()}
     assert set(labels) == set(archive_rows)
