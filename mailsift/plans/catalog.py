@@ -84,8 +84,12 @@ def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_mbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct archived messages, named, envelope removed, with a failed flag."""
-    return mbox_io.scan_mbox(MailTables(spark, data_dir).table("mbox_messages"))
+    """Distinct archived messages, named, envelope removed, with a failed flag (stored).
+
+    The failed count per archive is stored beside the messages.
+    """
+    t = MailTables(spark, data_dir)
+    return jobs.scan_mailbox(t.table("mbox_messages"), t.out("scan_mbox"))["messages"]
 
 
 def archive_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +133,9 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quarantine of undecodable messages; the good ones go on to the stored features."""
     t = MailTables(spark, data_dir)
-    return parsing.quarantine_errors(parsing.decode_failures(t.raw(), keep=("msg_id",)))
+    return jobs.store_features(t.table("corpus_files"), t.rules, t.out("quarantine_errors"))["quarantine"]
 
 
 def sender_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +192,9 @@ def homograph_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The thirteen features of every decodable corpus message."""
-    return MailTables(spark, data_dir).features()
+    """The stored thirteen features of every decodable corpus message; failures are quarantined."""
+    t = MailTables(spark, data_dir)
+    return jobs.store_features(t.table("corpus_files"), t.rules, t.out("feature_table"))["features"]
 
 
 def build_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,8 +299,10 @@ def latest_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored corpus after the review upsert; the copied count is stored beside it."""
     t = MailTables(spark, data_dir)
-    return curation.merge_corpus(t.table("corpus_files"), t.table("review_uploads"))
+    return jobs.merge_reviewed_messages(t.table("corpus_files"), t.table("review_uploads"),
+                                        t.out("merge_corpus"))["corpus"]
 
 
 def merge_reviewed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,23 +316,23 @@ def merge_reviewed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.class_counts(feature_table(spark, data_dir))
+    return profiles.class_counts(MailTables(spark, data_dir).features())
 
 
 def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.flag_totals(feature_table(spark, data_dir), "homograph_domain")
+    return profiles.flag_totals(MailTables(spark, data_dir).features(), "homograph_domain")
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.feature_histogram(feature_table(spark, data_dir))
+    return profiles.feature_histogram(MailTables(spark, data_dir).features())
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.feature_correlation(feature_table(spark, data_dir))
+    return profiles.feature_correlation(MailTables(spark, data_dir).features())
 
 
 def signal_rates_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.signal_rates_by_label(feature_table(spark, data_dir))
+    return profiles.signal_rates_by_label(MailTables(spark, data_dir).features())
 
 
 def auth_absence(spark: SparkSession, data_dir: str) -> DataFrame:

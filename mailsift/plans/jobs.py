@@ -38,11 +38,12 @@ def _path(out_dir: str, name: str) -> str:
 # Corpus to features
 
 
-def build_feature_dataset(corpus_files: DataFrame, rules: Rules, out_dir: str) -> dict:
-    """Decode the corpus once; store features, quarantine, CSV export and counts.
+def store_features(corpus_files: DataFrame, rules: Rules, out_dir: str) -> dict:
+    """Decode the corpus once; store the features of good messages and the quarantine of failed ones.
 
-    Returns the stored tables by name: ``features``, ``quarantine``,
-    ``class_counts``, ``failures`` (count and first ten) and ``csv``.
+    The decode result (features plus the quarantine reason) is stored first,
+    so the two outputs are split from one table instead of decoding twice.
+    Returns the stored ``features`` and ``quarantine``.
     """
     raw = corpus_io.scan_messages(corpus_files)
     decoded = decode_messages(raw, keep=("msg_id", "label")).select("*", *identity_columns())
@@ -60,6 +61,17 @@ def build_feature_dataset(corpus_files: DataFrame, rules: Rules, out_dir: str) -
     quarantine = corpus_io.store_table(
         quarantine_errors(combined.select("msg_id", "error")), _path(out_dir, "quarantine")
     )
+    return {"features": features, "quarantine": quarantine}
+
+
+def build_feature_dataset(corpus_files: DataFrame, rules: Rules, out_dir: str) -> dict:
+    """Decode the corpus once; store features, quarantine, CSV export and counts.
+
+    Returns the stored tables by name: ``features``, ``quarantine``,
+    ``class_counts``, ``failures`` (count and first ten) and ``csv``.
+    """
+    stored = store_features(corpus_files, rules, out_dir)
+    features, quarantine = stored["features"], stored["quarantine"]
     counts = corpus_io.store_table(profiles.class_counts(features), _path(out_dir, "class_counts"))
     failures = quarantine.where("first_ten").select("msg_id", "error", "n_failed").orderBy("msg_id")
     csv = corpus_io.write_feature_csv(features, _path(out_dir, "features_csv"))
@@ -120,6 +132,17 @@ def sample_mailbox_for_review(mbox: DataFrame, out_dir: str, n: int = 200, seed:
     return listed.select("archive", "ordinal", "filename", "sender", "subject").orderBy("archive", "filename")
 
 
+def scan_mailbox(mbox: DataFrame, out_dir: str) -> dict:
+    """Store the distinct named archive messages and the failed count per archive.
+
+    The scanned table is stored once and the counts are read from it, so the
+    envelope split and header check run once.
+    """
+    scanned = corpus_io.store_table(mbox_io.scan_mbox(mbox), _path(out_dir, "messages"))
+    failed = corpus_io.store_table(mbox_io.failed_per_archive(scanned), _path(out_dir, "failed_per_archive"))
+    return {"messages": scanned, "failed": failed}
+
+
 def merge_reviewed_messages(corpus_files: DataFrame, uploads: DataFrame, out_dir: str) -> dict:
     """Store the merged corpus and the number of copied messages."""
     merged = corpus_io.store_table(curation.merge_corpus(corpus_files, uploads), _path(out_dir, "corpus"))
@@ -195,7 +218,10 @@ def import_mailbox_archive(spark: SparkSession, mbox_folder: str, out_dir: str,
     arrivals.run_batches(stream, handle, _path(out_dir, "_checkpoint"))
     messages = arrivals.read_batches(spark, messages_root, MESSAGE_SCHEMA)
     failed = arrivals.read_batches(spark, failed_root, QUARANTINE_SCHEMA)
-    return {"messages": messages, "failed": failed.groupBy("archive").agg(F.count(F.lit(1)).alias("failed_count"))}
+    failed_counts = corpus_io.store_table(
+        failed.groupBy("archive").agg(F.count(F.lit(1)).alias("failed_count")), _path(out_dir, "failed_per_archive")
+    )
+    return {"messages": messages, "failed": failed_counts}
 
 
 def stream_score_arrivals(spark: SparkSession, mbox_folder: str, rules: Rules, scoring: model.LinearModel,

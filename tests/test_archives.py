@@ -33,6 +33,22 @@ def test_scan_mbox_matches_by_hand(spark, mail_dir, archive_rows):
         assert row["failed"] == (mime.parse_message(stripped)["error"] is not None)
 
 
+def test_scan_mbox_stores_failed_counts(spark, mail_dir, archive_rows):
+    import os
+
+    from mailsift.session import output_dir
+
+    catalog.scan_mbox(spark, mail_dir).count()
+    stored = spark.read.parquet(os.path.join(output_dir(spark, "scan_mbox", mail_dir), "failed_per_archive"))
+    got = {r["archive"]: (r["messages"], r["failed_count"]) for r in stored.collect()}
+    want = {}
+    for (archive, _), content in archive_rows.items():
+        failed = mime.parse_message(mime.strip_envelope(content))["error"] is not None
+        total, bad = want.get(archive, (0, 0))
+        want[archive] = (total + 1, bad + int(failed))
+    assert got == want
+
+
 def test_archive_head_gapless(spark, mail_dir, archive_rows):
     got = catalog.archive_head(spark, mail_dir).collect()
     failed = {k for k, c in archive_rows.items() if mime.parse_message(mime.strip_envelope(c))["error"]}
