@@ -201,11 +201,20 @@ def review_listing(uploads: DataFrame) -> DataFrame:
 
 
 def latest_review_decisions(uploads: DataFrame) -> DataFrame:
-    """Current decision per file name, its reviewer and time, review count and whether it changed."""
-    distinct_rows = uploads.dropDuplicates()
-    per_name = distinct_rows.groupBy("filename").agg(
+    """Current decision per file name, its reviewer and time, review count and whether it changed.
+
+    The current row is a grouped ``max`` that combines on the map side, so a
+    name reviewed very often sends one row per task, not all its uploads.
+    Exact repeats are recognised by a fingerprint of the fields with the
+    content's SHA-256 digest and length, so counting distinct reviews
+    shuffles digests rather than message bytes.
+    """
+    fingerprint = F.struct(
+        "reviewed_at", "reviewer", "decision", F.sha2("content", 256), F.length("content")
+    )
+    per_name = uploads.groupBy("filename").agg(
         F.max(F.struct("reviewed_at", "content", "decision", "reviewer")).alias("_c"),
-        F.count(F.lit(1)).alias("reviews"),
+        F.countDistinct(fingerprint).alias("reviews"),
         (F.countDistinct(normalised_decision(F.col("decision"))) > 1).alias("changed"),
     )
     return per_name.select(
