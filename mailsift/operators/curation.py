@@ -237,16 +237,15 @@ def approved_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def merge_approved(corpus: DataFrame, approved: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+    """The corpus after upserting approved corpus rows by ``msg_id``; ``source`` marks merged rows."""
+    stored = corpus.select("msg_id", F.col("label").cast("int").alias("label"), "content")
+    return upsert_by_id(stored, approved, broadcast_keys=broadcast_keys, source=("corpus", "review"))
+
+
 def merge_corpus(corpus: DataFrame, uploads: DataFrame) -> DataFrame:
     """The corpus after upserting approved reviews by file name; reviewed copies win."""
-    source = approved_uploads(uploads)
-    merged = upsert_by_id(
-        corpus.select("msg_id", F.col("label").cast("int").alias("label"), "content"), source
-    )
-    marked = source.select("msg_id", F.lit("review").alias("source"))
-    return merged.join(marked, "msg_id", "left").select(
-        "msg_id", "label", "content", F.coalesce("source", F.lit("corpus")).alias("source")
-    )
+    return merge_approved(corpus, approved_uploads(uploads))
 
 
 # --------------------------------------------------------------------------

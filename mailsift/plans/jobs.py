@@ -145,7 +145,11 @@ def scan_mailbox(mbox: DataFrame, out_dir: str) -> dict:
 
 def merge_reviewed_messages(corpus_files: DataFrame, uploads: DataFrame, out_dir: str) -> dict:
     """Store the merged corpus and the number of copied messages."""
-    merged = corpus_io.store_table(curation.merge_corpus(corpus_files, uploads), _path(out_dir, "corpus"))
+    approved = corpus_io.store_table(curation.approved_uploads(uploads), _path(out_dir, "incoming"))
+    merged = corpus_io.store_table(
+        curation.merge_approved(corpus_files, approved, corpus_io.keys_fit_broadcast(approved)),
+        _path(out_dir, "corpus"),
+    )
     copied = corpus_io.store_table(
         merged.agg(F.count_if(F.col("source") == "review").alias("copied")), _path(out_dir, "copied")
     )
@@ -154,14 +158,22 @@ def merge_reviewed_messages(corpus_files: DataFrame, uploads: DataFrame, out_dir
 
 def import_phishing_archive(mbox: DataFrame, corpus_files: DataFrame, out_dir: str, limit: int = 200) -> DataFrame:
     """Store the corpus with each archive's first good messages added as class 1."""
-    new = mbox_io.named_for_corpus(mbox_io.archive_head(mbox, limit), "phishing", 1)
-    return corpus_io.store_table(corpus_io.upsert_by_id(corpus_files, new), _path(out_dir, "corpus"))
+    new = corpus_io.store_table(
+        mbox_io.named_for_corpus(mbox_io.archive_head(mbox, limit), "phishing", 1), _path(out_dir, "incoming")
+    )
+    return corpus_io.store_table(
+        corpus_io.upsert_by_id(corpus_files, new, corpus_io.keys_fit_broadcast(new)), _path(out_dir, "corpus")
+    )
 
 
 def write_messages(mbox: DataFrame, corpus_files: DataFrame, out_dir: str) -> DataFrame:
     """Store the corpus with every distinct archived message written as class 0 by name."""
-    new = mbox_io.named_for_corpus(mbox_io.scan_mbox(mbox), "legit", 0)
-    return corpus_io.store_table(corpus_io.upsert_by_id(corpus_files, new), _path(out_dir, "corpus"))
+    new = corpus_io.store_table(
+        mbox_io.named_for_corpus(mbox_io.scan_mbox(mbox), "legit", 0), _path(out_dir, "incoming")
+    )
+    return corpus_io.store_table(
+        corpus_io.upsert_by_id(corpus_files, new, corpus_io.keys_fit_broadcast(new)), _path(out_dir, "corpus")
+    )
 
 
 # --------------------------------------------------------------------------

@@ -45,14 +45,36 @@ def scan_messages(corpus_files: DataFrame, glob: str | None = None) -> DataFrame
     return rows
 
 
-def upsert_by_id(stored: DataFrame, new: DataFrame) -> DataFrame:
+# Most replacement keys an upsert broadcasts to the stored table's tasks
+# (about 100 MB of file names); beyond it both sides are shuffled on msg_id.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def keys_fit_broadcast(new: DataFrame) -> bool:
+    """True when ``new`` has at most ``MAX_BROADCAST_KEYS`` rows (a bounded count)."""
+    return new.select("msg_id").limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
+
+
+def upsert_by_id(stored: DataFrame, new: DataFrame, broadcast_keys: bool = False,
+                 source: tuple | None = None) -> DataFrame:
     """The stored table with ``new`` rows replacing or adding rows by ``msg_id``.
 
-    An anti join keeps untouched stored rows; adaptive execution broadcasts the
-    new side when it is small and otherwise shuffles both sides on ``msg_id``.
+    An anti join on the new keys keeps untouched stored rows. With
+    ``broadcast_keys`` (the caller has checked the key count, see
+    :func:`keys_fit_broadcast`) the key set is broadcast and the stored table
+    is filtered where it is read, so its bytes are never shuffled; otherwise
+    both sides are shuffled on ``msg_id``. With ``source = (kept, added)`` a
+    ``source`` column marks each row's origin.
     """
-    kept = stored.select("msg_id", "label", "content").join(new.select("msg_id"), "msg_id", "left_anti")
-    return kept.unionByName(new.select("msg_id", "label", "content"))
+    keys = new.select("msg_id")
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    kept = stored.select("msg_id", "label", "content").join(keys, "msg_id", "left_anti")
+    added = new.select("msg_id", "label", "content")
+    if source is not None:
+        kept = kept.withColumn("source", F.lit(source[0]))
+        added = added.withColumn("source", F.lit(source[1]))
+    return kept.unionByName(added)
 
 
 def store_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:

@@ -82,3 +82,22 @@ def test_archive_head_limits_within_tasks_before_each_shuffle(spark, sf001):
     assert len(partial) == 2 and len(final) == 2
     for body in planned_shuffles(plan):
         assert "hashpartitioning(archive#" in body
+
+
+def test_checked_upsert_filters_stored_rows_without_shuffling_them(spark, sf001):
+    from mailsift.operators import curation
+    from mailsift.sources import corpus as corpus_io
+    from mailsift.sources.tables import read_table
+
+    corpus = read_table(spark, sf001, "corpus_files")
+    approved = curation.approved_uploads(read_table(spark, sf001, "review_uploads"))
+    assert corpus_io.keys_fit_broadcast(approved)
+    plan = formatted_plan(curation.merge_approved(corpus, approved, broadcast_keys=True))
+    names = [name for name, _ in plan_nodes(plan)]
+    assert any(name.startswith("BroadcastHashJoin") for name in names)
+    assert not any(name.startswith("SortMergeJoin") for name in names)
+    scans = [body for name, body in plan_nodes(plan) if name.startswith("Scan parquet") and "corpus_files" in body]
+    assert scans
+    # The only shuffle groups the uploads by file name; the corpus is never shuffled on msg_id.
+    for body in planned_shuffles(plan):
+        assert "hashpartitioning(filename#" in body, body
