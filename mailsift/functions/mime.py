@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import email
 import email.header
+import email.parser
 import email.policy
 import email.utils
 import re
@@ -23,6 +24,18 @@ _EIGHT_BIT_CHARSETS = ("unknown-8bit", "unknown_8bit")
 
 _ANGLE_ADDRESS = re.compile(r"<([^<>]+)>")
 
+# Header-only parsers: top-level header values are the same as a full parse
+# gives, without building the MIME tree of the body.
+_LEGACY_HEADERS = email.parser.BytesHeaderParser()
+_MODERN_HEADERS = email.parser.BytesHeaderParser(policy=email.policy.default)
+
+
+def _read(content: bytes, bodies: bool = True):
+    """The message object (legacy policy); headers only unless ``bodies``."""
+    if bodies:
+        return email.message_from_bytes(content or b"")
+    return _LEGACY_HEADERS.parsebytes(content or b"")
+
 
 def _codec_for(charset):
     if charset is None:
@@ -202,7 +215,7 @@ def parse_message(content: bytes, want_bodies: bool = True, want_anchors: bool =
     ``error`` is set, and the text fields are None, exactly when Subject,
     From or Reply-To holds an encoded word whose charset is unknown.
     """
-    msg = email.message_from_bytes(content or b"")
+    msg = _read(content, want_bodies)
     try:
         subject = decode_header_text(msg["subject"])
         sender = decode_header_text(msg["from"])
@@ -239,7 +252,7 @@ def parse_message(content: bytes, want_bodies: bool = True, want_anchors: bool =
 
 def header_failure(content: bytes):
     """The quarantine reason of a message, or None when it decodes."""
-    msg = email.message_from_bytes(content or b"")
+    msg = _read(content, bodies=False)
     try:
         for name in ("subject", "from", "reply-to"):
             decode_header_text(msg[name])
@@ -264,7 +277,7 @@ def mailbox_view(content: bytes) -> dict:
     gives an empty list.
     """
     try:
-        msg = email.message_from_bytes(content or b"", policy=email.policy.default)
+        msg = _MODERN_HEADERS.parsebytes(content or b"")
         sender = msg.get("From")
         subject = msg.get("Subject")
         raw_labels = msg.get("X-Gmail-Labels", "")
