@@ -7,6 +7,9 @@ quarantine reason) is materialised, and every later step reads that.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +37,20 @@ def _path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, name)
 
 
+def run_together(*steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time and return their results in order.
+
+    Each step submits its own Spark jobs. Side outputs such as profiles and
+    evaluation tables are small jobs of few tasks; submitting them together
+    lets the scheduler fill free task slots instead of running them one after
+    another. The first failure is raised once every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 # --------------------------------------------------------------------------
 # Corpus to features
 
@@ -54,12 +71,14 @@ def store_features(corpus_files: DataFrame, rules: Rules, out_dir: str) -> dict:
         combined.select("msg_id", "label", "error", *signals.FEATURES, "filename"),
         _path(out_dir, "decoded_features"),
     )
-    features = corpus_io.store_table(
-        combined.where(F.col("error").isNull()).select("msg_id", *signals.FEATURES, "filename", "label"),
-        _path(out_dir, "features"),
-    )
-    quarantine = corpus_io.store_table(
-        quarantine_errors(combined.select("msg_id", "error")), _path(out_dir, "quarantine")
+    features, quarantine = run_together(
+        lambda: corpus_io.store_table(
+            combined.where(F.col("error").isNull()).select("msg_id", *signals.FEATURES, "filename", "label"),
+            _path(out_dir, "features"),
+        ),
+        lambda: corpus_io.store_table(
+            quarantine_errors(combined.select("msg_id", "error")), _path(out_dir, "quarantine")
+        ),
     )
     return {"features": features, "quarantine": quarantine}
 
@@ -72,9 +91,11 @@ def build_feature_dataset(corpus_files: DataFrame, rules: Rules, out_dir: str) -
     """
     stored = store_features(corpus_files, rules, out_dir)
     features, quarantine = stored["features"], stored["quarantine"]
-    counts = corpus_io.store_table(profiles.class_counts(features), _path(out_dir, "class_counts"))
+    counts, csv = run_together(
+        lambda: corpus_io.store_table(profiles.class_counts(features), _path(out_dir, "class_counts")),
+        lambda: corpus_io.write_feature_csv(features, _path(out_dir, "features_csv")),
+    )
     failures = quarantine.where("first_ten").select("msg_id", "error", "n_failed").orderBy("msg_id")
-    csv = corpus_io.write_feature_csv(features, _path(out_dir, "features_csv"))
     return {"features": features, "quarantine": quarantine, "class_counts": counts, "failures": failures,
             "csv": csv}
 
@@ -86,29 +107,41 @@ def build_feature_dataset(corpus_files: DataFrame, rules: Rules, out_dir: str) -
 def train_evaluate_model(features: DataFrame, out_dir: str, test_fraction: float = 0.2, seed: int = 42) -> dict:
     """Profile, split, scale, fit and evaluate; stores every intermediate table.
 
+    The feature profiles are stored while the model path runs, and the four
+    evaluation tables are stored together once the model exists.
     Returns ``report`` (classification report on the test rows) with
     ``confusion``, ``misclassified``, ``audit``, ``model`` and ``split``.
     """
-    corpus_io.store_table(profiles.class_counts(features), _path(out_dir, "profile_class_counts"))
-    corpus_io.store_table(profiles.feature_correlation(features), _path(out_dir, "profile_correlation"))
-    corpus_io.store_table(profiles.feature_histogram(features), _path(out_dir, "profile_histogram"))
-
-    inputs = corpus_io.store_table(model.model_inputs(features), _path(out_dir, "inputs"))
-    split = corpus_io.store_table(model.stratified_split(inputs, test_fraction, seed), _path(out_dir, "split"))
-    scaler = model.training_scaler(inputs, split)
-    scaled = model.standardize_features(inputs, split, scaler)
-    weights = model.class_weights(inputs, split)
-    table = corpus_io.store_table(model.fit_classifier(scaled, split, weights, scaler), _path(out_dir, "model"))
+
+    def store(df: DataFrame, name: str):
+        return lambda: corpus_io.store_table(df, _path(out_dir, name))
+
+    def fit() -> dict:
+        inputs = corpus_io.store_table(model.model_inputs(features), _path(out_dir, "inputs"))
+        split = corpus_io.store_table(model.stratified_split(inputs, test_fraction, seed), _path(out_dir, "split"))
+        scaler = model.training_scaler(inputs, split)
+        scaled = model.standardize_features(inputs, split, scaler)
+        weights = model.class_weights(inputs, split)
+        table = corpus_io.store_table(model.fit_classifier(scaled, split, weights, scaler), _path(out_dir, "model"))
+        return {"inputs": inputs, "split": split, "model": table}
+
+    *_, fitted_tables = run_together(
+        store(profiles.class_counts(features), "profile_class_counts"),
+        store(profiles.feature_correlation(features), "profile_correlation"),
+        store(profiles.feature_histogram(features), "profile_histogram"),
+        fit,
+    )
+    inputs, split, table = fitted_tables["inputs"], fitted_tables["split"], fitted_tables["model"]
     fitted = model.model_from_table(table, "fitted")
 
     test = inputs.join(split.where(F.col("split") == "test").select("msg_id"), "msg_id", "left_semi")
     scored = model.score_messages(test, {"fitted": fitted})
-    confusion = corpus_io.store_table(model.confusion_matrix(scored), _path(out_dir, "confusion"))
-    misclassified = corpus_io.store_table(model.misclassified_rows(test, fitted), _path(out_dir, "misclassified"))
-    audit = corpus_io.store_table(
-        model.coefficient_audit(table.withColumn("model_version", F.lit("fitted"))), _path(out_dir, "audit")
+    confusion, misclassified, audit, report = run_together(
+        store(model.confusion_matrix(scored), "confusion"),
+        store(model.misclassified_rows(test, fitted), "misclassified"),
+        store(model.coefficient_audit(table.withColumn("model_version", F.lit("fitted"))), "audit"),
+        store(model.classification_report(scored), "report"),
     )
-    report = corpus_io.store_table(model.classification_report(scored), _path(out_dir, "report"))
     return {"report": report, "confusion": confusion, "misclassified": misclassified, "audit": audit,
             "model": table, "split": split}
 
@@ -187,10 +220,12 @@ def explain_verdicts(corpus_files: DataFrame, rules: Rules, scoring: model.Linea
     details = corpus_io.store_table(
         explain.scored_details(decoded, rules, scoring), _path(out_dir, "details")
     )
-    corpus_io.store_table(explain.evidence_prompts(details), _path(out_dir, "prompts"))
     narrated = explain.narrate_verdicts(explain.template_explanations(details), replies)
-    stored = corpus_io.store_table(
-        narrated.join(details.select("msg_id", "probability"), "msg_id"), _path(out_dir, "explanations")
+    _, stored = run_together(
+        lambda: corpus_io.store_table(explain.evidence_prompts(details), _path(out_dir, "prompts")),
+        lambda: corpus_io.store_table(
+            narrated.join(details.select("msg_id", "probability"), "msg_id"), _path(out_dir, "explanations")
+        ),
     )
     return stored.select("msg_id", "verdict", "confidence", "probability", "explanation", "source")
 
