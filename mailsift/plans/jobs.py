@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from mailsift.operators import curation, explain, model, profiles, signals
 from mailsift.operators.parsing import (
-    decode_failures,
     decode_mailbox_view,
     decode_messages,
     identity_columns,
@@ -358,8 +357,3 @@ def archive_threat_profile(mbox: DataFrame, rules: Rules, scoring: model.LinearM
         F.count_if(ok & (F.col("predicted") == 1)).alias("flagged"),
         F.avg(F.when(ok, F.col("probability"))).alias("mean_probability"),
     )
-
-
-def failures_only(raw: DataFrame) -> DataFrame:
-    """Quarantine reasons of raw corpus messages (headers only)."""
-    return decode_failures(raw, keep=("msg_id",))

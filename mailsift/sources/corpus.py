@@ -111,7 +111,3 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a feature CSV export with the feature table schema."""
     options = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true"}
     return spark.read.schema(FEATURE_SCHEMA).options(**options).csv(path)
-
-
-def table_dir(root: str, name: str) -> str:
-    return os.path.join(root, name)
