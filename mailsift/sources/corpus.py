@@ -8,7 +8,6 @@ checkpoint folder first, so the job never reads a path while overwriting it.
 from __future__ import annotations
 
 import fnmatch
-import os
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
