@@ -161,13 +161,16 @@ def sample_messages(mbox: DataFrame, n: int = 200, seed: int = 42) -> DataFrame:
         .join(drawn_keys, list(KEY), "left_semi")
         .dropDuplicates(list(KEY))
     )
-    split = split_envelopes(drawn, keep=KEY)
+    split = split_envelopes(drawn, keep=KEY, balance=False)
     return split.select("archive", "ordinal", eml_name(F.col("ordinal")).alias("filename"), "content")
 
 
-def with_headers(df: DataFrame, keep) -> DataFrame:
-    """Unfolded sender and subject with placeholders for absent headers."""
-    view = decode_mailbox_view(df, keep=keep)
+def with_headers(df: DataFrame, keep, balance: bool = True) -> DataFrame:
+    """Unfolded sender and subject with placeholders for absent headers.
+
+    ``balance=False`` for an input that comes out of a shuffle (see ``spread``).
+    """
+    view = decode_mailbox_view(df, keep=keep, balance=balance)
     readable = F.col("error").isNull()
     return view.select(
         *keep,
@@ -195,7 +198,8 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
 
 def review_listing(uploads: DataFrame) -> DataFrame:
     """File name, sender and subject of each reviewed message's current upload, by file name."""
-    return with_headers(latest_uploads(uploads).select("filename", "content"), keep=("filename",)).orderBy(
+    return with_headers(latest_uploads(uploads).select("filename", "content"), keep=("filename",),
+                        balance=False).orderBy(
         "filename"
     )
 

@@ -54,11 +54,15 @@ _ARROW_TYPES = {
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a small input enough partitions to keep every core busy.
+    """Give a small scanned input enough partitions to keep every core busy.
 
     Large inputs already arrive in many file splits and are left alone, so no
     shuffle is added at scale; a table held in one or two row groups is hashed
     on its key over the default parallelism before the costly decode.
+
+    Only for inputs read straight from files: counting the partitions of a
+    plan that shuffles would run that shuffle. Decode steps whose input comes
+    out of a shuffle take ``balance=False`` and keep the shuffle's partitions.
     """
     if df.isStreaming:
         return df
@@ -102,12 +106,13 @@ def _decode_stage(df: DataFrame, keep, fields, decode, envelope=False):
 
 
 def decode_messages(raw: DataFrame, keep=("msg_id", "label"), bodies=True, anchors=True,
-                    envelope=False) -> DataFrame:
+                    envelope=False, balance=True) -> DataFrame:
     """Decode raw messages into header, identity and body columns.
 
     Output columns: ``keep``, then subject, sender, reply_to, auth_header,
     display_name, actual_address, reply_address, [body, html_body, [anchors]],
-    error. Text columns are null when ``error`` is set.
+    error. Text columns are null when ``error`` is set. ``balance`` spreads a
+    scanned input over the cores first (see :func:`spread`).
     """
     fields = list(_IDENTITY_FIELDS)
     if bodies:
@@ -120,31 +125,35 @@ def decode_messages(raw: DataFrame, keep=("msg_id", "label"), bodies=True, ancho
     def decode(content):
         return mime.parse_message(content, want_bodies, want_anchors)
 
-    return _decode_stage(spread(raw, *keep), keep, fields, decode, envelope)
+    return _decode_stage(_balanced(raw, keep, balance), keep, fields, decode, envelope)
+
+
+def _balanced(df: DataFrame, keep, balance: bool) -> DataFrame:
+    return spread(df, *keep) if balance else df
 
 
-def decode_failures(raw: DataFrame, keep, envelope=False) -> DataFrame:
+def decode_failures(raw: DataFrame, keep, envelope=False, balance=True) -> DataFrame:
     """Only the quarantine reason (``error``) of each message; headers only, cheap."""
 
     def decode(content):
         return {"error": mime.header_failure(content)}
 
-    return _decode_stage(spread(raw, *keep), keep, _ERROR_FIELDS, decode, envelope)
+    return _decode_stage(_balanced(raw, keep, balance), keep, _ERROR_FIELDS, decode, envelope)
 
 
-def split_envelopes(raw: DataFrame, keep) -> DataFrame:
+def split_envelopes(raw: DataFrame, keep, balance=True) -> DataFrame:
     """Archive messages without their envelope line, with their quarantine reason."""
 
     def decode(content):
         stripped = mime.strip_envelope(content)
         return {"content": stripped, "error": mime.header_failure(stripped)}
 
-    return _decode_stage(spread(raw, *keep), keep, [("content", "binary")] + _ERROR_FIELDS, decode)
+    return _decode_stage(_balanced(raw, keep, balance), keep, [("content", "binary")] + _ERROR_FIELDS, decode)
 
 
-def decode_mailbox_view(raw: DataFrame, keep, envelope=False) -> DataFrame:
+def decode_mailbox_view(raw: DataFrame, keep, envelope=False, balance=True) -> DataFrame:
     """Unfolded From and Subject (null when absent), label list and read error."""
-    return _decode_stage(spread(raw, *keep), keep, _MAILBOX_FIELDS, mime.mailbox_view, envelope)
+    return _decode_stage(_balanced(raw, keep, balance), keep, _MAILBOX_FIELDS, mime.mailbox_view, envelope)
 
 
 # --------------------------------------------------------------------------

@@ -243,7 +243,8 @@ def import_mailbox_archive(spark: SparkSession, mbox_folder: str, out_dir: str,
     messages_root, failed_root = _path(out_dir, "messages"), _path(out_dir, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        split = mbox_io.split_envelopes(batch.select("archive", "ordinal", "content"), keep=mbox_io.KEY)
+        split = mbox_io.split_envelopes(batch.select("archive", "ordinal", "content"), keep=mbox_io.KEY,
+                                        balance=False)
         split = split.persist()
         try:
             arrivals.write_batch(
@@ -279,7 +280,7 @@ def stream_score_arrivals(spark: SparkSession, mbox_folder: str, rules: Rules, s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_messages(
-            batch.select("archive", "ordinal", "content"), keep=("archive", "ordinal"), envelope=True
+            batch.select("archive", "ordinal", "content"), keep=("archive", "ordinal"), envelope=True, balance=False
         ).persist()
         try:
             feats = signals.feature_rows(decoded, rules, keep=("archive", "ordinal"))

@@ -23,9 +23,9 @@ from mailsift.operators.parsing import split_envelopes
 KEY = ("archive", "ordinal")
 
 
-def distinct_messages(mbox: DataFrame) -> DataFrame:
+def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per ``(archive, ordinal)``; repeated deliveries collapse to one."""
-    return mbox.select("archive", "ordinal", "content").dropDuplicates(list(KEY))
+    return rows.dropDuplicates(list(KEY))
 
 
 def eml_name(ordinal) -> F.Column:
@@ -37,8 +37,10 @@ def scan_mbox(mbox: DataFrame) -> DataFrame:
     """Distinct archive messages with 1-based names, envelope line removed, and a failed flag.
 
     A failed message (one whose headers cannot be decoded) keeps its number.
+    The envelope split runs next to the scan and the split rows are then
+    de-duplicated; copies are identical, so which one is kept does not matter.
     """
-    split = split_envelopes(distinct_messages(mbox), keep=KEY)
+    split = distinct_messages(split_envelopes(mbox.select(*KEY, "content"), keep=KEY))
     return split.select(
         "archive",
         "ordinal",
@@ -72,9 +74,13 @@ def archive_head(mbox: DataFrame, limit: int = 200) -> DataFrame:
     archive's first ``limit`` messages is within the first ``limit`` of its
     own salt group, so the result is exact.
     """
-    checked = split_envelopes(mbox.select(*KEY, "content"), keep=KEY)
+    scanned = mbox.select(*KEY, "content")
+    # Tasks of the decode stage: the scan's splits, or the cores when the
+    # decode spreads a small scan over them. Counting a scan's splits runs no job.
+    tasks = max(scanned.rdd.getNumPartitions(), mbox.sparkSession.sparkContext.defaultParallelism)
+    salts = max(1, math.isqrt(tasks))
+    checked = split_envelopes(scanned, keep=KEY)
     good = checked.where(F.col("error").isNull()).drop("error")
-    salts = max(1, math.isqrt(good.rdd.getNumPartitions()))
     by_salt = Window.partitionBy("archive", "_salt").orderBy("ordinal")
     survivors = (
         good.withColumn("_salt", F.spark_partition_id() % F.lit(salts))

@@ -101,3 +101,12 @@ def test_checked_upsert_filters_stored_rows_without_shuffling_them(spark, sf001)
     # The only shuffle groups the uploads by file name; the corpus is never shuffled on msg_id.
     for body in planned_shuffles(plan):
         assert "hashpartitioning(filename#" in body, body
+
+
+@pytest.mark.parametrize("job", ["parse_messages", "mailbox_labels", "archive_head", "sample_messages", "review_listing"])
+def test_building_a_plan_runs_no_job(spark, sf001, job):
+    # Sizing the decode input must not execute shuffles just to count partitions.
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    getattr(catalog, job)(spark, sf001)
+    assert set(tracker.getJobIdsForGroup()) == before
