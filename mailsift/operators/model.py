@@ -113,17 +113,18 @@ def split_quotas(class_sizes: dict, test_fraction: float) -> dict:
     return quotas
 
 
-def stratified_split(inputs: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Assign every row to ``train`` or ``test`` with exact per-class test counts.
+def assign_split(inputs: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Every row of ``inputs`` with a ``split`` column, ``train`` or ``test``, exact per class.
 
     Rows of a class are ordered by a seeded hash of ``msg_id``; the first
     ``quota`` rows go to test. Rather than sorting a whole class in one task,
     rows are counted per (class, hash bucket); only the one bucket per class
-    that straddles the quota is ranked row by row.
+    that straddles the quota is ranked row by row. The input columns ride
+    along, so later steps filter this table instead of joining it back.
     """
     h = F.xxhash64(F.lit(seed), F.col("msg_id"))
     bucket = (F.shiftright(h, 64 - 12) + F.lit(SPLIT_BUCKETS // 2)).cast("int")
-    keyed = inputs.select("msg_id", "label", h.alias("_h"), bucket.alias("_b"))
+    keyed = inputs.select("*", h.alias("_h"), bucket.alias("_b"))
     counts = keyed.groupBy("label", "_b").count().collect()
     if len(counts) > MAX_DICTIONARY_ROWS * 10:
         raise DictionaryTooLarge("too many classes for a stratified split")
@@ -150,24 +151,43 @@ def stratified_split(inputs: DataFrame, test_fraction: float = 0.2, seed: int =
     spark = inputs.sparkSession
     bounds = spark.createDataFrame(edges, "label int, _edge int, _within bigint")
     placed = keyed.join(F.broadcast(bounds), "label", "left")
+    columns = [c for c in inputs.columns if c != "split"]
     clear = placed.where(F.col("_b") != F.col("_edge")).select(
-        "msg_id", "label", F.when(F.col("_b") < F.col("_edge"), "test").otherwise("train").alias("split")
+        *columns, F.when(F.col("_b") < F.col("_edge"), "test").otherwise("train").alias("split")
     )
     edge_rows = placed.where(F.col("_b") == F.col("_edge"))
     rank = F.row_number().over(Window.partitionBy("label").orderBy("_h", "msg_id"))
     ranked = edge_rows.select(
-        "msg_id", "label", F.when(rank <= F.col("_within"), "test").otherwise("train").alias("split")
+        *columns, F.when(rank <= F.col("_within"), "test").otherwise("train").alias("split")
     )
     return clear.unionByName(ranked)
 
 
+def stratified_split(inputs: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """``msg_id, label, split`` for every row, with exact per-class test counts (see :func:`assign_split`)."""
+    return assign_split(inputs.select("msg_id", "label"), test_fraction, seed).select("msg_id", "label", "split")
+
+
+def _with_split(inputs: DataFrame, split: DataFrame | None) -> DataFrame:
+    """``inputs`` with its ``split`` column: its own when ``split`` is None, else joined from ``split``."""
+    if split is None:
+        return inputs
+    return inputs.join(split.select("msg_id", "split"), "msg_id")
+
+
 # --------------------------------------------------------------------------
 # Scaling, weights and fitting
 
 
-def training_scaler(inputs: DataFrame, split: DataFrame):
-    """Training means and population deviations (0 replaced by 1) of the model inputs."""
-    train = inputs.join(split.where(F.col("split") == "train").select("msg_id"), "msg_id", "left_semi")
+def training_scaler(inputs: DataFrame, split: DataFrame | None = None):
+    """Training means and population deviations (0 replaced by 1) of the model inputs.
+
+    With ``split`` None, ``inputs`` carries its own ``split`` column.
+    """
+    if split is None:
+        train = inputs.where(F.col("split") == "train")
+    else:
+        train = inputs.join(split.where(F.col("split") == "train").select("msg_id"), "msg_id", "left_semi")
     stats = train.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in INPUTS],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in INPUTS],
@@ -177,20 +197,30 @@ def training_scaler(inputs: DataFrame, split: DataFrame):
     return means, scales
 
 
-def standardize_features(inputs: DataFrame, split: DataFrame, scaler=None) -> DataFrame:
-    """Every row's inputs z-scored with the training mean and population deviation."""
+def standardize_features(inputs: DataFrame, split: DataFrame | None = None, scaler=None,
+                         keep_label: bool = False) -> DataFrame:
+    """Every row's inputs z-scored with the training mean and population deviation.
+
+    With ``split`` None, ``inputs`` carries its own ``split`` column and the
+    result is a projection of it; ``keep_label`` keeps ``label`` for fitting.
+    """
     means, scales = scaler or training_scaler(inputs, split)
-    rows = inputs.join(split.select("msg_id", "split"), "msg_id")
+    rows = _with_split(inputs, split)
     return rows.select(
         "msg_id",
         "split",
+        *(["label"] if keep_label else []),
         *[((F.col(c).cast("double") - F.lit(m)) / F.lit(s)).alias(c) for c, m, s in zip(INPUTS, means, scales)],
     )
 
 
-def class_weights(inputs: DataFrame, split: DataFrame) -> DataFrame:
-    """Balanced weight ``n_train / (2 * n_class)`` for each label among training rows."""
-    train = split.where(F.col("split") == "train")
+def class_weights(inputs: DataFrame, split: DataFrame | None = None) -> DataFrame:
+    """Balanced weight ``n_train / (2 * n_class)`` for each label among training rows.
+
+    Labels and assignments come from ``split``, or from ``inputs`` when it
+    carries its own ``split`` column.
+    """
+    train = (inputs if split is None else split).where(F.col("split") == "train")
     per = train.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
     totals = train.agg(F.count(F.lit(1)).alias("_n_train"))
     from mailsift.operators.common import with_scalars
@@ -200,23 +230,24 @@ def class_weights(inputs: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
-def fit_classifier(scaled: DataFrame, split: DataFrame, weights: DataFrame, scaler, c: float = 1.0,
+def fit_classifier(scaled: DataFrame, split: DataFrame | None, weights: DataFrame, scaler, c: float = 1.0,
                    max_iter: int = 1000, tol: float = 1e-10) -> DataFrame:
     """Fit the weighted, L2-regularised logistic regression on the training rows.
 
     The objective ``0.5 |w|^2 + C * sum_i s_i log(1 + exp(-y_i (w.x_i + b)))``
     equals MLlib's weighted-mean loss with ``regParam = 1 / (C * sum_i s_i)``;
     inputs are already standardized, so MLlib's own standardization is off.
-    Returns the model table (one row per input).
+    ``scaled`` may carry ``label`` (see ``standardize_features(keep_label=True)``);
+    otherwise labels are joined from ``split``. The weights table has one row
+    per class and is broadcast. Returns the model table (one row per input).
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    train = (
-        scaled.where(F.col("split") == "train")
-        .join(split.select("msg_id", "label"), "msg_id")
-        .join(F.broadcast(weights.select("label", "weight")), "label")
-    )
+    train = scaled.where(F.col("split") == "train")
+    if "label" not in train.columns:
+        train = train.join(split.select("msg_id", "label"), "msg_id")
+    train = train.join(F.broadcast(weights.select("label", "weight")), "label")
     assembled = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(train).select(
         "features", F.col("label").cast("double").alias("label"), "weight"
     ).persist()

@@ -400,31 +400,30 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.stratified_split(model_inputs(spark, data_dir), 0.2, 42)
 
 
-def _stored_inputs_and_split(t: MailTables, job: str):
-    inputs = corpus_io.store_table(t.inputs(), os.path.join(t.out(job), "inputs"))
-    split = corpus_io.store_table(model.stratified_split(inputs, 0.2, 42), os.path.join(t.out(job), "split"))
-    return inputs, split
+def _stored_assignment(t: MailTables, job: str) -> DataFrame:
+    """Stored model inputs carrying their split column; the split assignment is stored beside them."""
+    inputs = corpus_io.store_table(model.assign_split(t.inputs(), 0.2, 42), os.path.join(t.out(job), "inputs"))
+    corpus_io.store_table(inputs.select("msg_id", "label", "split"), os.path.join(t.out(job), "split"))
+    return inputs
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MailTables(spark, data_dir)
-    inputs, split = _stored_inputs_and_split(t, "standardize_features")
-    return model.standardize_features(inputs, split)
+    return model.standardize_features(_stored_assignment(t, "standardize_features"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MailTables(spark, data_dir)
-    inputs, split = _stored_inputs_and_split(t, "class_weights")
-    return model.class_weights(inputs, split)
+    return model.class_weights(_stored_assignment(t, "class_weights"))
 
 
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted scaler and model table, stored."""
     t = MailTables(spark, data_dir)
-    inputs, split = _stored_inputs_and_split(t, "fit_classifier")
-    scaler = model.training_scaler(inputs, split)
+    inputs = _stored_assignment(t, "fit_classifier")
+    scaler = model.training_scaler(inputs)
     fitted = model.fit_classifier(
-        model.standardize_features(inputs, split, scaler), split, model.class_weights(inputs, split), scaler
+        model.standardize_features(inputs, scaler=scaler, keep_label=True), None, model.class_weights(inputs), scaler
     )
     return corpus_io.store_table(fitted, os.path.join(t.out("fit_classifier"), "model"))
 

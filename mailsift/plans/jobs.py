@@ -116,12 +116,17 @@ def train_evaluate_model(features: DataFrame, out_dir: str, test_fraction: float
         return lambda: corpus_io.store_table(df, _path(out_dir, name))
 
     def fit() -> dict:
-        inputs = corpus_io.store_table(model.model_inputs(features), _path(out_dir, "inputs"))
-        split = corpus_io.store_table(model.stratified_split(inputs, test_fraction, seed), _path(out_dir, "split"))
-        scaler = model.training_scaler(inputs, split)
-        scaled = model.standardize_features(inputs, split, scaler)
-        weights = model.class_weights(inputs, split)
-        table = corpus_io.store_table(model.fit_classifier(scaled, split, weights, scaler), _path(out_dir, "model"))
+        # One stored table of model inputs with their assignment: scaling,
+        # weights, the training rows and the test rows are filters and
+        # projections of it, never joins on msg_id.
+        inputs = corpus_io.store_table(
+            model.assign_split(model.model_inputs(features), test_fraction, seed), _path(out_dir, "inputs")
+        )
+        split = corpus_io.store_table(inputs.select("msg_id", "label", "split"), _path(out_dir, "split"))
+        scaler = model.training_scaler(inputs)
+        scaled = model.standardize_features(inputs, scaler=scaler, keep_label=True)
+        weights = model.class_weights(inputs)
+        table = corpus_io.store_table(model.fit_classifier(scaled, None, weights, scaler), _path(out_dir, "model"))
         return {"inputs": inputs, "split": split, "model": table}
 
     *_, fitted_tables = run_together(
@@ -133,7 +138,7 @@ def train_evaluate_model(features: DataFrame, out_dir: str, test_fraction: float
     inputs, split, table = fitted_tables["inputs"], fitted_tables["split"], fitted_tables["model"]
     fitted = model.model_from_table(table, "fitted")
 
-    test = inputs.join(split.where(F.col("split") == "test").select("msg_id"), "msg_id", "left_semi")
+    test = inputs.where(F.col("split") == "test").drop("split")
     scored = model.score_messages(test, {"fitted": fitted})
     confusion, misclassified, audit, report = run_together(
         store(model.confusion_matrix(scored), "confusion"),

@@ -92,6 +92,31 @@ def test_fit_matches_independent_solver(spark, inputs):
         assert abs(got[i]) < 1e-9
 
 
+def test_inputs_carrying_their_split_give_the_same_model(spark, sf001, inputs):
+    split = model.stratified_split(inputs, 0.2, 42)
+    assigned = model.assign_split(inputs, 0.2, 42).cache()
+    assert sorted(map(tuple, assigned.select("msg_id", "label", "split").collect())) == sorted(
+        map(tuple, split.collect())
+    )
+    assert sorted(assigned.drop("split").columns) == sorted(inputs.columns)
+
+    scaler = model.training_scaler(inputs, split)
+    own_means, own_scales = model.training_scaler(assigned)
+    assert list(own_means) + list(own_scales) == pytest.approx(list(scaler[0]) + list(scaler[1]))
+    joined = {r["msg_id"]: r for r in model.standardize_features(inputs, split, scaler).collect()}
+    own = {r["msg_id"]: r for r in model.standardize_features(assigned, scaler=scaler).collect()}
+    assert joined == own
+    weights = sorted(map(tuple, model.class_weights(inputs, split).collect()))
+    assert sorted(map(tuple, model.class_weights(assigned).collect())) == weights
+
+    stored = {r["ord"]: r for r in catalog.fit_classifier(spark, sf001).collect()}
+    fitted = model.fit_classifier(model.standardize_features(inputs, split, scaler), split,
+                                  model.class_weights(inputs, split), scaler).collect()
+    for r in fitted:
+        assert stored[r["ord"]]["coefficient"] == pytest.approx(r["coefficient"], abs=1e-7)
+        assert stored[r["ord"]]["intercept"] == pytest.approx(r["intercept"], abs=1e-7)
+
+
 def test_standardize_uses_training_population_deviation(spark, inputs):
     split = model.stratified_split(inputs, 0.2, 42)
     scaled = model.standardize_features(inputs, split).toPandas().set_index("msg_id")
