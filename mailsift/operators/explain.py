@@ -168,8 +168,11 @@ def evidence_prompts(details: DataFrame) -> DataFrame:
     return staged.select("msg_id", "predicted", "confidence", "evidence", "failed_auth", prompt.alias("prompt"))
 
 
-def template_explanations(details: DataFrame) -> DataFrame:
-    """One deterministic sentence per message: verdict, confidence and main reasons."""
+def template_explanations(details: DataFrame, keep=()) -> DataFrame:
+    """One deterministic sentence per message: verdict, confidence and main reasons.
+
+    ``keep`` names further columns of ``details`` to carry along.
+    """
     fired = {
         "brand_mismatch": F.col("brand_mismatch") == 1,
         "urgency": F.size(_urgency_hits()) > 0,
@@ -180,13 +183,13 @@ def template_explanations(details: DataFrame) -> DataFrame:
     phrases = F.array_compact(F.array(*[F.when(fired[code], F.lit(text)) for code, text in TEMPLATE_REASONS.items()]))
     verdict = F.when(F.col("predicted") == 1, F.lit("phishing")).otherwise(F.lit("legitimate"))
     staged = details.select("msg_id", verdict.alias("verdict"), _confidence().alias("confidence"),
-                            reasons.alias("reasons"), phrases.alias("_phrases"))
+                            reasons.alias("reasons"), phrases.alias("_phrases"), *keep)
     because = F.when(F.size("_phrases") > 0, F.array_join("_phrases", ", and ")).otherwise(F.lit(TEMPLATE_DEFAULT))
     sentence = F.concat(
         F.lit("This message was classified as "), F.col("verdict"), F.lit(" with "),
         F.col("confidence").cast("string"), F.lit("% confidence because "), because, F.lit("."),
     )
-    return staged.select("msg_id", "verdict", "confidence", "reasons", sentence.alias("sentence"))
+    return staged.select("msg_id", "verdict", "confidence", "reasons", sentence.alias("sentence"), *keep)
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -197,8 +200,11 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return latest.select("msg_id", F.col("_r.status_code").alias("status_code"), F.col("_r.reply").alias("reply"))
 
 
-def narrate_verdicts(templates: DataFrame, replies: DataFrame) -> DataFrame:
-    """Generated explanations where the latest request succeeded, template sentences otherwise."""
+def narrate_verdicts(templates: DataFrame, replies: DataFrame, keep=()) -> DataFrame:
+    """Generated explanations where the latest request succeeded, template sentences otherwise.
+
+    ``keep`` names further columns of ``templates`` to carry along.
+    """
     latest = latest_replies(replies)
     joined = templates.join(latest, "msg_id", "left")
     ok = (F.col("status_code") == 200) & F.col("reply").isNotNull()
@@ -210,6 +216,7 @@ def narrate_verdicts(templates: DataFrame, replies: DataFrame) -> DataFrame:
         "confidence",
         F.when(ok, stripped).otherwise(F.col("sentence")).alias("explanation"),
         F.when(ok, F.lit("generated")).otherwise(F.lit("template")).alias("source"),
+        *keep,
     )
 
 

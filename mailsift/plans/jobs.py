@@ -224,12 +224,12 @@ def explain_verdicts(corpus_files: DataFrame, rules: Rules, scoring: model.Linea
     details = corpus_io.store_table(
         explain.scored_details(decoded, rules, scoring), _path(out_dir, "details")
     )
-    narrated = explain.narrate_verdicts(explain.template_explanations(details), replies)
+    narrated = explain.narrate_verdicts(
+        explain.template_explanations(details, keep=("probability",)), replies, keep=("probability",)
+    )
     _, stored = run_together(
         lambda: corpus_io.store_table(explain.evidence_prompts(details), _path(out_dir, "prompts")),
-        lambda: corpus_io.store_table(
-            narrated.join(details.select("msg_id", "probability"), "msg_id"), _path(out_dir, "explanations")
-        ),
+        lambda: corpus_io.store_table(narrated, _path(out_dir, "explanations")),
     )
     return stored.select("msg_id", "verdict", "confidence", "probability", "explanation", "source")
 
