@@ -20,6 +20,9 @@ SKIP_LABELS = ("Spam", "Trash")
 # Largest review sample whose keys are broadcast to fetch the drawn messages.
 MAX_BROADCAST_SAMPLE = 1_000_000
 
+# Duplicate groups with more files than this are joined back by broadcast.
+HOT_GROUP_FILES = 1_000_000
+
 # Reference statements for DuckDB over the raw tables, one per job they state.
 LATEST_REVIEW_DECISIONS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM review_uploads),
@@ -256,27 +259,47 @@ def merge_corpus(corpus: DataFrame, uploads: DataFrame) -> DataFrame:
 # Corpus look-ups
 
 
-def duplicate_corpus_contents(corpus: DataFrame) -> DataFrame:
+def duplicate_corpus_contents(corpus: DataFrame, hot_group_files: int = HOT_GROUP_FILES) -> DataFrame:
     """Files whose bytes equal another file's, with the group's first id, size and label mix.
 
     Contents are grouped by SHA-256 digest and length rather than by the bytes
     themselves, so the shuffle carries 40 bytes per file instead of the file.
-    A hot group (say, all empty files) is pre-aggregated on the map side, and
-    the join back splits on the skewed digest under adaptive execution.
+    The group figures combine on the map side, so a hot group (say, all empty
+    files) adds one partial row per task.
+
+    Joining the figures back to the files would send every file of a hot
+    group to one task. Groups with more than ``hot_group_files`` files are
+    therefore broadcast instead: there are at most ``files / hot_group_files``
+    of them. Their files get a join key of their own that matches no group,
+    so they spread evenly through the shuffle of the remaining join, in which
+    no key has more than ``hot_group_files`` files.
     """
+    keys = ["_digest", "_len"]
     keyed = corpus.select(
         "msg_id", "label", F.sha2("content", 256).alias("_digest"), F.length("content").alias("_len")
     )
     groups = (
-        keyed.groupBy("_digest", "_len")
+        keyed.groupBy(*keys)
         .agg(
             F.min("msg_id").alias("group_id"),
             F.count(F.lit(1)).alias("group_size"),
             (F.min("label") != F.max("label")).alias("mixed_labels"),
         )
         .where(F.col("group_size") > 1)
+        .select(*keys, F.struct("group_id", "group_size", "mixed_labels").alias("_group"))
+    )
+    hot = groups.where(F.col("_group.group_size") > hot_group_files).withColumnRenamed("_group", "_hot")
+    cold = groups.where(F.col("_group.group_size") <= hot_group_files).withColumnRenamed("_digest", "_key")
+    tagged = keyed.join(F.broadcast(hot), keys, "left")
+    own_key = F.when(F.col("_hot").isNotNull(), F.concat(F.lit("hot:"), F.col("msg_id"))).otherwise(F.col("_digest"))
+    joined = tagged.withColumn("_key", own_key).join(cold, ["_key", "_len"], "left")
+    group = F.coalesce(F.col("_hot"), F.col("_group"))
+    return joined.where(group.isNotNull()).select(
+        "msg_id",
+        group["group_id"].alias("group_id"),
+        group["group_size"].alias("group_size"),
+        group["mixed_labels"].alias("mixed_labels"),
     )
-    return keyed.join(groups, ["_digest", "_len"]).select("msg_id", "group_id", "group_size", "mixed_labels")
 
 
 def inspect_messages(ids: DataFrame, decoded: DataFrame, matched_brand: Column) -> DataFrame:

@@ -196,3 +196,15 @@ def test_latest_review_listing(spark, mail_dir):
     assert names == sorted(set(names))
     for r in listed:
         assert (r["error"] is None) == (r["sender"] is not None)
+
+
+def test_duplicate_groups_same_whatever_counts_as_hot(spark, mail_dir):
+    corpus = read_table(spark, mail_dir, "corpus_files")
+
+    def rows(threshold):
+        return sorted(map(tuple, curation.duplicate_corpus_contents(corpus, threshold).collect()))
+
+    base = rows(curation.HOT_GROUP_FILES)
+    assert base
+    for threshold in (1, 2, 3):
+        assert rows(threshold) == base
