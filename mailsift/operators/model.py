@@ -19,8 +19,13 @@ from mailsift.rules import MAX_DICTIONARY_ROWS, DictionaryTooLarge
 
 INPUTS = tuple(f for f in FEATURES if f not in ("spf_pass", "dkim_pass", "dmarc_pass")) + ("auth_score",)
 
-# Hash buckets used to place the test quota of each class without sorting the class.
-SPLIT_BUCKETS = 4096
+# Hash buckets (the top bits of a seeded 64-bit hash) used to place the test
+# quota of each class without sorting the class: only one bucket per class is
+# ranked row by row, and the driver reads one count per (class, bucket).
+SPLIT_BITS = 16
+SPLIT_BUCKETS = 1 << SPLIT_BITS
+# Most classes a stratified split accepts.
+MAX_SPLIT_CLASSES = 64
 
 # Reference statement of coefficient_audit for DuckDB over the model_weights table.
 COEFFICIENT_AUDIT_SQL = """
@@ -123,10 +128,10 @@ def assign_split(inputs: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     along, so later steps filter this table instead of joining it back.
     """
     h = F.xxhash64(F.lit(seed), F.col("msg_id"))
-    bucket = (F.shiftright(h, 64 - 12) + F.lit(SPLIT_BUCKETS // 2)).cast("int")
+    bucket = (F.shiftright(h, 64 - SPLIT_BITS) + F.lit(SPLIT_BUCKETS // 2)).cast("int")
     keyed = inputs.select("*", h.alias("_h"), bucket.alias("_b"))
     counts = keyed.groupBy("label", "_b").count().collect()
-    if len(counts) > MAX_DICTIONARY_ROWS * 10:
+    if len(counts) > SPLIT_BUCKETS * MAX_SPLIT_CLASSES:
         raise DictionaryTooLarge("too many classes for a stratified split")
     sizes: dict = {}
     per_bucket: dict = {}
