@@ -206,7 +206,7 @@ def import_phishing_archive(mbox: DataFrame, corpus_files: DataFrame, out_dir: s
 def write_messages(mbox: DataFrame, corpus_files: DataFrame, out_dir: str) -> DataFrame:
     """Store the corpus with every distinct archived message written as class 0 by name."""
     new = corpus_io.store_table(
-        mbox_io.named_for_corpus(mbox_io.scan_mbox(mbox), "legit", 0), _path(out_dir, "incoming")
+        mbox_io.named_for_corpus(mbox_io.named_rows(mbox), "legit", 0), _path(out_dir, "incoming")
     )
     return corpus_io.store_table(
         corpus_io.upsert_by_id(corpus_files, new, corpus_io.keys_fit_broadcast(new)), _path(out_dir, "corpus")

@@ -50,6 +50,17 @@ def scan_mbox(mbox: DataFrame) -> DataFrame:
     )
 
 
+def named_rows(mbox: DataFrame) -> DataFrame:
+    """Every delivered row with its envelope removed and its 1-based name; copies are not collapsed.
+
+    For writers that pick one row per name anyway (see :func:`named_for_corpus`),
+    where copies, being identical, collapse in that choice without a separate
+    de-duplication shuffle.
+    """
+    split = split_envelopes(mbox.select(*KEY, "content"), keep=KEY)
+    return split.select("archive", "ordinal", eml_name(F.col("ordinal")).alias("filename"), "content")
+
+
 def failed_per_archive(scanned: DataFrame) -> DataFrame:
     """Number of failed messages in each archive (archives without failures give 0)."""
     return scanned.groupBy("archive").agg(
@@ -108,7 +119,9 @@ def named_for_corpus(named: DataFrame, folder: str, label: int) -> DataFrame:
     """Corpus rows for named messages: ``folder/filename``, fixed label.
 
     When several archives give the same name, the archive that sorts last
-    wins; the choice is a per-name aggregate, so it needs no global order.
+    wins; the choice is a per-name aggregate, so it needs no global order,
+    and it combines on the map side. Copies of a message are identical, so
+    ``named`` may hold them.
     """
     latest = named.groupBy("filename").agg(
         F.max_by(F.struct("archive", "content"), F.col("archive")).alias("_m")
