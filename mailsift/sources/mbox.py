@@ -2,13 +2,13 @@
 
 Archive rows arrive already split per message, in arrival order, with
 re-deliveries repeated verbatim: rows equal in ``(archive, ordinal)`` are
-copies. De-duplication is a hash shuffle on ``(archive, ordinal)``, which
-spreads even the busiest archive across tasks because ordinals differ. Jobs
-that do not return the raw bytes decode every delivered row first and
-de-duplicate the small decoded rows, so the mailbox content is never
-shuffled. Per-archive limits use a ranking window that Spark plans as a
-partial group limit before the shuffle, so a hot archive sends at most
-``limit`` ranks per map task.
+copies. Every job splits envelopes and checks headers next to the scan,
+before any shuffle. De-duplication is a hash shuffle on ``(archive,
+ordinal)``, which spreads even the busiest archive across tasks because
+ordinals differ; jobs that do not return the raw bytes de-duplicate only
+their small decoded rows, so the mailbox content is never shuffled.
+Per-archive limits use ranking windows that Spark plans as partial group
+limits before each shuffle.
 """
 
 from __future__ import annotations
@@ -51,10 +51,10 @@ def scan_mbox(mbox: DataFrame) -> DataFrame:
 
 
 def named_rows(mbox: DataFrame) -> DataFrame:
-    """Every delivered row with its envelope removed and its 1-based name; copies are not collapsed.
+    """Every delivered row with its envelope removed and its 1-based name; copies are kept.
 
-    For writers that pick one row per name anyway (see :func:`named_for_corpus`),
-    where copies, being identical, collapse in that choice without a separate
+    Meant for :func:`named_for_corpus`, which picks one row per name anyway:
+    copies are identical, so that choice collapses them without a separate
     de-duplication shuffle.
     """
     split = split_envelopes(mbox.select(*KEY, "content"), keep=KEY)
