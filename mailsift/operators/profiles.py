@@ -50,32 +50,34 @@ def _long_form(features: DataFrame) -> DataFrame:
 
 
 def feature_histogram(features: DataFrame) -> DataFrame:
-    """Occurrences of each value of each feature, per label and overall (label null)."""
+    """Occurrences of each value of each feature, per label and overall (label null).
+
+    One aggregation with two grouping sets, (feature, label, value) and
+    (feature, value), so the table is read and unpivoted once.
+    """
     long = _long_form(features)
     return (
-        long.groupBy("feature", "value")
+        long.groupingSets([["feature", "label", "value"], ["feature", "value"]], "feature", "label", "value")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("feature", F.lit(None).cast("int").alias("label"), "value", "n")
-        .unionByName(
-            long.groupBy("feature", "label", "value").agg(F.count(F.lit(1)).alias("n")).select(
-                "feature", "label", "value", "n"
-            )
-        )
+        .select("feature", F.col("label").cast("int").alias("label"), "value", "n")
     )
 
 
 def signal_rates_by_label(features: DataFrame) -> DataFrame:
-    """Per feature and label (null for all rows): rows, rows above 0, and mean value."""
+    """Per feature and label (null for all rows): rows, rows above 0, and mean value.
+
+    One aggregation with the grouping sets (feature, label) and (feature).
+    """
     long = _long_form(features)
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("value") > 0).alias("fired"),
-        F.avg("value").alias("mean"),
-    ]
-    per_label = long.groupBy("feature", "label").agg(*aggs)
-    overall = long.groupBy("feature").agg(*aggs).select("feature", F.lit(None).cast("int").alias("label"), "n",
-                                                        "fired", "mean")
-    return per_label.select("feature", "label", "n", "fired", "mean").unionByName(overall)
+    return (
+        long.groupingSets([["feature", "label"], ["feature"]], "feature", "label")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("value") > 0).alias("fired"),
+            F.avg("value").alias("mean"),
+        )
+        .select("feature", F.col("label").cast("int").alias("label"), "n", "fired", "mean")
+    )
 
 
 def feature_correlation(features: DataFrame) -> DataFrame:
