@@ -225,8 +225,24 @@ def inspect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sender details of the messages whose verdicts were sent for narration."""
     t = MailTables(spark, data_dir)
     ids = t.table("narration_replies").select("msg_id")
-    decoded = parsing.with_identities(t.decoded(anchors=False))
-    return curation.inspect_messages(ids, decoded, signals.matched_brand(t.rules))
+    return curation.inspect_messages(ids, lookup_decoded(t, ids), signals.matched_brand(t.rules))
+
+
+def lookup_decoded(t: MailTables, ids: DataFrame) -> DataFrame:
+    """Decoded corpus messages (no anchors) with identities, for look-ups of ``ids``.
+
+    When the distinct ids are few enough to broadcast (a bounded count), the
+    corpus is filtered by a broadcast semi join where it is read, so only the
+    requested messages are decoded and no message bytes are shuffled;
+    otherwise every message is decoded and the look-up joins the small
+    decoded rows.
+    """
+    wanted = ids.select("msg_id").where(F.col("msg_id").isNotNull()).distinct()
+    if not corpus_io.keys_fit_broadcast(wanted):
+        return parsing.with_identities(t.decoded(anchors=False))
+    raw = parsing.spread(t.raw(), "msg_id").join(F.broadcast(wanted), "msg_id", "left_semi")
+    decoded = parsing.decode_messages(raw, keep=("msg_id", "label"), anchors=False, balance=False)
+    return parsing.with_identities(decoded)
 
 
 def review_false_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
