@@ -53,9 +53,17 @@ class MailTables:
     def raw(self) -> DataFrame:
         return corpus_io.scan_messages(self.table("corpus_files"))
 
-    def decoded(self, bodies: bool = True, anchors: bool = True) -> DataFrame:
-        """Decoded corpus messages keyed by ``msg_id`` with ``label``."""
-        return parsing.decode_messages(self.raw(), keep=("msg_id", "label"), bodies=bodies, anchors=anchors)
+    def decoded(self, bodies: bool = True, anchors: bool = True, label: int | None = None) -> DataFrame:
+        """Decoded corpus messages keyed by ``msg_id`` with ``label``.
+
+        With ``label``, only that class is read (the filter reaches the
+        Parquet scan) and decoded; the decode stage is a barrier to pushdown,
+        so the filter has to come first.
+        """
+        raw = self.raw()
+        if label is not None:
+            raw = raw.where(F.col("label") == label)
+        return parsing.decode_messages(raw, keep=("msg_id", "label"), bodies=bodies, anchors=anchors)
 
     def prepared(self, bodies: bool = True, anchors: bool = True) -> DataFrame:
         """Decodable corpus messages with sender and Reply-To domains."""
@@ -208,8 +216,9 @@ def build_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_brand_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest brand domain of each phishing sender; only phishing messages are read and decoded."""
     t = MailTables(spark, data_dir)
-    return lookalikes.nearest_brand_domain(t.decoded(bodies=False), t.rules)
+    return lookalikes.nearest_brand_domain(t.decoded(bodies=False, label=1), t.rules)
 
 
 def top_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +258,7 @@ def review_false_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phishing messages the stored model lets through, with sender details."""
     t = MailTables(spark, data_dir)
     details = explain.scored_details(
-        t.decoded(), t.rules, t.model(), keep=("msg_id", "label", "actual_domain", "body")
+        t.decoded(label=1), t.rules, t.model(), keep=("msg_id", "label", "actual_domain", "body")
     )
     return details.where((F.col("label") == 1) & (F.col("predicted") == 0)).select(
         "msg_id",

@@ -110,3 +110,9 @@ def test_building_a_plan_runs_no_job(spark, sf001, job):
     before = set(tracker.getJobIdsForGroup())
     getattr(catalog, job)(spark, sf001)
     assert set(tracker.getJobIdsForGroup()) == before
+
+
+@pytest.mark.parametrize("job", ["nearest_brand_domain", "review_false_negatives"])
+def test_phishing_only_jobs_push_the_class_filter_into_the_scan(spark, sf001, job):
+    plan = formatted_plan(getattr(catalog, job)(spark, sf001))
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(label,1\)", plan), plan
