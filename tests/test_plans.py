@@ -48,7 +48,7 @@ def shuffled_inputs(body: str) -> str:
 @pytest.mark.parametrize(
     "job",
     ["mailbox_labels", "triage_counts", "mailbox_label_frequency", "archive_threat_profile", "sender_domain_profile",
-     "duplicate_corpus_contents"],
+     "duplicate_corpus_contents", "inspect_messages"],
 )
 def test_no_message_bytes_in_planned_shuffles(spark, sf001, job):
     plan = formatted_plan(getattr(catalog, job)(spark, sf001))
