@@ -208,3 +208,28 @@ def test_duplicate_groups_same_whatever_counts_as_hot(spark, mail_dir):
     assert base
     for threshold in (1, 2, 3):
         assert rows(threshold) == base
+
+
+def test_archive_head_exact_on_a_hot_archive(spark):
+    # Made-up archive rows: one archive holds most of them, spread over many
+    # partitions, with re-delivered copies and undecodable messages mixed in.
+    from mailsift.sources.tables import SCHEMAS
+
+    rows = []
+    for ordinal in range(1, 3001):
+        bad = ordinal % 7 == 0
+        content = b"From: =?x-unknown?q?a?= <a@x.test>\n\nbody\n" if bad else b"Subject: s%d\n\nbody\n" % ordinal
+        rows.append(("hot.mbox", ordinal, None, content))
+        if ordinal % 5 == 0:
+            rows.append(("hot.mbox", ordinal, None, content))
+    for archive in ("a.mbox", "b.mbox"):
+        for ordinal in range(1, 6):
+            rows.append((archive, ordinal, None, b"Subject: x\n\nbody\n"))
+    archive_rows = spark.createDataFrame(rows, SCHEMAS["mbox_messages"]).repartition(24)
+    for limit in (1, 7, 200):
+        got = sorted((r["archive"], r["rank"], r["ordinal"]) for r in mbox_io.archive_head(archive_rows, limit).collect())
+        want = []
+        for archive, last in (("a.mbox", 5), ("b.mbox", 5), ("hot.mbox", 3000)):
+            good = [o for o in range(1, last + 1) if not (archive == "hot.mbox" and o % 7 == 0)]
+            want.extend((archive, rank, o) for rank, o in enumerate(good[:limit]))
+        assert got == sorted(want)
