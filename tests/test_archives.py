@@ -233,3 +233,28 @@ def test_archive_head_exact_on_a_hot_archive(spark):
             good = [o for o in range(1, last + 1) if not (archive == "hot.mbox" and o % 7 == 0)]
             want.extend((archive, rank, o) for rank, o in enumerate(good[:limit]))
         assert got == sorted(want)
+
+
+def test_duplicate_groups_exact_with_a_third_of_files_identical(spark):
+    # Made-up corpus: a third of the files are the same empty message, a few
+    # small groups repeat, one group mixes classes, the rest are unique.
+    rows = []
+    for i in range(900):
+        if i % 3 == 0:
+            content, label = b"", i % 2
+        elif i % 10 == 1:
+            content, label = b"Subject: pair %d\n\nbody\n" % (i // 50), 1
+        else:
+            content, label = b"Subject: unique %d\n\nbody\n" % i, 0
+        rows.append((f"{'phishing' if label else 'legit'}/{i:04d}.eml", label, content))
+    corpus = spark.createDataFrame(rows, "msg_id string, label int, content binary").repartition(12)
+    groups = {}
+    for msg_id, label, content in rows:
+        groups.setdefault(content, []).append((msg_id, label))
+    want = sorted(
+        (m, min(x for x, _ in members), len(members), len({lb for _, lb in members}) > 1)
+        for members in groups.values() if len(members) > 1 for m, _ in members
+    )
+    for threshold in (10, curation.HOT_GROUP_FILES):
+        got = sorted(map(tuple, curation.duplicate_corpus_contents(corpus, threshold).collect()))
+        assert got == want
