@@ -258,3 +258,14 @@ def test_duplicate_groups_exact_with_a_third_of_files_identical(spark):
     for threshold in (10, curation.HOT_GROUP_FILES):
         got = sorted(map(tuple, curation.duplicate_corpus_contents(corpus, threshold).collect()))
         assert got == want
+
+
+def test_upsert_paths_agree(spark, mail_dir):
+    corpus = read_table(spark, mail_dir, "corpus_files")
+    approved = curation.approved_uploads(read_table(spark, mail_dir, "review_uploads"))
+
+    def rows(broadcast_keys):
+        merged = curation.merge_approved(corpus, approved, broadcast_keys=broadcast_keys)
+        return sorted((r["msg_id"], r["label"], bytes(r["content"]), r["source"]) for r in merged.collect())
+
+    assert rows(True) == rows(False)
