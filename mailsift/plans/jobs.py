@@ -44,7 +44,7 @@ def run_together(*steps: Callable[[], Any]) -> list:
     lets the scheduler fill free task slots instead of running them one after
     another. The first failure is raised once every step has finished.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         futures = [pool.submit(step) for step in steps]
         wait(futures)
     return [f.result() for f in futures]
