@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chunked_bpe, direct_codes, line_frequency, ring, source_mix, token_counts
+from mailsift.llm import chunked_bpe, direct_codes, line_frequency, ring, signature_tree, source_mix, token_counts
 from mailsift.llm.storage import new_folder
 
 SHARDS = 16
@@ -19,6 +19,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share nine tenths of their three-word shingles."""
+    return signature_tree.linked(_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether it is kept once its host's boilerplate lines are gone."""
     return line_frequency.judge(_table(spark, data_dir, "documents")).drop("removed")
