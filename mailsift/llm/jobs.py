@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chunked_bpe, direct_codes, line_frequency, ring, signature_tree, source_mix, token_counts
+from mailsift.llm import (
+    chunked_bpe,
+    direct_codes,
+    embedding_lsh,
+    line_frequency,
+    ring,
+    signature_tree,
+    source_mix,
+    suffix_dedup,
+    token_counts,
+    warc,
+)
 from mailsift.llm.storage import new_folder
 
 SHARDS = 16
@@ -24,6 +35,23 @@ def shingle_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return signature_tree.linked(_table(spark, data_dir, "documents"), words=3, percent=90)
 
 
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, and read each record's payload and type back from them."""
+    records = warc.read_pages(warc.write_pages(_table(spark, data_dir, "pages")))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of embeddings of one label with a cosine of 0.98 or more."""
+    return embedding_lsh.linked(_table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of a hundred bytes that occur earlier."""
+    rows = suffix_dedup.without_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document, and whether it is kept once its host's boilerplate lines are gone."""
     return line_frequency.judge(_table(spark, data_dir, "documents")).drop("removed")
