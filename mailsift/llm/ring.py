@@ -62,10 +62,9 @@ def allocate(counts: Sequence[int], owners: Sequence[int], shards: int) -> list[
 def assign(rows: DataFrame, key: str, ties: list[str], shards: int, points: int = 128) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in each shard) to every row.
 
-    ``rows`` should be narrow: it is stored once, without the documents' texts.
+    They replace columns of these names. ``rows`` should be narrow, without the documents' texts: it is stored once.
     """
-    if {"shard", "slot"} & set(rows.columns):
-        raise ValueError("rows already has a column shard or slot")
+    rows = rows.drop("shard", "slot")
     at, owners = places(shards, points)
 
     @F.pandas_udf("int")

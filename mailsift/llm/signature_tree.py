@@ -190,6 +190,9 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id."""
+    """``docs`` with one document of each component: the one with the smallest id.
+
+    Rows that share an id stay or go together.
+    """
     kept = linked(docs, words, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("__id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")

@@ -177,7 +177,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """id and spans (begin, end in bytes; they may overlap) of every document with text that occurs earlier."""
     folder = new_folder(docs.sparkSession, "suffix-runs")
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
-    anchors = rows.mapInArrow(_anchors, "anchor long, id long")
+    anchors = stored(rows.mapInArrow(_anchors, "anchor long, id long"), folder, "all-anchors")
     often = anchors.groupBy("anchor").agg(F.count("id").alias("n")).where("n > 1").select("anchor")
     repeated = stored(anchors.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors")), folder, "anchors")
     total = repeated.agg(F.sum(F.size("anchors"))).first()[0] or 0
@@ -186,10 +186,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return stored(spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")), folder, "spans")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` plus ``kept`` (binary: the bytes left of the text), n_bytes, n_removed and n_spans."""
+def _cut(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__cut``: the bytes left of each text, their number before, and what was removed."""
 
-    @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
+    @F.arrow_udf("struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts.cast(pa.large_binary()), spans.to_pylist()):
@@ -200,14 +200,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     runs += 1
                 end = max(end, s["end"])
             kept = b"".join([*left, text[end:]])
-            out.append({"kept": kept, "n_removed": len(text) - len(kept), "n_spans": runs})
-        return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+            out.append((kept, len(text), len(text) - len(kept), runs))
+        columns = zip(*out) if out else [()] * 4
+        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["kept", "n_bytes", "n_removed", "n_spans"])
 
     spans = repeated_spans(docs).select(F.col("id").alias("__id"), F.col("spans").alias("__spans"))
-    text = F.coalesce("text", F.lit(""))
     rows = docs.join(spans, F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)) == F.col("__id"), "left")
-    rows = rows.withColumn("__cut", cut(text, "__spans"))
-    return rows.select(*docs.columns, "__cut.kept", F.octet_length(text).cast("long").alias("n_bytes"), "__cut.n_removed", "__cut.n_spans")
+    return rows.select(*docs.columns, cut(F.coalesce("text", F.lit("")), "__spans").alias("__cut"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """doc_id, kept (binary: the bytes left of the text), n_bytes, n_removed and n_spans of every row of ``docs``."""
+    return _cut(docs.select("doc_id", "text")).select("doc_id", "__cut.*")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -215,11 +220,11 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     A cut within a character loses the whole character.
     """
-    rows = without_repeats(docs).where("n_removed = 0 or octet_length(kept) > 0")
 
     @F.arrow_udf("string")
     def whole(texts: pa.Array) -> pa.Array:
         return pa.array([t.decode(errors="ignore") for t in texts.to_pylist()], pa.string())
 
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole("kept"))
+    rows = _cut(docs).where("__cut.n_removed = 0 or octet_length(__cut.kept) > 0")
+    text = F.when(F.col("__cut.n_removed") == 0, F.col("text")).otherwise(whole("__cut.kept"))
     return rows.withColumn("text", text).select(docs.columns)

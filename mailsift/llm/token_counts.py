@@ -39,12 +39,12 @@ def cached_counts(docs: DataFrame, cache: str, tokenizer: str) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, normalise: Callable[[Column], Column] = as_written) -> DataFrame:
-    """``docs`` without ``text``, plus n_bytes and n_tokens; misses are added to ``cache`` on the way."""
+    """doc_id, n_bytes and n_tokens of every row of ``docs``; misses are added to ``cache`` on the way."""
     model = read_file(tokenizer_path)
     version = hashlib.sha256(model).hexdigest()
     kind = tokenizer_path.rpartition(".")[2]
     text = normalise(F.col("text"))
-    keyed = docs.withColumn("__content", F.unhex(F.sha2(text, 256)))
+    keyed = docs.select("doc_id", "text").withColumn("__content", F.unhex(F.sha2(text, 256)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = token_counter(model, kind)

@@ -9,15 +9,24 @@ from __future__ import annotations
 import functools
 import json
 import re
+import sys
+from array import array
 
 import numpy as np
 
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
 
 #: Printable ASCII and the Latin letters up to U+00FF: normal form C, lower case and letter classes are plain for them.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 
 
+def _little_endian(ids: list[int]) -> bytes:
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 def read_file(path: str) -> bytes:
     """A tokenizer file, read once where the job is planned and sent along with its tasks."""
     with open(path, "rb") as f:
@@ -44,26 +53,28 @@ class WordEncoder(dict):
         if split["type"] != "Split" or split["behavior"] != "Removed" or not split["invert"]:
             raise ValueError("the tokenizer keeps white space; words can't be encoded one by one")
         self.pieces_of = regex.compile(split["pattern"]["Regex"]).findall
-        self.added = [t["content"] for t in config["added_tokens"]]
+        self.added = [t["content"].encode() for t in config["added_tokens"]]
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.pieces: dict[str, bytes] = {}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.names = [(self.tokenizer.id_to_token(i) or "").encode() for i in range(size)]
 
     def library(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return _little_endian(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
             seen = piece if piece.isascii() else self.to_bytes(piece)[0][0]
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(seen)], dtype="<u4").tobytes()
+            ids = _little_endian([t.id for t in self.tokenizer.model.tokenize(seen)])
             self.pieces[piece] = ids
         return ids
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if _PLAIN.fullmatch(text) and not any(t in text for t in self.added):
+        if word.isalpha():  # ASCII letters only
+            ids = self._piece(text.lower())
+        elif _PLAIN.fullmatch(text) and not any(t in word for t in self.added):
             ids = b"".join([self._piece(p) for p in self.pieces_of(text.lower())])
         else:
             ids = self.library(text)
@@ -74,8 +85,12 @@ class WordEncoder(dict):
         """The ids of a whole text."""
         if len(self) > MOST_WORDS:
             self.clear()
+        if len(self.pieces) > MOST_WORDS:
             self.pieces.clear()
-        return b"".join(map(self.__getitem__, text.split()))
+        lower = text.lower()  # fewer distinct words; only ASCII letters change
+        if lower != text and any(t in lower for t in self.added):
+            lower = text
+        return b"".join(map(self.__getitem__, lower.split()))
 
     def decode(self, ids: bytes) -> bytes:
         """The text of ids as the tokenizer gives it: without a decoder of its own, the tokens with blanks between."""
@@ -102,7 +117,9 @@ class PieceCounter(dict):
         self.by_word &= self.model.normalize(probe) == "▁" + probe.replace(" ", "▁")
 
     def __missing__(self, word: bytes) -> int:
-        n = self[word] = len(self.model.encode(word.decode()))
+        # A blank at a text's end is a mark without a word; alone, the library would take it for an empty text.
+        n = len(self.model.encode(word.decode() or "a ")) - (0 if word else len(self.model.encode("a")))
+        self[word] = n
         return n
 
     def count(self, text: bytes) -> int:
