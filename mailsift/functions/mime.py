@@ -12,6 +12,7 @@ executors by value.
 from __future__ import annotations
 
 import email
+import email.errors
 import email.header
 import email.parser
 import email.policy
@@ -19,8 +20,8 @@ import email.utils
 import re
 from html.parser import HTMLParser
 
-# Charset labels that stand for "raw 8-bit bytes" in a header.
-_EIGHT_BIT_CHARSETS = ("unknown-8bit", "unknown_8bit")
+# Headers whose encoded words decide whether a message decodes.
+DECODED_HEADERS = ("subject", "from", "reply-to")
 
 _ANGLE_ADDRESS = re.compile(r"<([^<>]+)>")
 
@@ -37,42 +38,40 @@ def _read(content: bytes, bodies: bool = True):
     return _LEGACY_HEADERS.parsebytes(content or b"")
 
 
-def _codec_for(charset):
-    if charset is None:
-        return "utf-8"
-    if charset.lower() in _EIGHT_BIT_CHARSETS:
-        return "latin-1"
-    return charset
+def _raw_header(msg, name: str):
+    """The first header ``name`` as it stands, 8-bit bytes read as Latin-1; None when absent."""
+    for key, value in msg.raw_items():
+        if key.lower() == name.lower():
+            return str(value).encode("utf-8", "surrogateescape").decode("latin-1") if not str(value).isascii() else value
+    return None
+
+
+def _decodes(word: str) -> bool:
+    try:
+        email.header.decode_header(word)
+    except email.errors.HeaderParseError:
+        return False
+    return True
 
 
 def decode_header_text(raw) -> str:
-    """Decode a header as read by the legacy parser.
+    """Decode a header's text.
 
-    Encoded words use their declared charset with undecodable bytes dropped;
-    raw 8-bit bytes are read as Latin-1. An unknown charset raises
-    ``LookupError``, which the caller turns into a quarantine reason.
+    Encoded words use their declared charset with undecodable bytes dropped; a word that is no valid base64 stays as
+    written. An unknown charset raises ``LookupError``, which the caller turns into a quarantine reason.
     """
     if raw is None:
         return ""
+    for word in email.header.ecre.finditer(raw):
+        "".encode(word["charset"])  # also refuses codecs that are no charsets
+    # A NUL keeps a damaged word from being read as one.
+    sound = email.header.ecre.sub(lambda m: m[0] if _decodes(m[0]) else m[0].replace("=?", "=\0?", 1), raw)
     out = []
-    for chunk, charset in email.header.decode_header(raw):
+    for chunk, charset in email.header.decode_header(sound):
         if isinstance(chunk, bytes):
-            out.append(chunk.decode(_codec_for(charset), "ignore"))
-        else:
-            out.append(chunk)
-    return "".join(out)
-
-
-def raw_header_text(raw) -> str:
-    """A header's text without decoding encoded words; 8-bit bytes as Latin-1."""
-    if raw is None:
-        return ""
-    if isinstance(raw, str):
-        return raw
-    return "".join(
-        chunk.decode(_codec_for(charset), "ignore") if isinstance(chunk, bytes) else chunk
-        for chunk, charset in email.header.decode_header(raw)
-    )
+            chunk = chunk.decode(charset or "latin-1", "ignore")
+        out.append(chunk)
+    return "".join(out).replace("=\0?", "=?")
 
 
 def split_address(header: str):
@@ -83,7 +82,10 @@ def split_address(header: str):
     """
     if not header:
         return "", ""
-    name, address = email.utils.parseaddr(header)
+    try:
+        name, address = email.utils.parseaddr(header)
+    except (RecursionError, ValueError, IndexError):  # comments or groups nested beyond reason
+        name, address = "", ""
     if address:
         return name, address
     found = _ANGLE_ADDRESS.search(header)
@@ -217,15 +219,10 @@ def parse_message(content: bytes, want_bodies: bool = True, want_anchors: bool =
     """
     msg = _read(content, want_bodies)
     try:
-        subject = decode_header_text(msg["subject"])
-        sender = decode_header_text(msg["from"])
-        reply_to = decode_header_text(msg["reply-to"])
-    except Exception as exc:
+        subject, sender, reply_to = (decode_header_text(_raw_header(msg, name)) for name in DECODED_HEADERS)
+    except LookupError as exc:
         return {"error": f"{type(exc).__name__}: {exc}"}
-    try:
-        auth_header = raw_header_text(msg.get("Authentication-Results", ""))
-    except Exception:
-        auth_header = ""
+    auth_header = _raw_header(msg, "Authentication-Results") or ""
     name, address = split_address(sender)
     _, reply_address = split_address(reply_to)
     row = {
@@ -254,13 +251,24 @@ def header_failure(content: bytes):
     """The quarantine reason of a message, or None when it decodes."""
     msg = _read(content, bodies=False)
     try:
-        for name in ("subject", "from", "reply-to"):
-            decode_header_text(msg[name])
-    except Exception as exc:
+        for name in DECODED_HEADERS:
+            decode_header_text(_raw_header(msg, name))
+    except LookupError as exc:
         return f"{type(exc).__name__}: {exc}"
     return None
 
 
+def without_surrogates(value):
+    """``value`` (text, or lists and dicts of it) with halves of surrogate pairs replaced by question marks."""
+    if isinstance(value, str):
+        return value.encode("utf-8", "replace").decode("utf-8")
+    if isinstance(value, list):
+        return [without_surrogates(v) for v in value]
+    if isinstance(value, dict):
+        return {k: without_surrogates(v) for k, v in value.items()}
+    return value
+
+
 def strip_envelope(content: bytes) -> bytes:
     """Drop a leading mbox ``From `` envelope line, line break included."""
     if content and content.startswith(b"From "):
@@ -269,25 +277,31 @@ def strip_envelope(content: bytes) -> bytes:
     return content
 
 
+def _shown(msg, name: str):
+    """A header as a mail client shows it; one that the address parser can't read is only decoded."""
+    try:
+        value = msg.get(name)
+        return None if value is None else str(value)
+    except Exception:
+        raw = _raw_header(msg, name)
+    unfolded = re.sub(r"[\r\n]+", "", raw)
+    try:
+        return decode_header_text(unfolded)
+    except LookupError:
+        return unfolded
+
+
 def mailbox_view(content: bytes) -> dict:
     """Unfolded, decoded From, Subject and label list, as a mail client shows them.
 
-    Absent headers are None. Labels come from the comma-separated
-    ``X-Gmail-Labels`` header, each item stripped; an absent or empty header
-    gives an empty list.
+    Absent headers are None. Labels come from the comma-separated ``X-Gmail-Labels`` header, each item stripped; an
+    absent or empty header gives an empty list. Each header is read on its own, whatever the others hold.
     """
-    try:
-        msg = _MODERN_HEADERS.parsebytes(content or b"")
-        sender = msg.get("From")
-        subject = msg.get("Subject")
-        raw_labels = msg.get("X-Gmail-Labels", "")
-        labels = [item.strip() for item in str(raw_labels).split(",")] if raw_labels else []
-    except Exception as exc:
-        return {"sender": None, "subject": None, "labels": None,
-                "error": f"{type(exc).__name__}: {exc}"}
+    msg = _MODERN_HEADERS.parsebytes(content or b"")
+    labels = _shown(msg, "X-Gmail-Labels")
     return {
-        "sender": None if sender is None else str(sender),
-        "subject": None if subject is None else str(subject),
-        "labels": labels,
+        "sender": _shown(msg, "From"),
+        "subject": _shown(msg, "Subject"),
+        "labels": [item.strip() for item in labels.split(",")] if labels else [],
         "error": None,
     }

@@ -85,31 +85,34 @@ def mailbox_labels(mbox: DataFrame) -> DataFrame:
     )
 
 
-def triage_messages(labels: DataFrame) -> DataFrame:
-    """Route each message to ``skip`` (labelled Spam or Trash) or ``review``.
+def _skipped() -> Column:
+    return F.arrays_overlap(F.col("labels"), F.array(*[F.lit(x) for x in SKIP_LABELS]))
 
-    A message whose headers cannot be read has a null route and joins neither list.
-    """
-    skip = F.arrays_overlap(F.col("labels"), F.array(*[F.lit(x) for x in SKIP_LABELS]))
-    route = F.when(F.col("labels").isNull(), F.lit(None)).when(skip, F.lit("skip")).otherwise(F.lit("review"))
-    detail = F.when(F.col("labelled"), F.array_join("labels", ", ")).otherwise(F.lit("(no labels)"))
+
+def triage_messages(labels: DataFrame) -> DataFrame:
+    """Route each message to ``skip`` (labelled Spam or Trash) or ``review``."""
     return labels.select(
         "archive",
         "ordinal",
         eml_name(F.col("ordinal")).alias("filename"),
-        route.alias("route"),
-        F.when(F.col("labels").isNotNull(), detail).alias("detail"),
+        F.when(_skipped(), F.lit("skip")).otherwise(F.lit("review")).alias("route"),
+        F.when(F.col("labelled"), F.array_join("labels", ", ")).otherwise(F.lit("(no labels)")).alias("detail"),
     )
 
 
-def triage_counts(triaged: DataFrame) -> DataFrame:
-    """Total, spam or trash, likely legitimate and unlabelled message counts."""
-    return triaged.agg(
+def triage_totals() -> list[Column]:
+    """Aggregates over ``labels``: total, spam or trash, likely legitimate and unlabelled messages."""
+    return [
         F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("route") == "skip").alias("spam_trash"),
-        F.count_if((F.col("route") == "review") & (F.col("detail") != "(no labels)")).alias("likely_legit"),
-        F.count_if((F.col("route") == "review") & (F.col("detail") == "(no labels)")).alias("unlabelled"),
-    )
+        F.count_if(_skipped()).alias("spam_trash"),
+        F.count_if(~_skipped() & (F.size("labels") > 0)).alias("likely_legit"),
+        F.count_if(F.size("labels") == 0).alias("unlabelled"),
+    ]
+
+
+def triage_counts(labels: DataFrame) -> DataFrame:
+    """Message counts by route and by whether a message is labelled."""
+    return labels.agg(*triage_totals())
 
 
 def write_triage_lists(triaged: DataFrame, path: str) -> None:

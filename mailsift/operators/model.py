@@ -9,13 +9,13 @@ comparison is a projection of the input rows with no join or shuffle.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.operators.signals import FEATURES
-from mailsift.rules import MAX_DICTIONARY_ROWS, DictionaryTooLarge
 
 INPUTS = tuple(f for f in FEATURES if f not in ("spf_pass", "dkim_pass", "dmarc_pass")) + ("auth_score",)
 
@@ -24,8 +24,6 @@ INPUTS = tuple(f for f in FEATURES if f not in ("spf_pass", "dkim_pass", "dmarc_
 # ranked row by row, and the driver reads one count per (class, bucket).
 SPLIT_BITS = 16
 SPLIT_BUCKETS = 1 << SPLIT_BITS
-# Most classes a stratified split accepts.
-MAX_SPLIT_CLASSES = 64
 
 # Reference statement of coefficient_audit for DuckDB over the model_weights table.
 COEFFICIENT_AUDIT_SQL = """
@@ -69,10 +67,8 @@ MODEL_SCHEMA = "ord int, feature string, mean double, scale double, coefficient
 
 
 def load_models(model_weights: DataFrame) -> dict:
-    """Stored model versions as :class:`LinearModel`, keyed by version (size-checked)."""
-    rows = model_weights.dropDuplicates(["model_version", "ord"]).limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise DictionaryTooLarge(f"model_weights has more than {MAX_DICTIONARY_ROWS} rows")
+    """Stored model versions as :class:`LinearModel`, keyed by version."""
+    rows = model_weights.dropDuplicates(["model_version", "ord"]).collect()
     by_version: dict = {}
     for r in rows:
         by_version.setdefault(r["model_version"], []).append(r)
@@ -107,9 +103,9 @@ def model_inputs(features: DataFrame) -> DataFrame:
 
 def split_quotas(class_sizes: dict, test_fraction: float) -> dict:
     """Test rows per class: ``ceil(f * n)`` shared by largest remainder, ties to the lower label."""
-    n = sum(class_sizes.values())
-    total = math.ceil(test_fraction * n)
-    shares = {c: test_fraction * k for c, k in class_sizes.items()}
+    fraction = Fraction(str(test_fraction))  # exact, so that rounding decides no tie
+    total = math.ceil(fraction * sum(class_sizes.values()))
+    shares = {c: fraction * k for c, k in class_sizes.items()}
     quotas = {c: int(math.floor(s)) for c, s in shares.items()}
     left = total - sum(quotas.values())
     order = sorted(class_sizes, key=lambda c: (-(shares[c] - quotas[c]), c))
@@ -131,8 +127,6 @@ def assign_split(inputs: DataFrame, test_fraction: float = 0.2, seed: int = 42)
     bucket = (F.shiftright(h, 64 - SPLIT_BITS) + F.lit(SPLIT_BUCKETS // 2)).cast("int")
     keyed = inputs.select("*", h.alias("_h"), bucket.alias("_b"))
     counts = keyed.groupBy("label", "_b").count().collect()
-    if len(counts) > SPLIT_BUCKETS * MAX_SPLIT_CLASSES:
-        raise DictionaryTooLarge("too many classes for a stratified split")
     sizes: dict = {}
     per_bucket: dict = {}
     for r in counts:

@@ -53,6 +53,10 @@ _ARROW_TYPES = {
 }
 
 
+# Partitions up to which a small table is spread: 4 GB at the usual split size, however large the cluster.
+SPREAD_PARTITIONS = 32
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give a small scanned input enough partitions to keep every core busy.
 
@@ -67,7 +71,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.isStreaming:
         return df
     spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
+    target = min(spark.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys)
@@ -98,7 +102,11 @@ def _decode_stage(df: DataFrame, keep, fields, decode, envelope=False):
             arrays = [batch.column(batch.schema.get_field_index(c)) for c in keep]
             names = list(keep)
             for name, kind in arrow_fields:
-                arrays.append(pa.array([d.get(name) for d in decoded], type=kind))
+                values = [d.get(name) for d in decoded]
+                try:
+                    arrays.append(pa.array(values, type=kind))
+                except UnicodeEncodeError:  # half of a surrogate pair, as UTF-7 words can hold
+                    arrays.append(pa.array(mime.without_surrogates(values), type=kind))
                 names.append(name)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 

@@ -21,13 +21,10 @@ from mailsift.rules import load_rules
 from mailsift.session import output_dir
 from mailsift.sources import corpus as corpus_io
 from mailsift.sources import mbox as mbox_io
-from mailsift.sources.tables import read_table
+from mailsift.sources.tables import read_table, table_path
 
 DEFAULT_MODEL_VERSION = "v1"
 
-# File name of the archive table inside a data folder, as streams read it.
-ARCHIVE_FILE = "mbox_messages.parquet"
-
 
 class MailTables:
     """The mail tables of one data folder and what the jobs derive from them."""
@@ -120,8 +117,7 @@ def feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_mailbox_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored distinct archive messages, ingested resumably from the archive rows."""
     t = MailTables(spark, data_dir)
-    result = jobs.import_mailbox_archive(spark, data_dir, t.out("import_mailbox_archive"),
-                                         file_pattern=ARCHIVE_FILE)
+    result = jobs.import_mailbox_archive(spark, table_path(data_dir, "mbox_messages"), t.out("import_mailbox_archive"))
     return result["messages"]
 
 
@@ -294,7 +290,7 @@ def triage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curation.triage_counts(curation.triage_messages(mailbox_labels(spark, data_dir)))
+    return curation.triage_counts(mailbox_labels(spark, data_dir))
 
 
 def triage_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -537,11 +533,11 @@ def generate_narrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MailTables(spark, data_dir)
-    result = jobs.stream_score_arrivals(spark, data_dir, t.rules, t.model(), t.out("stream_score_arrivals"),
-                                        file_pattern=ARCHIVE_FILE)
+    result = jobs.stream_score_arrivals(spark, table_path(data_dir, "mbox_messages"), t.rules, t.model(),
+                                        t.out("stream_score_arrivals"))
     return result["scored"]
 
 
 def stream_triage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MailTables(spark, data_dir)
-    return jobs.stream_triage_counts(spark, data_dir, t.out("stream_triage_counts"), file_pattern=ARCHIVE_FILE)
+    return jobs.stream_triage_counts(spark, table_path(data_dir, "mbox_messages"), t.out("stream_triage_counts"))

@@ -27,9 +27,7 @@ from mailsift.sources import mbox as mbox_io
 from mailsift.streaming import arrivals
 
 SCORED_SCHEMA = "archive string, ordinal bigint, margin double, predicted int, probability double"
-QUARANTINE_SCHEMA = "archive string, ordinal bigint, error string"
 MESSAGE_SCHEMA = "archive string, ordinal bigint, filename string, content binary"
-COUNTS_SCHEMA = "archive string, total bigint, spam_trash bigint, likely_legit bigint, unlabelled bigint"
 
 
 def _path(out_dir: str, name: str) -> str:
@@ -159,7 +157,7 @@ def triage_mailbox(mbox: DataFrame, out_dir: str) -> DataFrame:
     labels = corpus_io.store_table(curation.mailbox_labels(mbox), _path(out_dir, "labels"))
     triaged = curation.triage_messages(labels)
     curation.write_triage_lists(triaged, _path(out_dir, "lists"))
-    return curation.triage_counts(triaged)
+    return curation.triage_counts(labels)
 
 
 def sample_mailbox_for_review(mbox: DataFrame, out_dir: str, n: int = 200, seed: int = 42) -> DataFrame:
@@ -238,101 +236,64 @@ def explain_verdicts(corpus_files: DataFrame, rules: Rules, scoring: model.Linea
 # Archive ingestion as a stream
 
 
-def import_mailbox_archive(spark: SparkSession, mbox_folder: str, out_dir: str, file_pattern: str | None = None,
-                           redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW,
-                           max_files_per_trigger: int | None = None) -> dict:
+def import_mailbox_archive(spark: SparkSession, archives: str, out_dir: str,
+                           max_files_per_trigger: int = arrivals.FILES_PER_BATCH) -> dict:
     """Ingest archive rows into a stored table of distinct named messages, resumably.
 
     Returns the stored ``messages`` and the ``failed`` count per archive.
     """
-    messages_root, failed_root = _path(out_dir, "messages"), _path(out_dir, "quarantine")
+    root = _path(out_dir, "messages")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        split = mbox_io.split_envelopes(batch.select("archive", "ordinal", "content"), keep=mbox_io.KEY,
-                                        balance=False)
-        split = split.persist()
-        try:
-            arrivals.write_batch(
-                split.where(F.col("error").isNull()).select(
-                    "archive", "ordinal", mbox_io.eml_name(F.col("ordinal")).alias("filename"), "content"
-                ),
-                messages_root,
-                batch_id,
-            )
-            arrivals.write_batch(
-                split.where(F.col("error").isNotNull()).select("archive", "ordinal", "error"), failed_root, batch_id
-            )
-        finally:
-            split.unpersist()
-
-    arriving = arrivals.read_arrivals(spark, mbox_folder, file_pattern, max_files_per_trigger)
-    stream = arrivals.distinct_arrivals(arriving, redelivery_window)
-    arrivals.run_batches(stream, handle, _path(out_dir, "_checkpoint"))
-    messages = arrivals.read_batches(spark, messages_root, MESSAGE_SCHEMA)
-    failed = arrivals.read_batches(spark, failed_root, QUARANTINE_SCHEMA)
-    failed_counts = corpus_io.store_table(
-        failed.groupBy("archive").agg(F.count(F.lit(1)).alias("failed_count")), _path(out_dir, "failed_per_archive")
-    )
-    return {"messages": messages, "failed": failed_counts}
+        fresh = arrivals.unseen(batch.select(*mbox_io.KEY, "content"), root, batch_id)
+        split = mbox_io.split_envelopes(fresh, keep=mbox_io.KEY, balance=False)
+        arrivals.write_batch(split.withColumn("filename", mbox_io.eml_name(F.col("ordinal"))), root, batch_id)
+
+    arrivals.run_batches(arrivals.read_arrivals(spark, archives, max_files_per_trigger), handle, _path(out_dir, "_checkpoint"))
+    stored = arrivals.read_batches(spark, root, f"{MESSAGE_SCHEMA}, error string")
+    failed = stored.where("error is not null").groupBy("archive").agg(F.count(F.lit(1)).alias("failed_count"))
+    return {
+        "messages": stored.where("error is null").drop("error"),
+        "failed": corpus_io.store_table(failed, _path(out_dir, "failed_per_archive")),
+    }
 
 
-def stream_score_arrivals(spark: SparkSession, mbox_folder: str, rules: Rules, scoring: model.LinearModel,
-                          out_dir: str, file_pattern: str | None = None,
-                          redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW,
-                          max_files_per_trigger: int | None = None) -> dict:
-    """Score each distinct archived message once as it arrives; failures go to a side table."""
-    scored_root, failed_root = _path(out_dir, "scored"), _path(out_dir, "quarantine")
+def stream_score_arrivals(spark: SparkSession, archives: str, rules: Rules, scoring: model.LinearModel, out_dir: str,
+                          max_files_per_trigger: int = arrivals.FILES_PER_BATCH) -> dict:
+    """Score each distinct archived message once as it arrives; failures are set apart with their error.
+
+    Rows are scored where they are read; only their few numbers are compared with what is stored.
+    """
+    root = _path(out_dir, "scored")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(
-            batch.select("archive", "ordinal", "content"), keep=("archive", "ordinal"), envelope=True, balance=False
-        ).persist()
-        try:
-            feats = signals.feature_rows(decoded, rules, keep=("archive", "ordinal"))
-            inputs = feats.withColumn(
-                "auth_score", (F.col("spf_pass") + F.col("dkim_pass") + F.col("dmarc_pass")).cast("int")
-            )
-            arrivals.write_batch(
-                inputs.select("archive", "ordinal", *model.score_columns(scoring)), scored_root, batch_id
-            )
-            arrivals.write_batch(
-                decoded.where(F.col("error").isNotNull()).select("archive", "ordinal", "error"), failed_root, batch_id
-            )
-        finally:
-            decoded.unpersist()
-
-    arriving = arrivals.read_arrivals(spark, mbox_folder, file_pattern, max_files_per_trigger)
-    stream = arrivals.distinct_arrivals(arriving, redelivery_window)
-    arrivals.run_batches(stream, handle, _path(out_dir, "_checkpoint"))
+        decoded = decode_messages(batch.select(*mbox_io.KEY, "content"), keep=mbox_io.KEY, envelope=True, balance=False)
+        inputs = decoded.select("*", *identity_columns()).select(*mbox_io.KEY, "error", *signals.feature_columns(rules))
+        inputs = inputs.withColumn("auth_score", (F.col("spf_pass") + F.col("dkim_pass") + F.col("dmarc_pass")).cast("int"))
+        scored = inputs.select(*mbox_io.KEY, "error", *model.score_columns(scoring))
+        arrivals.write_batch(arrivals.unseen(scored, root, batch_id), root, batch_id)
+
+    arrivals.run_batches(arrivals.read_arrivals(spark, archives, max_files_per_trigger), handle, _path(out_dir, "_checkpoint"))
+    stored = arrivals.read_batches(spark, root, f"{SCORED_SCHEMA}, error string")
     return {
-        "scored": arrivals.read_batches(spark, scored_root, SCORED_SCHEMA),
-        "failed": arrivals.read_batches(spark, failed_root, QUARANTINE_SCHEMA),
+        "scored": stored.where("error is null").drop("error"),
+        "failed": stored.where("error is not null").select(*mbox_io.KEY, "error"),
     }
 
 
-def stream_triage_counts(spark: SparkSession, mbox_folder: str, out_dir: str, file_pattern: str | None = None,
-                         redelivery_window: str = arrivals.DEFAULT_REDELIVERY_WINDOW,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep running per-archive triage counts; each batch replaces the stored snapshot."""
-    counts_root = _path(out_dir, "counts")
+def stream_triage_counts(spark: SparkSession, archives: str, out_dir: str,
+                         max_files_per_trigger: int = arrivals.FILES_PER_BATCH) -> DataFrame:
+    """Per-archive triage counts of all messages that have arrived so far."""
+    root = _path(out_dir, "labels")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals.write_batch(batch, _path(counts_root, "snapshots"), batch_id)
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
-            _path(counts_root, "latest")
-        )
+        view = decode_mailbox_view(batch.select(*mbox_io.KEY, "content"), keep=mbox_io.KEY, envelope=True, balance=False)
+        labels = view.select(*mbox_io.KEY, "labels")
+        arrivals.write_batch(arrivals.unseen(labels, root, batch_id), root, batch_id)
 
-    arriving = arrivals.read_arrivals(spark, mbox_folder, file_pattern, max_files_per_trigger)
-    stream = arrivals.distinct_arrivals(arriving, redelivery_window)
-    labelled = decode_mailbox_view(stream.select("archive", "ordinal", "content"), keep=("archive", "ordinal"),
-                                   envelope=True)
-    running = arrivals.stream_triage_counts_running(labelled)
-    arrivals.run_batches(running, handle, _path(out_dir, "_checkpoint"), output_mode="complete")
-    try:
-        latest = spark.read.parquet(_path(counts_root, "latest")).collect()[0]["batch_id"]
-    except Exception:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(arrivals.batch_folder(_path(counts_root, "snapshots"), latest))
+    arrivals.run_batches(arrivals.read_arrivals(spark, archives, max_files_per_trigger), handle, _path(out_dir, "_checkpoint"))
+    labels = arrivals.read_batches(spark, root, "archive string, ordinal bigint, labels array<string>")
+    return labels.groupBy("archive").agg(*curation.triage_totals())
 
 
 # --------------------------------------------------------------------------

@@ -12,15 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Upper bound for a rule table embedded in a plan.
-MAX_DICTIONARY_ROWS = 5000
-
-
-class DictionaryTooLarge(ValueError):
-    """A rule table exceeds the size that may be embedded in a plan."""
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -57,28 +48,11 @@ class Rules:
         return [domain for _, _, domain in self.brand_domains]
 
 
-def _bounded_rows(df: DataFrame, what: str):
-    rows = df.limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise DictionaryTooLarge(f"{what} has more than {MAX_DICTIONARY_ROWS} rows")
-    return rows
-
-
 def load_rules(brand_domains: DataFrame, lexicon_terms: DataFrame, **thresholds) -> Rules:
     """Read the brand dictionary and the lexicons into a :class:`Rules`."""
-    brands = _bounded_rows(
-        brand_domains.select("ord", "brand", "domain").where(
-            F.col("ord").isNotNull() & F.col("brand").isNotNull() & F.col("domain").isNotNull()
-        ),
-        "brand_domains",
-    )
+    brands = brand_domains.select("ord", "brand", "domain").dropna().collect()
     brand_rows = tuple(sorted((int(r["ord"]), r["brand"], r["domain"]) for r in brands))
-    terms = _bounded_rows(
-        lexicon_terms.select("term_id", "lexicon", "term").where(
-            F.col("term").isNotNull() & F.col("lexicon").isNotNull()
-        ),
-        "lexicon_terms",
-    )
+    terms = lexicon_terms.select("term_id", "lexicon", "term").dropna(subset=["lexicon", "term"]).collect()
     by_lexicon = {"hard": [], "soft": [], "authority": []}
     for r in sorted(terms, key=lambda r: r["term_id"]):
         if r["lexicon"] in by_lexicon:

@@ -28,7 +28,7 @@ SELECT msg_id, regexp_extract(msg_id, '[^/]*$') AS filename, label, content FROM
 
 def _glob_regex(pattern: str) -> str:
     """Java regex equivalent of a shell-style file-name pattern."""
-    return fnmatch.translate(pattern).replace("\\Z", "$").replace("(?s:", "(?s)(?:")
+    return "^" + fnmatch.translate(pattern)
 
 
 def scan_messages(corpus_files: DataFrame, glob: str | None = None) -> DataFrame:
@@ -101,7 +101,8 @@ def write_feature_csv(features: DataFrame, path: str) -> DataFrame:
 
     Fields holding commas, quotes or line breaks are quoted; quotes inside are doubled.
     """
-    options = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true"}
+    options = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     features.write.mode("overwrite").options(**options).csv(path)
     return read_feature_csv(features.sparkSession, path)
 

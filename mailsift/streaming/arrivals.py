@@ -1,12 +1,9 @@
 """Archived mail as a stream: ingest, score and count messages as they arrive.
 
-Rows are read with Structured Streaming in arrival order. Re-deliveries are
-exact copies with the same arrival time, so de-duplication on
-``(archive, ordinal)`` within an arrival-time watermark removes them while
-keeping the de-duplication state bounded. The checkpoint folder holds source
-offsets and state; every output is written per micro-batch into its own
-``batch_id=N`` folder with overwrite, so a batch replayed after a failure
-replaces its own files and a restart neither loses nor duplicates rows.
+A message is stored once, however often and however late it is delivered: each micro-batch is compared with the keys
+that earlier batches have stored, so age decides nothing. The checkpoint folder holds the source's offsets; every
+output is written per micro-batch into its own ``batch_id=N`` folder with overwrite, so a batch replayed after a
+failure replaces its own files and a restart neither loses nor duplicates rows.
 """
 
 from __future__ import annotations
@@ -20,31 +17,24 @@ from pyspark.errors import AnalysisException
 
 from mailsift.sources.tables import SCHEMAS
 
-DEFAULT_REDELIVERY_WINDOW = "1 day"
+KEY = ("archive", "ordinal")
 
+# Files of a micro-batch: bounds what a first run over a large backlog holds at once.
+FILES_PER_BATCH = 256
 
-def read_arrivals(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archive rows as a stream (explicit schema) from the Parquet files of a folder.
 
-    ``file_pattern`` keeps only matching file names; new files are picked up
-    in the order they appear.
-    """
-    reader = spark.readStream.schema(SCHEMAS["mbox_messages"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+def read_arrivals(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Archive rows as a stream from a Parquet file, or from a folder that receives such files."""
+    reader = spark.readStream.schema(SCHEMAS["mbox_messages"]).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # As a pattern for just this path, since a stream takes a plain path for a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def distinct_arrivals(arrivals: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """First arrival of each ``(archive, ordinal)``; repeats within the window add nothing."""
-    return (
-        arrivals.withWatermark("ingested_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["archive", "ordinal"])
-        .select("archive", "ordinal", "ingested_at", "content")
-    )
+def unseen(rows: DataFrame, stored: str, batch_id: int) -> DataFrame:
+    """One row per message of a micro-batch that no earlier batch has stored under ``stored``."""
+    keys = "archive string, ordinal bigint, batch_id bigint"
+    seen = read_batches(rows.sparkSession, stored, keys).where(F.col("batch_id") < batch_id)
+    return rows.dropDuplicates(list(KEY)).join(seen.select(*KEY), list(KEY), "left_anti")
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -61,31 +51,19 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     names = [f.split(" ")[0] for f in schema.split(", ")]
     try:
         return spark.read.schema(schema).parquet(root).select(*names)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                output_mode: str = "append") -> None:
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process every row available now, batch by batch, and wait until done."""
     query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     query.stop()
-
-
-def stream_triage_counts_running(labelled: DataFrame) -> DataFrame:
-    """Running per-archive triage counts over a stream of labelled messages."""
-    skip = F.arrays_overlap(F.col("labels"), F.array(F.lit("Spam"), F.lit("Trash")))
-    readable = F.col("labels").isNotNull()
-    return labelled.groupBy("archive").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(readable & skip).alias("spam_trash"),
-        F.count_if(readable & ~skip & (F.size("labels") > 0)).alias("likely_legit"),
-        F.count_if(readable & (F.size("labels") == 0)).alias("unlabelled"),
-    )

@@ -34,7 +34,7 @@ def full_header_failure(content: bytes):
     msg = email.message_from_bytes(content or b"")
     try:
         for name in ("subject", "from", "reply-to"):
-            mime.decode_header_text(msg[name])
+            mime.decode_header_text(mime._raw_header(msg, name))
     except Exception as exc:
         return f"{type(exc).__name__}: {exc}"
     return None

@@ -1,4 +1,4 @@
-"""Streaming jobs survive restarts: arrival files fed in two runs give the batch result once."""
+"""Streaming jobs survive restarts: arrival files fed in two runs give the batch result once, in any order."""
 
 from __future__ import annotations
 
@@ -47,12 +47,13 @@ def _run_in_two_steps(root, staged, name, run):
     inbox = os.path.join(root, name, "inbox")
     out = os.path.join(root, name, "out")
     os.makedirs(inbox)
-    for path in staged[:2]:
+    for path in staged[2:]:  # the older half arrives last
         shutil.copy(path, inbox)
     run(inbox, out)
-    for path in staged[2:]:
+    for path in staged[:2]:
         shutil.copy(path, inbox)
     run(inbox, out)
+    shutil.copy(staged[0], os.path.join(inbox, "delivered-again.parquet"))
     return run(inbox, out)
 
 
@@ -115,3 +116,13 @@ def test_running_triage_counts(spark, sf001, arrival_dirs):
         ).collect()
     }
     assert result == want
+
+
+def test_a_folder_table_and_a_file_table_give_the_same(spark, sf001, arrival_dirs):
+    root, staged = arrival_dirs
+    paths = {"file": table_path(sf001, "mbox_messages"), "folder": os.path.dirname(staged[0])}
+    found = {
+        kind: sorted(map(tuple, jobs.stream_triage_counts(spark, path, os.path.join(root, "as", kind)).collect()))
+        for kind, path in paths.items()
+    }
+    assert found["file"] == found["folder"] and found["file"]
