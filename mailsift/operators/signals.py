@@ -68,7 +68,14 @@ def term_hits(text: Column, terms) -> Column:
     if not terms:
         return F.array().cast("array<string>")
     seen = list(dict.fromkeys(terms))
-    return F.array_compact(F.array(*[F.when(text.contains(t), F.lit(t)) for t in seen]))
+    # The text is bound once; written out for each term, it would be lower-cased for each.
+    found = F.transform(F.array(text), lambda x: F.array(*[F.when(x.contains(t), F.lit(t)) for t in seen]))
+    return F.array_compact(found[0])
+
+
+def term_count(text: Column, terms) -> Column:
+    """Number of distinct ``terms`` found in ``text``; a plain sum, so the text is computed once for all of them."""
+    return reduce(lambda n, t: n + text.contains(t).cast("int"), dict.fromkeys(terms), F.lit(0))
 
 
 def any_term(text: Column, terms) -> Column:
@@ -264,8 +271,8 @@ def _feature_columns(rules: Rules) -> tuple:
     return (
         *[_flag(verdict(m) == "pass").alias(f"{m}_pass") for m in MECHANISMS],
         F.size(links()).alias("num_links"),
-        F.size(term_hits(text, rules.hard_terms)).alias("num_hard_urgency_keywords"),
-        F.size(term_hits(text, rules.soft_terms)).alias("num_soft_urgency_keywords"),
+        term_count(text, rules.hard_terms).alias("num_hard_urgency_keywords"),
+        term_count(text, rules.soft_terms).alias("num_soft_urgency_keywords"),
         link_mismatch_count().alias("num_link_mismatches"),
         brand_mismatch(rules).alias("brand_mismatch"),
         embedded_address_mismatch().alias("embedded_address_mismatch"),
