@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.storage import short_batches
 from mailsift.llm.words import WordEncoder, read_file, word_encoder
 
 SEEN = 24
@@ -110,6 +111,7 @@ def chunk_encoder(model: bytes) -> ChunkEncoder:
 
 def encode(docs: DataFrame, tokenizer_path: str) -> Column:
     """A column of the ids (little-endian unsigned 32-bit integers) of the texts in ``docs.text``."""
+    short_batches(docs.sparkSession)
     model = read_file(tokenizer_path)
 
     @F.arrow_udf("binary")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailsift.llm.storage import file_system, new_folder, stored
+from mailsift.llm.storage import file_system, new_folder, short_batches, stored
 from mailsift.llm.words import read_file, word_encoder
 
 RANK_BYTES = 64
@@ -104,6 +104,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame
     it when whole, so that a repeated task leaves at most a file that no list names.
     """
     model = read_file(tokenizer_path)
+    short_batches(docs.sparkSession)
     folder = new_folder(docs.sparkSession, "direct-codes")
     end = np.array([end_id], dtype="<u4").tobytes()
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed together; a longer text is hashed alone.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _rng = np.random.default_rng(11)
 _BYTE = _rng.integers(1, 2**64, 256, dtype=np.uint64)

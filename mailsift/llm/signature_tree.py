@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from mailsift.llm.components import components
 from mailsift.llm.groups import map_groups
 from mailsift.llm.shingles import shingle_sets
-from mailsift.llm.storage import new_folder, stored
+from mailsift.llm.storage import new_folder, short_batches, stored
 
 FANOUT = 8
 #: Chance that two documents just at the threshold are in no common family by their own bands.
@@ -146,6 +146,7 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
     Documents link when their sets of shingles share ``percent`` of their union or more.
     """
+    short_batches(docs.sparkSession)
     folder = new_folder(docs.sparkSession, "signature-trees")
     sketches = stored(sketch(docs, words, percent), folder, "sketches")
     nodes = sketches.where("node is not null").groupBy("node")

@@ -16,6 +16,17 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+#: Texts of an Arrow batch: a Python worker holds a batch and what it makes of it at once.
+BATCH_ROWS = 1000
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to ``BATCH_ROWS`` rows, for stages that take whole texts; smaller ones stay."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as Parquet and read it back: later steps neither recompute it nor depend on one executor."""
     path = f"{folder}/{name}"

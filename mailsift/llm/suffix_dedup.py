@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from mailsift.llm import front_coding
 from mailsift.llm.groups import map_groups
 from mailsift.llm.shingles import powers
-from mailsift.llm.storage import new_folder, stored
+from mailsift.llm.storage import new_folder, short_batches, stored
 
 LENGTH, GRAM = 100, 32
 #: Stretches that are merged in one group, on average, and that a task sorts at a time.
-GROUP, RUN = 20_000, 200_000
-BLOCK_BYTES = 2 << 20
+GROUP, RUN = 20_000, 50_000
+BLOCK_BYTES = 1 << 19
 
 _BYTE = np.random.default_rng(3).integers(1, 2**64, 256, dtype=np.uint64)
 _NO_ID = -(2**63)
@@ -175,6 +175,7 @@ def _merge(table: pa.Table) -> pa.RecordBatch | None:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """id and spans (begin, end in bytes; they may overlap) of every document with text that occurs earlier."""
+    short_batches(docs.sparkSession)
     folder = new_folder(docs.sparkSession, "suffix-runs")
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
     anchors = stored(rows.mapInArrow(_anchors, "anchor long, id long"), folder, "all-anchors")

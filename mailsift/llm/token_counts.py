@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.llm.storage import short_batches
 from mailsift.llm.words import read_file, token_counter
 
 CACHE = "content binary, tokenizer string, n_tokens long"
@@ -40,6 +41,7 @@ def cached_counts(docs: DataFrame, cache: str, tokenizer: str) -> DataFrame:
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, normalise: Callable[[Column], Column] = as_written) -> DataFrame:
     """doc_id, n_bytes and n_tokens of every row of ``docs``; misses are added to ``cache`` on the way."""
+    short_batches(docs.sparkSession)
     model = read_file(tokenizer_path)
     version = hashlib.sha256(model).hexdigest()
     kind = tokenizer_path.rpartition(".")[2]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.storage import file_system, new_folder, stored
+from mailsift.llm.storage import file_system, new_folder, short_batches, stored
 
 LEAST_REPEAT = 100
 CHUNK = 1 << 16
@@ -112,6 +112,7 @@ def write_pages(pages: DataFrame, date: str = DATE) -> DataFrame:
 
     Each task writes one archive under a name of its own and reports it when whole.
     """
+    short_batches(pages.sparkSession)
     folder = new_folder(pages.sparkSession, "warc")
     html = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
