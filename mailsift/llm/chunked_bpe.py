@@ -26,7 +26,7 @@ SEEN = 24
 #: Zero bits at a cut: chunks have 2 ** CUT_BITS bytes on average.
 CUT_BITS = 10
 #: Bytes of chunks that a worker holds.
-HELD = 24 << 20
+HELD = 8 << 20
 
 _VALUES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 _SPACES = (b" ", b"\t", b"\n", b"\x0b", b"\f", b"\r")

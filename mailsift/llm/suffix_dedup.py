@@ -187,10 +187,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return stored(spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")), folder, "spans")
 
 
-def _cut(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``__cut``: the bytes left of each text, their number before, and what was removed."""
+def _cut(docs: DataFrame, kept: str) -> DataFrame:
+    """``docs`` with ``__cut``: what is left of each text, its bytes before, and what was removed.
 
-    @F.arrow_udf("struct<kept: binary, n_bytes: long, n_removed: long, n_spans: long>")
+    ``kept`` is ``binary``, or ``string`` to drop what is left of characters that a cut divides.
+    """
+
+    @F.arrow_udf(f"struct<kept: {kept}, n_bytes: long, n_removed: long, n_spans: long>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, found in zip(texts.cast(pa.large_binary()), spans.to_pylist()):
@@ -200,20 +203,21 @@ def _cut(docs: DataFrame) -> DataFrame:
                     left.append(text[end : s["begin"]])
                     runs += 1
                 end = max(end, s["end"])
-            kept = b"".join([*left, text[end:]])
-            out.append((kept, len(text), len(text) - len(kept), runs))
+            rest = b"".join([*left, text[end:]])
+            out.append((rest if kept == "binary" else rest.decode(errors="ignore"), len(text), len(text) - len(rest), runs))
         columns = zip(*out) if out else [()] * 4
-        kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+        kinds = [pa.binary() if kept == "binary" else pa.string(), pa.int64(), pa.int64(), pa.int64()]
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["kept", "n_bytes", "n_removed", "n_spans"])
 
     spans = repeated_spans(docs).select(F.col("id").alias("__id"), F.col("spans").alias("__spans"))
     rows = docs.join(spans, F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)) == F.col("__id"), "left")
-    return rows.select(*docs.columns, cut(F.coalesce("text", F.lit("")), "__spans").alias("__cut"))
+    # Declared as not deterministic, it runs once for all columns and filters that use it.
+    return rows.select(*docs.columns, cut.asNondeterministic()(F.coalesce("text", F.lit("")), "__spans").alias("__cut"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, kept (binary: the bytes left of the text), n_bytes, n_removed and n_spans of every row of ``docs``."""
-    return _cut(docs.select("doc_id", "text")).select("doc_id", "__cut.*")
+    return _cut(docs.select("doc_id", "text"), "binary").select("doc_id", "__cut.*")
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
@@ -221,11 +225,6 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
 
     A cut within a character loses the whole character.
     """
-
-    @F.arrow_udf("string")
-    def whole(texts: pa.Array) -> pa.Array:
-        return pa.array([t.decode(errors="ignore") for t in texts.to_pylist()], pa.string())
-
-    rows = _cut(docs).where("__cut.n_removed = 0 or octet_length(__cut.kept) > 0")
-    text = F.when(F.col("__cut.n_removed") == 0, F.col("text")).otherwise(whole("__cut.kept"))
+    rows = _cut(docs, "string").where("__cut.n_removed = 0 or __cut.kept != ''")
+    text = F.when(F.col("__cut.n_removed") == 0, F.col("text")).otherwise(F.col("__cut.kept"))
     return rows.withColumn("text", text).select(docs.columns)

@@ -14,7 +14,7 @@ from array import array
 
 import numpy as np
 
-MOST_WORDS = 400_000
+MOST_WORDS = 300_000
 
 #: Printable ASCII and the Latin letters up to U+00FF: normal form C, lower case and letter classes are plain for them.
 _PLAIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
