@@ -2,9 +2,7 @@
 
 The brand dictionary and the lexicons are small reference tables. They are
 read once per job and embedded in the plan as literals, which lets every
-rule run as a native, short-circuiting expression next to the scan. Their
-size is checked before they are read to the driver: a dictionary larger than
-``MAX_DICTIONARY_ROWS`` is refused rather than silently inflating every task.
+rule run as a native, short-circuiting expression next to the scan.
 """
 
 from __future__ import annotations
