@@ -53,7 +53,9 @@ class WordEncoder(dict):
         if split["type"] != "Split" or split["behavior"] != "Removed" or not split["invert"]:
             raise ValueError("the tokenizer keeps white space; words can't be encoded one by one")
         self.pieces_of = regex.compile(split["pattern"]["Regex"]).findall
-        self.added = [t["content"].encode() for t in config["added_tokens"]]
+        added = [re.escape(t["content"].encode()) for t in config["added_tokens"]]
+        self.has_added = re.compile(b"|".join(added) or b"(?!)").search
+        self.tokenize = self.tokenizer.model.tokenize
         self.to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.pieces: dict[str, bytes] = {}
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
@@ -66,7 +68,7 @@ class WordEncoder(dict):
         ids = self.pieces.get(piece)
         if ids is None:
             seen = piece if piece.isascii() else self.to_bytes(piece)[0][0]
-            ids = _little_endian([t.id for t in self.tokenizer.model.tokenize(seen)])
+            ids = _little_endian([t.id for t in self.tokenize(seen)])
             self.pieces[piece] = ids
         return ids
 
@@ -74,7 +76,7 @@ class WordEncoder(dict):
         text = word.decode()
         if word.isalpha():  # ASCII letters only
             ids = self._piece(text.lower())
-        elif _PLAIN.fullmatch(text) and not any(t in word for t in self.added):
+        elif _PLAIN.fullmatch(text) and not self.has_added(word):
             ids = b"".join([self._piece(p) for p in self.pieces_of(text.lower())])
         else:
             ids = self.library(text)
@@ -88,9 +90,9 @@ class WordEncoder(dict):
         if len(self.pieces) > MOST_WORDS:
             self.pieces.clear()
         lower = text.lower()  # fewer distinct words; only ASCII letters change
-        if lower != text and any(t in lower for t in self.added):
+        if lower != text and self.has_added(lower):
             lower = text
-        return b"".join(map(self.__getitem__, lower.split()))
+        return b"".join([self[word] for word in lower.split()])
 
     def decode(self, ids: bytes) -> bytes:
         """The text of ids as the tokenizer gives it: without a decoder of its own, the tokens with blanks between."""
@@ -131,8 +133,8 @@ class PieceCounter(dict):
             self.clear()
         if b"  " in text or text[:1] == b" " or text[-1:] == b" ":
             # Of a run of blanks, one is the mark that the library itself puts before a text.
-            return sum(map(self.__getitem__, [w[1:] for w in re.findall(rb" +[^ ]*", b" " + text)]))
-        return sum(map(self.__getitem__, text.split(b" ")))
+            return sum([self[w[1:]] for w in re.findall(rb" +[^ ]*", b" " + text)])
+        return sum([self[word] for word in text.split(b" ")])
 
 
 @functools.lru_cache(maxsize=2)
