@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions import columns as C
 from mailsift.operators.parsing import decode_mailbox_view, split_envelopes
-from mailsift.sources.corpus import upsert_by_id
+from mailsift.sources.corpus import save_mode, upsert_by_id
 from mailsift.sources.mbox import KEY, eml_name
 
 SKIP_LABELS = ("Spam", "Trash")
@@ -123,16 +123,14 @@ def write_triage_lists(triaged: DataFrame, path: str) -> None:
     sort order. Partitioning on the route alone would send a whole list
     through one task.
     """
-    (
+    rows = (
         triaged.where(F.col("route").isNotNull())
         .select("route", "archive", "filename", "detail")
         .repartitionByRange("route", "archive", "filename")
         .sortWithinPartitions("route", "archive", "filename")
-        .write.mode("overwrite")
-        .partitionBy("route")
-        .options(sep="\t", header="false", quote='"', escape='"')
-        .csv(path)
     )
+    with save_mode(path) as mode:
+        rows.write.mode(mode).partitionBy("route").options(sep="\t", header="false", quote='"', escape='"').csv(path)
 
 
 def mailbox_label_frequency(labels: DataFrame) -> DataFrame:

@@ -75,8 +75,8 @@ class MailTables:
     def details(self, version: str = DEFAULT_MODEL_VERSION) -> DataFrame:
         return explain.scored_details(self.decoded(), self.rules, self.model(version))
 
-    def out(self, job: str) -> str:
-        return output_dir(self.spark, job, self.data_dir)
+    def out(self, job: str, lasting: bool = False) -> str:
+        return output_dir(self.spark, job, self.data_dir, lasting)
 
 
 # --------------------------------------------------------------------------
@@ -117,7 +117,7 @@ def feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_mailbox_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored distinct archive messages, ingested resumably from the archive rows."""
     t = MailTables(spark, data_dir)
-    result = jobs.import_mailbox_archive(spark, table_path(data_dir, "mbox_messages"), t.out("import_mailbox_archive"))
+    result = jobs.import_mailbox_archive(spark, table_path(data_dir, "mbox_messages"), t.out("import_mailbox_archive", lasting=True))
     return result["messages"]
 
 
@@ -337,11 +337,13 @@ def merge_reviewed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.class_counts(MailTables(spark, data_dir).features())
+    return profiles.class_counts(MailTables(spark, data_dir).prepared(bodies=False).select("label"))
 
 
 def flag_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.flag_totals(MailTables(spark, data_dir).features(), "homograph_domain")
+    t = MailTables(spark, data_dir)
+    rows = t.prepared(bodies=False).select("label", signals.homograph_domain(t.rules).alias("homograph_domain"))
+    return profiles.flag_totals(rows, "homograph_domain")
 
 
 def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +351,7 @@ def feature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.feature_correlation(MailTables(spark, data_dir).features())
+    return profiles.feature_correlation(signals.auth_verdicts(MailTables(spark, data_dir).decoded(bodies=False)))
 
 
 def signal_rates_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,13 +419,18 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return MailTables(spark, data_dir).inputs()
 
 
+def _stored_inputs(t: MailTables, job: str) -> DataFrame:
+    """Model inputs, stored: the split reads them three times and would decode every message as often."""
+    return corpus_io.store_table(t.inputs(), os.path.join(t.out(job), "decoded_inputs"))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.stratified_split(model_inputs(spark, data_dir), 0.2, 42)
+    return model.stratified_split(_stored_inputs(MailTables(spark, data_dir), "stratified_split"), 0.2, 42)
 
 
 def _stored_assignment(t: MailTables, job: str) -> DataFrame:
     """Stored model inputs carrying their split column; the split assignment is stored beside them."""
-    inputs = corpus_io.store_table(model.assign_split(t.inputs(), 0.2, 42), os.path.join(t.out(job), "inputs"))
+    inputs = corpus_io.store_table(model.assign_split(_stored_inputs(t, job), 0.2, 42), os.path.join(t.out(job), "inputs"))
     corpus_io.store_table(inputs.select("msg_id", "label", "split"), os.path.join(t.out(job), "split"))
     return inputs
 
@@ -534,10 +541,10 @@ def generate_narrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MailTables(spark, data_dir)
     result = jobs.stream_score_arrivals(spark, table_path(data_dir, "mbox_messages"), t.rules, t.model(),
-                                        t.out("stream_score_arrivals"))
+                                        t.out("stream_score_arrivals", lasting=True))
     return result["scored"]
 
 
 def stream_triage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = MailTables(spark, data_dir)
-    return jobs.stream_triage_counts(spark, table_path(data_dir, "mbox_messages"), t.out("stream_triage_counts"))
+    return jobs.stream_triage_counts(spark, table_path(data_dir, "mbox_messages"), t.out("stream_triage_counts", lasting=True))

@@ -240,7 +240,7 @@ def import_mailbox_archive(spark: SparkSession, archives: str, out_dir: str,
                            max_files_per_trigger: int = arrivals.FILES_PER_BATCH) -> dict:
     """Ingest archive rows into a stored table of distinct named messages, resumably.
 
-    Returns the stored ``messages`` and the ``failed`` count per archive.
+    Returns the stored ``messages`` and, counted from them, the ``failed`` ones per archive.
     """
     root = _path(out_dir, "messages")
 
@@ -254,7 +254,7 @@ def import_mailbox_archive(spark: SparkSession, archives: str, out_dir: str,
     failed = stored.where("error is not null").groupBy("archive").agg(F.count(F.lit(1)).alias("failed_count"))
     return {
         "messages": stored.where("error is null").drop("error"),
-        "failed": corpus_io.store_table(failed, _path(out_dir, "failed_per_archive")),
+        "failed": failed,
     }
 
 

@@ -58,12 +58,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_dir(spark: SparkSession, job: str, data_dir: str | None = None) -> str:
+def output_dir(spark: SparkSession, job: str, data_dir: str | None = None, lasting: bool = False) -> str:
     """Folder for the stored tables of ``job`` under the shared checkpoint folder.
 
-    With ``data_dir``, runs over different inputs keep separate folders.
+    With ``data_dir``, runs over different inputs keep separate folders. Each
+    application has folders of its own, so it never replaces what another one
+    stored; ``lasting`` folders are for streams, which go on where they ended.
     """
     parts = [checkpoint_root(spark), "tables", job]
+    if not lasting:
+        parts.append(spark.sparkContext.applicationId)
     if data_dir is not None:
         parts.append(hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12])
     return os.path.join(*parts)

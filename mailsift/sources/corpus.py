@@ -8,8 +8,11 @@ checkpoint folder first, so the job never reads a path while overwriting it.
 from __future__ import annotations
 
 import fnmatch
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +79,25 @@ def upsert_by_id(stored: DataFrame, new: DataFrame, broadcast_keys: bool = False
     return kept.unionByName(added)
 
 
+_written: set[str] = set()
+
+
+@contextmanager
+def save_mode(path: str) -> Iterator[str]:
+    """The mode to write ``path`` with: a process replaces only what it has written there itself."""
+    begun = True
+    try:
+        yield "overwrite" if path in _written else "errorifexists"
+    except AnalysisException:  # the folder was there before; nothing has been written
+        begun = False
+        raise
+    finally:
+        if begun:
+            _written.add(path)
+
+
 def store_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier version, and read it back.
+    """Write ``df`` as Parquet at ``path``, replacing a version that this process stored, and read it back.
 
     Reading the written table back cuts the lineage, so later steps never
     recompute the plan. When ``path`` is itself an input of ``df``, the rows
@@ -89,21 +109,23 @@ def store_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
         (urlparse(f).path + "/").startswith(target + "/") for f in df.inputFiles()
     )
     source = df.checkpoint(eager=True) if reads_target else df
-    writer = source.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with save_mode(path) as mode:
+        writer = source.write.mode(mode)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_feature_csv(features: DataFrame, path: str) -> DataFrame:
-    """Write features as UTF-8 CSV with a header, replacing earlier output; read them back.
+    """Write features as UTF-8 CSV with a header and read them back.
 
     Fields holding commas, quotes or line breaks are quoted; quotes inside are doubled.
     """
     options = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    features.write.mode("overwrite").options(**options).csv(path)
+    with save_mode(path) as mode:
+        features.write.mode(mode).options(**options).csv(path)
     return read_feature_csv(features.sparkSession, path)
 
 
