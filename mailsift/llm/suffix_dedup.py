@@ -6,10 +6,13 @@ or before in the same one. Strings are judged on the input and never cross docum
 Not every suffix needs sorting. Among the ``GRAM``-byte grams within a string of ``LENGTH`` bytes, the one with the
 smallest hash is its anchor, wherever the string stands; strings that start one after the other mostly share an anchor
 and form a stretch. A stretch can only repeat if its anchor does, which a count of anchors tells. The remaining
-stretches are the suffixes: each task sorts its own, leaves out the prefix that each shares with the one before, and
-sends these runs by anchor. A loser tree merges them without comparing known prefixes again. Equal stretches come out
-side by side, and all but the earliest go whole; where an anchor has different stretches, their strings are compared
-one by one by 64-bit hashes.
+stretches are the suffixes: each task sorts its own, keeps the earliest of equal ones, leaves out the prefix that each
+shares with the one before, and sends these runs by anchor. A loser tree merges them without comparing known prefixes
+again. Equal stretches come out side by side, and all but the earliest go whole; where an anchor has different
+stretches, their strings are compared one by one by 64-bit hashes.
+
+An anchor that occurs more than ``HOT`` times could fill a merging task with its different stretches. The strings of
+these are compared by grouped sums over their hashes instead, which no single task has to hold.
 
 A null text is empty and stays so. A null id comes before all others. Rows with the same id count as one document, so
 repeated rows lose nothing to each other.
@@ -23,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mailsift.llm import front_coding
 from mailsift.llm.groups import map_groups
@@ -32,6 +36,10 @@ from mailsift.llm.storage import new_folder, short_batches, stored
 LENGTH, GRAM = 100, 32
 #: Stretches that are merged in one group, on average, and that a task sorts at a time.
 GROUP, RUN = 20_000, 50_000
+#: Occurrences of an anchor above which its stretches aren't merged in one group.
+HOT = 200_000
+#: Stretches whose hashes make up a row.
+HASHED = 1_000
 BLOCK_BYTES = 1 << 19
 
 _BYTE = np.random.default_rng(3).integers(1, 2**64, 256, dtype=np.uint64)
@@ -92,7 +100,43 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids[doc])], ["anchor", "id"])
 
 
-RUNS = "bucket int, ids array<long>, starts array<int>, counts array<int>, anchors array<long>, shared array<int>, rests array<binary>"
+_HOT_BUCKET = -1
+#: A sorted run of a bucket's stretches, and the spans that the same task has earlier. In the hot bucket, ``ids``,
+#: ``starts`` and ``anchors`` are those of single strings, with the strings' hashes for anchors.
+RUNS = pa.schema(
+    {
+        "bucket": pa.int32(),
+        "ids": pa.list_(pa.int64()),
+        "starts": pa.list_(pa.int64()),
+        "anchors": pa.list_(pa.int64()),
+        "shared": pa.list_(pa.int32()),
+        "rests": pa.list_(pa.binary()),
+        "later": pa.list_(pa.struct({"id": pa.int64(), "begin": pa.int64(), "end": pa.int64()})),
+    }
+)
+
+
+def _run(bucket: int, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``RUNS`` for one bucket's (bucket, string, id, start, anchor) in ascending order."""
+    kept, later = rows[:1], []
+    for row in rows[1:]:
+        if row[1] != kept[-1][1]:
+            kept.append(row)
+        elif row[2:4] != kept[-1][2:4]:
+            later.append({"id": row[2], "begin": row[3], "end": row[3] + len(row[1])})
+    if bucket != _HOT_BUCKET:
+        _, strings, ids, starts, anchors = zip(*kept)
+        columns = [[x] for x in (bucket, ids, starts, anchors, *front_coding.encode(list(strings)), later)]
+        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, RUNS)], schema=RUNS)
+        return
+    for k in range(0, len(kept), HASHED):
+        _, strings, ids, starts, _ = zip(*kept[k : k + HASHED])
+        hashes = [_hashes(np.frombuffer(x, np.uint8), LENGTH) for x in strings]
+        n = [len(h) for h in hashes]
+        at = np.concatenate([np.arange(s, s + m) for s, m in zip(starts, n)])
+        columns = [[x] for x in (bucket, np.repeat(ids, n), at, np.concatenate(hashes).view(np.int64), [], [], later)]
+        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, RUNS)], schema=RUNS)
+        later = []
 
 
 def _sorted_runs(buckets: int):
@@ -101,18 +145,14 @@ def _sorted_runs(buckets: int):
         a = 0
         for b in range(1, len(held) + 1):
             if b == len(held) or held[b][0] != held[a][0]:
-                _, strings, ids, starts, counts, anchors = zip(*held[a:b])
-                shared, rests = front_coding.encode(list(strings))
-                row = [[held[a][0]], [ids], [starts], [counts], [anchors], [shared], [rests]]
-                kinds = [pa.int32(), *(pa.list_(t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(row, kinds)], [c.split()[0] for c in RUNS.split(", ")])
+                yield from _run(held[a][0], held[a:b])
                 a = b
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for batch in batches:
             ids = batch.column("id").to_pylist()
-            repeated = batch.column("anchors")
+            repeated, hot = batch.column("anchors"), batch.column("hot")
             for begin, data, ends in _blocks(batch):
                 starts, counts, keys = stretches(data, ends)
                 doc = np.searchsorted(ends, starts, side="right")
@@ -120,9 +160,11 @@ def _sorted_runs(buckets: int):
                 text, opens = data.tobytes(), [0, *ends.tolist()]
                 for d, (a, b) in enumerate(zip(bounds, bounds[1:])):
                     mine = a + np.flatnonzero(np.isin(keys[a:b], repeated[begin + d].values.to_numpy()))
-                    bucket = (keys[mine].view(np.uint64) % np.uint64(buckets)).tolist()
-                    for k, s, n, key in zip(bucket, starts[mine].tolist(), counts[mine].tolist(), keys[mine].tolist()):
-                        held.append((k, text[s : s + n - 1 + LENGTH], ids[begin + d], s - opens[d], n, key))
+                    bucket = (keys[mine].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+                    if len(often := hot[begin + d].values):
+                        bucket[np.isin(keys[mine], often.to_numpy())] = _HOT_BUCKET
+                    for k, s, n, key in zip(bucket.tolist(), starts[mine].tolist(), counts[mine].tolist(), keys[mine].tolist()):
+                        held.append((k, text[s : s + n - 1 + LENGTH], ids[begin + d], s - opens[d], key))
                 if len(held) > RUN:
                     yield from runs(held)
                     held = []
@@ -133,7 +175,7 @@ def _sorted_runs(buckets: int):
 
 def _merge(table: pa.Table) -> pa.RecordBatch | None:
     """Spans (id, begin, end) that occur earlier, from all runs of a group of anchors."""
-    ids, starts, counts, anchors = (table[c].to_pylist() for c in ("ids", "starts", "counts", "anchors"))
+    ids, starts, anchors = (table[c].to_pylist() for c in ("ids", "starts", "anchors"))
     found: list[tuple[int, int, int]] = []
     kept: list[tuple[bytes, int, int, int]] = []  # string, id, start, anchor of the earliest of equal stretches
     for run, i, string, shared in front_coding.merge(list(zip(table["shared"].to_pylist(), table["rests"].to_pylist()))):
@@ -179,14 +221,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     folder = new_folder(docs.sparkSession, "suffix-runs")
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
     anchors = stored(rows.mapInArrow(_anchors, "anchor long, id long"), folder, "all-anchors")
-    often = anchors.groupBy("anchor").agg(F.count("id").alias("n")).where("n > 1").select("anchor")
-    repeated = stored(anchors.join(often, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors")), folder, "anchors")
+    often = stored(anchors.groupBy("anchor").agg(F.count("id").alias("n")).where("n > 1"), folder, "often")
+    repeated = anchors.join(often, "anchor").groupBy("id")
+    repeated = repeated.agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("n") > HOT, F.col("anchor"))).alias("hot"))
+    repeated = stored(repeated, folder, "anchors")
     total = repeated.agg(F.sum(F.size("anchors"))).first()[0] or 0
-    runs = rows.join(repeated, "id").mapInArrow(_sorted_runs(total // GROUP + 1), RUNS)
-    spans = map_groups(runs, ["bucket"], _merge, "id long, begin long, end long")
+    runs = stored(rows.join(repeated, "id").mapInArrow(_sorted_runs(total // GROUP + 1), from_arrow_schema(RUNS)), folder, "runs")
+    merged = map_groups(runs.where(F.col("bucket") != _HOT_BUCKET).drop("later"), ["bucket"], _merge, "id long, begin long, end long")
+    spans = merged.union(runs.select(F.inline("later"))).union(_hot_spans(runs, folder))
     return stored(spans.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("spans")), folder, "spans")
 
 
+def _hot_spans(runs: DataFrame, folder: str) -> DataFrame:
+    """Spans (id, begin, end) of strings in the hot bucket that occur earlier."""
+    strings = runs.where(F.col("bucket") == _HOT_BUCKET).select(F.inline(F.arrays_zip("anchors", "ids", "starts")))
+    strings = strings.toDF("hash", "id", "begin")
+    first = strings.groupBy("hash").agg(F.min(F.struct("id", "begin")).alias("first"), F.max(F.struct("id", "begin")).alias("last"))
+    # Stored, so that the join can divide a string that very many documents have among tasks.
+    first = stored(first.where("first != last").drop("last"), folder, "hot-strings")
+    later = strings.join(first, "hash").where(F.struct("id", "begin") != F.col("first"))
+    return later.select("id", "begin", (F.col("begin") + LENGTH).alias("end"))
+
+
 def _cut(docs: DataFrame, kept: str) -> DataFrame:
     """``docs`` with ``__cut``: what is left of each text, its bytes before, and what was removed.
 

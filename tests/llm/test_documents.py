@@ -41,7 +41,9 @@ def test_a_family_larger_than_a_tree_keeps_its_links(docs, monkeypatch):
     assert by_id(signature_tree.linked(docs, 3, 90)) == whole
 
 
-def test_repeated_passages_equal_a_scan_of_all_strings(docs, texts):
+@pytest.mark.parametrize("hot", [suffix_dedup.HOT, 5, 0])
+def test_repeated_passages_equal_a_scan_of_all_strings(docs, texts, hot, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "HOT", hot)
     seen, expected = set(), {}
     for i, t in enumerate(texts):
         data = (t or "").encode()
