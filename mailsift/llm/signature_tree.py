@@ -186,7 +186,8 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     roots = components(links, f"{folder}/components")
     rows = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     rows = stored(rows.withColumn("root", F.coalesce("root", "node")), folder, "roots")
-    least = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    # Stored, so that the join can divide a very large component among tasks.
+    least = stored(rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least")), folder, "least")
     return rows.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
