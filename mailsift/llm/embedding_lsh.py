@@ -120,7 +120,9 @@ def linked(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = hashed.select("node", "label", "vector", "id", "copies").join(links, "node", "left").join(roots, "node", "left")
     nodes = nodes.withColumn("root", F.coalesce("root", "node"))
-    least = nodes.groupBy("root").agg(F.min("id").alias("least"))
+    nodes = stored(nodes, folder, "nodes")
+    # Stored, so that the join can divide a very large component among tasks.
+    least = stored(nodes.groupBy("root").agg(F.min("id").alias("least")), folder, "least")
     nodes = nodes.join(least, "root").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), "least")
     key = F.when(F.col("label").isNotNull() & sound, F.xxhash64("label", "vector"))
     out = rows.withColumn("node", key).join(nodes, "node", "left")
