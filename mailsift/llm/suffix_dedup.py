@@ -220,7 +220,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     short_batches(docs.sparkSession)
     folder = new_folder(docs.sparkSession, "suffix-runs")
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), "text")
-    anchors = stored(rows.mapInArrow(_anchors, "anchor long, id long"), folder, "all-anchors")
+    # Computed for the count and for the join: that takes less time than it would take disk to store them.
+    anchors = rows.mapInArrow(_anchors, "anchor long, id long")
     often = stored(anchors.groupBy("anchor").agg(F.count("id").alias("n")).where("n > 1"), folder, "often")
     repeated = anchors.join(often, "anchor").groupBy("id")
     repeated = repeated.agg(F.collect_set("anchor").alias("anchors"), F.collect_set(F.when(F.col("n") > HOT, F.col("anchor"))).alias("hot"))
