@@ -1,9 +1,14 @@
 """Quality rules from line frequency: boilerplate that a host repeats over its documents is not content.
 
 Lines are compared after trimming, lower-casing and collapsing white space. A line is boilerplate of a host when more
-distinct documents of that host hold it than ``max(MIN_DOCUMENTS, MAX_SHARE * documents of the host)``; exact copies of
-a document count once, so that copying a page doesn't turn its content into boilerplate. Boilerplate lines go, and a
-document that keeps less than ``MIN_LEFT`` of its words is rejected. Everything is built-in DataFrame functions.
+distinct documents of that host hold it than ``max(MIN_DOCUMENTS, MAX_SHARE * documents of the host)``. Copying a page
+doesn't turn its content into boilerplate: exact copies of a document count once, and documents with hardly any text of
+their own don't count as holders. Menus and footers stand beside other content, so they are still found. Boilerplate
+lines go, and a document that keeps less than ``MIN_LEFT`` of its words is rejected. Everything is built-in DataFrame
+functions.
+
+How much text is a document's own is estimated from its windows of ``WINDOW`` words with the smallest hashes, which near
+copies have in common even where each has a word changed in another line.
 
 Null or empty texts have no words and fail the base rules. A null host is a host of its own. Repeated rows of a
 document are measured and judged alike.
@@ -11,6 +16,9 @@ document are measured and judged alike.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +32,8 @@ MAX_SHARE = 0.05
 MIN_LEFT = 0.3
 #: Words of the windows that count as repeated.
 WINDOW = 8
+#: Windows by which documents are compared.
+SKETCH = 32
 #: Fewest words of a document, and the largest percentage of them in repeated windows.
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
@@ -67,12 +77,22 @@ def _repeated_words(windows: Column) -> Column:
 
 
 def _measure_words(words: Column) -> Column:
-    """Number of words, and of those in repeated windows."""
+    """Number of words, and of those in repeated windows; the windows with the smallest hashes."""
     starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(1), F.size(words) - (WINDOW - 1)))
     windows = F.transform(starts, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(-1, WINDOW - 1)]))
-    repeated = _bind(windows, lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), _repeated_words(w)))
-    return F.struct(
-        F.size(words).cast("long").alias("n_words"), F.coalesce(repeated, F.lit(0)).cast("long").alias("n_repeat_words")
+
+    def compare(w: Column, distinct: Column) -> Column:
+        repeated = F.when(F.size(distinct) < F.size(w), _repeated_words(w))
+        return F.struct(repeated.alias("repeated"), F.slice(F.sort_array(distinct), 1, SKETCH).alias("sketch"))
+
+    found = _bind(windows, lambda w: _bind(F.array_distinct(w), lambda distinct: compare(w, distinct)))
+    return _bind(
+        found,
+        lambda x: F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.coalesce(x["repeated"], F.lit(0)).cast("long").alias("n_repeat_words"),
+            x["sketch"].alias("sketch"),
+        ),
     )
 
 
@@ -91,33 +111,51 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "counts.n_repeat_words",
+        "counts.sketch",
         F.transform(
             "lines", lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).cast("long").alias("words"))
         ).alias("lines"),
     )
 
 
-def boilerplate(measured: DataFrame) -> DataFrame:
-    """The lines (host, line) that too many distinct documents of a host hold."""
-    documents = measured.groupBy("host").agg(F.countDistinct("content").alias("documents"))
+def _matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``keys`` are (or with ``left_anti``, aren't) in ``others``; nulls are equal."""
+    same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    return rows.join(others.select([F.col(k).alias(f"__{k}") for k in keys]), reduce(and_, same), how)
+
+
+def boilerplate(measured: DataFrame, folder: str) -> DataFrame:
+    """The lines (host, line) that too many distinct documents of a host hold beside text of their own."""
+    documents = measured.groupBy(F.col("host").alias("__host")).agg(F.countDistinct("content").alias("documents"))
+
+    def often(items: DataFrame, item: str, part: float = 1) -> DataFrame:
+        """Items that more documents hold than ``part`` of what makes a line boilerplate."""
+        held = items.groupBy("host", item).agg(F.count("*").alias("held")).where(F.col("held") > part * MIN_DOCUMENTS)
+        over = F.col("held") > part * F.greatest(F.lit(MIN_DOCUMENTS), MAX_SHARE * F.col("documents"))
+        return held.join(documents, F.col("host").eqNullSafe(F.col("__host")) & over).select("host", item)
+
+    # Half the limit: in a group of copies just above it, each edit leaves fewer holders to the text around it.
+    windows = measured.select("host", "content", F.size("sketch").alias("n"), F.explode("sketch").alias("window")).distinct()
+    shared = _matching(windows, stored(often(windows, "window", 0.5), folder, "windows"), ["host", "window"])
+    shared = shared.groupBy("host", "content", "n").agg(F.count("*").alias("shared"))
+    copies = stored(shared.where(F.col("n") - F.col("shared") < MIN_LEFT * F.col("n")), folder, "copies")
+
     lines = measured.select("host", "content", F.explode("lines.line").alias("line"))
-    held = lines.groupBy("host", "line").agg(F.countDistinct("content").alias("held"))
-    often = held.where(F.col("held") > MIN_DOCUMENTS).alias("l")
-    over = F.col("l.held") > F.greatest(F.lit(MIN_DOCUMENTS), MAX_SHARE * F.col("d.documents"))
-    found = often.join(documents.alias("d"), F.col("l.host").eqNullSafe(F.col("d.host")) & over)
-    return found.select("l.host", "l.line")
+    frequent = stored(often(lines.distinct(), "line"), folder, "frequent")
+    held = _matching(lines, frequent, ["host", "line"]).distinct()
+    return often(_matching(held, copies, ["host", "content"], "left_anti"), "line")
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: measures, ``base_failed``, ``kept``, and ``removed`` (hashes of lines to drop)."""
     folder = new_folder(docs.sparkSession, "line-frequency")
     measured = stored(measure(docs), folder, "measured")
-    common = stored(boilerplate(measured), folder, "boilerplate").alias("b")
+    common = stored(boilerplate(measured, folder), folder, "boilerplate").alias("b")
     lines = measured.select("doc_id", "host", F.explode("lines").alias("x")).select("doc_id", "host", "x.*").alias("x")
     hit = F.col("x.host").eqNullSafe(F.col("b.host")) & (F.col("x.line") == F.col("b.line"))
     lost = lines.join(common, hit).groupBy(F.col("x.doc_id").alias("__id"), F.col("x.host").alias("__host"))
     lost = lost.agg(F.sum("x.words").alias("lost"), F.collect_set("x.line").alias("removed"))
-    rows = measured.drop("lines", "content")
+    rows = measured.drop("lines", "content", "sketch")
     rows = rows.join(lost, F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("host").eqNullSafe(F.col("__host")), "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))

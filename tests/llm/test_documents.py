@@ -90,6 +90,20 @@ def test_boilerplate_goes_and_depleted_documents_are_rejected(spark):
     assert cleaned[5]["text"] == own[5] and cleaned[101]["text"] == menu and cleaned[200]["text"] == rows[-1][1]
 
 
+@pytest.mark.parametrize("lengths", [[9] * 12, [40, 30, 38]])
+def test_near_copies_dont_make_their_content_boilerplate(spark, lengths):
+    footer = "all rights reserved by the site"
+    lines = [[f"l{k}w{j}" for j in range(n)] for k, n in enumerate(lengths)]
+    rows = []
+    for i in range(300):
+        k = i % len(lines)
+        changed = [[f"new{i}" if (n, j) == (k, i % len(x)) else w for j, w in enumerate(x)] for n, x in enumerate(lines)]
+        rows.append((i, "\n".join(map(" ".join, changed))))
+    rows += [(1000 + i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(600)]
+    docs = spark.createDataFrame([(i, f"{t}\n{footer}", "site") for i, t in rows], "doc_id long, text string, source string")
+    assert {i: r["text"] for i, r in by_id(line_frequency.clean(docs)).items()} == dict(rows)
+
+
 def test_shards_are_even_and_a_new_one_moves_few_rows(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) doc_id", "id % 10 size", "1 slot")
     found = ring.assign(rows, "doc_id", ["size"], 16).collect()
