@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from mailsift.llm.storage import new_folder, stored
 
-#: A line in this many documents of a host, or fewer, is never boilerplate.
-MIN_DOCUMENTS = 50
+#: A line in this many documents of a host, or fewer, is never boilerplate. Above 60 documents the share alone decides.
+MIN_DOCUMENTS = 3
 #: Share of a host's documents above which a line is boilerplate.
 MAX_SHARE = 0.05
 #: Share of a document's words that must be left without boilerplate.

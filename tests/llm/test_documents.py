@@ -104,6 +104,16 @@ def test_near_copies_dont_make_their_content_boilerplate(spark, lengths):
     assert {i: r["text"] for i, r in by_id(line_frequency.clean(docs)).items()} == dict(rows)
 
 
+def test_small_hosts_lose_boilerplate_but_no_near_copies(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(40)) for i in range(34)]
+    copied = [[f"l{k}w{j}" for j in range(12)] for k in range(8)]
+    copies = ["\n".join(" ".join(x) for x in [*copied[:i], [f"new{i}", *copied[i][1:]], *copied[i + 1 :]]) for i in range(6)]
+    texts = own + copies
+    rows = [(i, f"{t}\nall rights reserved" if i % 2 else t, "site") for i, t in enumerate(texts)]
+    cleaned = by_id(line_frequency.clean(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert {i: r["text"] for i, r in cleaned.items()} == dict(enumerate(texts))
+
+
 def test_shards_are_even_and_a_new_one_moves_few_rows(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) doc_id", "id % 10 size", "1 slot")
     found = ring.assign(rows, "doc_id", ["size"], 16).collect()
