@@ -53,11 +53,13 @@ def _block(data: np.ndarray, ends: np.ndarray, k: int) -> list[np.ndarray]:
     words = _mix(np.add.reduceat(_BYTE[data] * up[: len(data)], starts) * down[starts])
     doc = np.searchsorted(ends, starts, side="right")
     sums, whole = np.zeros(len(words), np.uint64), np.ones(len(words), bool)
-    for j in range(k):
+    for j in range(min(k, len(words))):
         same = np.zeros(len(words), bool)
         same[: len(words) - j] = doc[j:] == doc[: len(words) - j]
         sums[same] += words[j:][same[: len(words) - j]] * _PLACE[j]
         whole = same
+    if len(words) < k:
+        whole = np.zeros(len(words), bool)
     opens = np.ones(len(doc), bool)
     opens[1:] = doc[1:] != doc[:-1]
     kept = whole | opens

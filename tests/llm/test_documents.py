@@ -6,9 +6,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from mailsift.llm import line_frequency, ring, signature_tree, source_mix, suffix_dedup
+from mailsift.llm.shingles import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -114,6 +116,12 @@ def test_small_hosts_lose_boilerplate_but_no_near_copies(spark):
     assert {i: r["text"] for i, r in cleaned.items()} == dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("text", ["one", "two words", "three short words", "four of these words"])
+def test_a_short_text_alone_has_one_shingle(text):
+    alone, among = ([s.tolist() for s in shingle_sets(pa.array(x), 5)] for x in ([text], [text, "a b c d e f g"]))
+    assert len(alone[0]) == 1 and alone[0] == among[0]
+
+
 def test_shards_are_even_and_a_new_one_moves_few_rows(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) doc_id", "id % 10 size", "1 slot")
     found = ring.assign(rows, "doc_id", ["size"], 16).collect()
