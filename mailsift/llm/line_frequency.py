@@ -10,8 +10,8 @@ functions.
 How much text is a document's own is estimated from its windows of ``WINDOW`` words with the smallest hashes, which near
 copies have in common even where each has a word changed in another line.
 
-Null or empty texts have no words and fail the base rules. A null host is a host of its own. Repeated rows of a
-document are measured and judged alike.
+Null or empty texts have no words and fail the base rules. A null host is a host of its own. Every row is judged by its
+own text, also where ids repeat or are null.
 """
 
 from __future__ import annotations
@@ -50,6 +50,10 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, _SPACE_RUN, " "))))
 
 
+def _content(text: Column) -> Column:
+    return F.xxhash64(text, F.reverse(text))
+
+
 def _bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` and its lambdas use it."""
     return F.transform(F.array(value), body)[0]
@@ -105,7 +109,7 @@ def measure(docs: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id",
         "host",
-        F.xxhash64("text", F.reverse("text")).alias("content"),
+        _content(F.col("text")).alias("content"),
         "counts.n_words",
         F.length(F.translate("text", SPACES, "")).cast("long").alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -148,30 +152,37 @@ def boilerplate(measured: DataFrame, folder: str) -> DataFrame:
 
 def judge(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: measures, ``base_failed``, ``kept``, and ``removed`` (hashes of lines to drop)."""
-    folder = new_folder(docs.sparkSession, "line-frequency")
-    measured = stored(measure(docs), folder, "measured")
+    return _judge(docs, new_folder(docs.sparkSession, "line-frequency")).drop("content")
+
+
+def _judge(docs: DataFrame, folder: str) -> DataFrame:
+    """What :func:`judge` returns, and ``content``."""
+    # Stored, so that a row's number stays the same.
+    measured = stored(measure(docs).withColumn("row", F.monotonically_increasing_id()), folder, "measured")
     common = stored(boilerplate(measured, folder), folder, "boilerplate").alias("b")
-    lines = measured.select("doc_id", "host", F.explode("lines").alias("x")).select("doc_id", "host", "x.*").alias("x")
+    lines = measured.select("row", "host", F.explode("lines").alias("x")).select("row", "host", "x.*").alias("x")
     hit = F.col("x.host").eqNullSafe(F.col("b.host")) & (F.col("x.line") == F.col("b.line"))
-    lost = lines.join(common, hit).groupBy(F.col("x.doc_id").alias("__id"), F.col("x.host").alias("__host"))
-    lost = lost.agg(F.sum("x.words").alias("lost"), F.collect_set("x.line").alias("removed"))
-    rows = measured.drop("lines", "content", "sketch")
-    rows = rows.join(lost, F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("host").eqNullSafe(F.col("__host")), "left")
+    lost = lines.join(common, hit).groupBy("row").agg(F.sum("x.words").alias("lost"), F.collect_set("x.line").alias("removed"))
+    rows = measured.drop("lines", "sketch").join(lost, "row", "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
     rows = rows.withColumn("base_failed", failed)
     rows = rows.withColumn("kept", ~failed & (left >= MIN_LEFT * F.col("n_words")))
     return rows.select(
-        "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed"
+        "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed",
+        "content",
     )
 
 
 def clean(docs: DataFrame) -> DataFrame:
     """``docs`` without rejected documents and without boilerplate lines; all columns stay."""
-    verdicts = judge(docs).where("kept").select(
-        F.col("doc_id").alias("__id"), F.col("host").alias("__host"), F.col("removed").alias("__removed")
-    ).dropDuplicates(["__id", "__host"])
+    folder = new_folder(docs.sparkSession, "line-frequency")
+    keys = {"doc_id": "__id", "host": "__host", "content": "__content"}
+    verdicts = _judge(docs, folder).where("kept").withColumnsRenamed(keys | {"removed": "__removed"})
+    # Equal texts of a host have equal verdicts. Stored, so that the join can divide a text that very many rows hold.
+    verdicts = stored(verdicts.select(*keys.values(), "__removed").dropDuplicates([*keys.values()]), folder, "verdicts")
     same = F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__host"))
+    same = same & (_content(F.col("text")) == F.col("__content"))
     left = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("__removed", _line_key(x)))
     text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return docs.join(verdicts, same).withColumn("text", text).select(docs.columns)

@@ -192,9 +192,10 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id.
-
-    Rows that share an id stay or go together.
-    """
-    kept = linked(docs, words, percent).where("doc_id <=> component_id").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
+    """``docs`` with one row of each component: one with the smallest id, or without an id if no row has one."""
+    # Stored, so that a row's number stays the same; ids may repeat or be null.
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("__key", key), new_folder(docs.sparkSession, "near-copies"), "rows")
+    found = linked(rows.select(F.col("__key").alias("doc_id"), "text"), words, percent)
+    kept = found.where("doc_id = component_id").select(F.col("doc_id.row").alias("__row"))
+    return rows.join(kept, F.col("__key.row") == F.col("__row"), "left_semi").select(docs.columns)

@@ -122,6 +122,25 @@ def test_a_short_text_alone_has_one_shingle(text):
     assert len(alone[0]) == 1 and alone[0] == among[0]
 
 
+def test_repeated_and_missing_ids_are_judged_row_by_row(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(64)) for i in range(20)]
+    menu = " ".join(f"menu{k}" for k in range(36))
+    ids = [None if i < 8 else i for i in range(20)] + [19, 19]
+    rows = [(i, f"{menu}\n{t}", "site") for i, t in zip(ids, [*own, own[19], own[19]])] + [(None, menu, "site")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    cleaned = line_frequency.clean(docs)
+    assert sorted(r["text"] for r in cleaned.collect()) == sorted([*own, own[19], own[19]])
+    left = signature_tree.drop_near_copies(cleaned)
+    assert left.dtypes == docs.dtypes and sorted(r["text"] for r in left.collect()) == sorted(own)
+
+
+def test_one_row_of_near_copies_stays_with_the_smallest_id(spark):
+    text = " ".join(f"w{k}" for k in range(80))
+    rows = [(None, text), (None, text), (7, f"{text} more"), (4, f"{text} end"), (4, f"{text} end"), (9, text)]
+    found = signature_tree.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(4, f"{text} end")]
+
+
 def test_shards_are_even_and_a_new_one_moves_few_rows(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 7, id) doc_id", "id % 10 size", "1 slot")
     found = ring.assign(rows, "doc_id", ["size"], 16).collect()
