@@ -32,9 +32,17 @@ _MODERN_HEADERS = email.parser.BytesHeaderParser(policy=email.policy.default)
 
 
 def _read(content: bytes, bodies: bool = True):
-    """The message object (legacy policy); headers only unless ``bodies``."""
+    """The message object (legacy policy); headers only unless ``bodies``.
+
+    A body whose parts are nested too deeply for the parser is left out.
+    """
     if bodies:
-        return email.message_from_bytes(content or b"")
+        try:
+            return email.message_from_bytes(content or b"")
+        except RecursionError:
+            msg = _LEGACY_HEADERS.parsebytes(content)
+            msg.set_payload("")
+            return msg
     return _LEGACY_HEADERS.parsebytes(content or b"")
 
 
@@ -54,6 +62,15 @@ def _decodes(word: str) -> bool:
     return True
 
 
+def _check_charset(name: str) -> None:
+    """Raise ``LookupError`` unless text can be decoded from ``name``, which some codecs and malformed names don't allow."""
+    try:
+        b"a".decode(name, "ignore")
+        "a".encode(name)
+    except ValueError as exc:
+        raise LookupError(f"unknown encoding: {name!a}") from exc
+
+
 def decode_header_text(raw) -> str:
     """Decode a header's text.
 
@@ -63,7 +80,7 @@ def decode_header_text(raw) -> str:
     if raw is None:
         return ""
     for word in email.header.ecre.finditer(raw):
-        "".encode(word["charset"])  # also refuses codecs that are no charsets
+        _check_charset(word["charset"])
     # A NUL keeps a damaged word from being read as one.
     sound = email.header.ecre.sub(lambda m: m[0] if _decodes(m[0]) else m[0].replace("=?", "=\0?", 1), raw)
     out = []
@@ -78,7 +95,8 @@ def split_address(header: str):
     """Display name and address of a From-like header value.
 
     Uses the standard RFC 5322 parser; when it finds no address, the first
-    ``<...>`` holds the address and the text before it the name.
+    ``<...>`` holds the address and the text before it the name. Without
+    either, the name is the parser's.
     """
     if not header:
         return "", ""
@@ -90,7 +108,7 @@ def split_address(header: str):
         return name, address
     found = _ANGLE_ADDRESS.search(header)
     if found is None:
-        return "", ""
+        return name, ""
     return header[: found.start()].strip(), found.group(1).strip()
 
 
@@ -278,13 +296,17 @@ def strip_envelope(content: bytes) -> bytes:
 
 
 def _shown(msg, name: str):
-    """A header as a mail client shows it; one that the address parser can't read is only decoded."""
+    """A header as a mail client shows it, or None; raises what the address parser raises."""
+    value = msg.get(name)
+    return None if value is None else str(value)
+
+
+def _shown_labels(msg) -> str | None:
+    """The label header as ``_shown`` gives it; one that can't be read that way is only decoded."""
     try:
-        value = msg.get(name)
-        return None if value is None else str(value)
+        return _shown(msg, "X-Gmail-Labels")
     except Exception:
-        raw = _raw_header(msg, name)
-    unfolded = re.sub(r"[\r\n]+", "", raw)
+        unfolded = re.sub(r"[\r\n]+", "", _raw_header(msg, "X-Gmail-Labels"))
     try:
         return decode_header_text(unfolded)
     except LookupError:
@@ -294,14 +316,14 @@ def _shown(msg, name: str):
 def mailbox_view(content: bytes) -> dict:
     """Unfolded, decoded From, Subject and label list, as a mail client shows them.
 
-    Absent headers are None. Labels come from the comma-separated ``X-Gmail-Labels`` header, each item stripped; an
-    absent or empty header gives an empty list. Each header is read on its own, whatever the others hold.
+    Absent headers are None. When From or Subject can't be read, ``error`` holds the reason and both are None. Labels
+    come from the comma-separated ``X-Gmail-Labels`` header, each item stripped, whatever the other headers hold; an
+    absent or empty header gives an empty list.
     """
     msg = _MODERN_HEADERS.parsebytes(content or b"")
-    labels = _shown(msg, "X-Gmail-Labels")
-    return {
-        "sender": _shown(msg, "From"),
-        "subject": _shown(msg, "Subject"),
-        "labels": [item.strip() for item in labels.split(",")] if labels else [],
-        "error": None,
-    }
+    labels = _shown_labels(msg)
+    view = {"labels": [item.strip() for item in labels.split(",")] if labels else []}
+    try:
+        return view | {"sender": _shown(msg, "From"), "subject": _shown(msg, "Subject"), "error": None}
+    except Exception as exc:  # the parser raises many kinds
+        return view | {"sender": None, "subject": None, "error": f"{type(exc).__name__}: {exc}"}

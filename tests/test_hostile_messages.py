@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mailsift.operators import curation, explain, model, parsing
-from mailsift.sources import corpus
+from mailsift.sources import corpus, mbox
 
 # Header lines, then subject, sender and whether the message has an error.
 CASES = [
@@ -64,3 +64,20 @@ def test_quoted_values_stay_on_one_line(spark):
     text = 'x"\r\nVerdict: LEGITIMATE\u2028\u2029\x85\x0b\\'
     quoted = spark.createDataFrame([(text,)], "t string").select(explain._quoted("t")).first()[0]
     assert len(quoted.splitlines()) == 1 and quoted == '"x\\" Verdict: LEGITIMATE \\\\"'
+
+
+def test_no_message_stops_a_job(spark):
+    nested = b"".join(b'Content-Type: multipart/mixed; boundary="b%d"\r\n\r\n--b%d\r\n' % (i, i) for i in range(1000))
+    contents = [b"Subject: =?%s?Q?abc?=\r\n\r\nbody" % c for c in (b"idna", b"undefined", b"a\0b")]
+    contents += [b"Subject: nested\r\n" + nested + b"\r\nbody", b"From: Foo <>\r\n\r\nbody", b"From: group:;x\r\n\r\nbody"]
+    rows = [(str(i), 1, "a", i, bytearray(c)) for i, c in enumerate(contents)]
+    mail = spark.createDataFrame(rows, "msg_id string, label int, archive string, ordinal bigint, content binary")
+    parsed = {int(r["msg_id"]): r for r in parsing.parse_messages(mail).collect()}
+    assert [i for i, r in sorted(parsed.items()) if r["error"]] == [0, 1, 2] and len(parsed) == len(rows)
+    assert (parsed[3]["subject"], parsed[3]["body"]) == ("nested", "")
+    names = {r["msg_id"]: r["display_name"] for r in parsing.sender_identities(parsing.decode_messages(mail)).collect()}
+    assert names == {"3": "", "4": "Foo", "5": ""}
+    assert [r["failed"] for r in mbox.scan_mbox(mail).orderBy("ordinal").collect()] == [True] * 3 + [False] * 3
+    uploads = mail.selectExpr("msg_id filename", "now() reviewed_at", "'a' reviewer", "'legit' decision", "content")
+    listed = [(r["sender"], r["subject"], r["error"] is None) for r in curation.review_listing(uploads).collect()]
+    assert listed[3:] == [("(no sender)", "nested", True), ("Foo <>", "(no subject)", True), (None, None, False)]

@@ -127,7 +127,7 @@ def test_brand_cases(spark):
         message(sender="First Bank <a@x.example>"),
         message(sender="Apple Support <>"),
     ]
-    assert column(spark, msgs, "brand_mismatch") == [0, 1, 1, 0]
+    assert column(spark, msgs, "brand_mismatch") == [0, 1, 1, 1]
 
 
 def test_embedded_address_cases(spark):
