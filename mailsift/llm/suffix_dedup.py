@@ -277,11 +277,29 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return _cut(docs.select("doc_id", "text"), "binary").select("doc_id", "__cut.*")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``, a long of each row's own in the order of ``doc_id``, nulls first.
+
+    Unique ids serve as they are. Otherwise rows are numbered in sorted order, and rows of one id by their place in
+    the table, so that very many rows of one id still spread over tasks.
+    """
+    keys = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
+    if keys.isEmpty():
+        return docs.withColumn("__row", F.col("doc_id").cast("long"))
+    placed = docs.withColumn("__place", F.monotonically_increasing_id())
+    placed = placed.repartitionByRange("doc_id", "__place").sortWithinPartitions("doc_id", "__place").drop("__place")
+    # Stored, so that a row's number stays the same.
+    return stored(placed.withColumn("__row", F.monotonically_increasing_id()), new_folder(docs.sparkSession, "numbered"), "rows")
+
+
 def drop_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of their texts; documents of which nothing is left go.
 
-    A cut within a character loses the whole character.
+    A cut within a character loses the whole character. Ids may be null or repeat: each row is a document of its own,
+    and of equal rows only one keeps its text.
     """
-    rows = _cut(docs, "string").where("__cut.n_removed = 0 or __cut.kept != ''")
+    rows = _numbered(docs)
+    cut = _cut(rows.withColumnsRenamed({"doc_id": "__doc_id", "__row": "doc_id"}), "string")
+    cut = cut.where("__cut.n_removed = 0 or __cut.kept != ''")
     text = F.when(F.col("__cut.n_removed") == 0, F.col("text")).otherwise(F.col("__cut.kept"))
-    return rows.withColumn("text", text).select(docs.columns)
+    return cut.withColumn("text", text).drop("doc_id").withColumnRenamed("__doc_id", "doc_id").select(docs.columns)

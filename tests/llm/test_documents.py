@@ -134,6 +134,17 @@ def test_repeated_and_missing_ids_are_judged_row_by_row(spark):
     assert left.dtypes == docs.dtypes and sorted(r["text"] for r in left.collect()) == sorted(own)
 
 
+@pytest.mark.parametrize("ids", [(None, None, None), (5, 5, 5), (5, None, 5)])
+def test_passages_are_cut_row_by_row_whatever_the_ids(spark, ids):
+    shared, own = (" ".join(f"{name}{k}" for k in range(60)) for name in ("shared", "own"))
+    rows = [(ids[0], f"{shared} first", "s"), (ids[1], f"{own} alone", "s"), (ids[2], f"last {shared}", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = {r["text"] for r in suffix_dedup.drop_repeats(docs).collect()}
+    assert rows[1][1] in left and len(left) == 3
+    assert left & {rows[0][1], rows[2][1]} and sum(len(t) for t in left) < 600 + len(own)
+    assert suffix_dedup.drop_repeats(docs.unionAll(docs)).count() == 3
+
+
 def test_one_row_of_near_copies_stays_with_the_smallest_id(spark):
     text = " ".join(f"w{k}" for k in range(80))
     rows = [(None, text), (None, text), (7, f"{text} more"), (4, f"{text} end"), (4, f"{text} end"), (9, text)]
