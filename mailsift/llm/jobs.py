@@ -1,4 +1,4 @@
-"""One function of ``(spark, data_dir)`` per operator, over the whole tables of a folder."""
+"""One function per operator, over the whole tables of a folder or over documents that it is given."""
 
 from __future__ import annotations
 
@@ -11,10 +11,13 @@ from mailsift.llm import (
     chunked_bpe,
     direct_codes,
     embedding_lsh,
+    language_labels,
     line_frequency,
+    periodic_runs,
     ring,
     signature_tree,
     source_mix,
+    spelling_variants as spelling,
     suffix_dedup,
     token_counts,
     warc,
@@ -106,3 +109,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """The frequent words of all texts, each with the form that it most likely is a misspelling of."""
+    return spelling.group_variants(spelling.vocabulary(docs))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from two thirds of those that have one; ``held_out`` marks the others."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language_labels.fit(docs.where(~held_out))
+    found = language_labels.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Number of runs of every text, its longest one, and digests of all runs and of the text without their repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    key = lambda r: F.struct((-r["length"]).alias("l"), r["start"].alias("s"), r["period"].alias("p"))
+    longest = F.array_min(F.transform("runs", key))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("r"), F.array_join(lines, "").alias("lines"), "collapsed")
+    return rows.select(
+        "doc_id",
+        "n_runs",
+        F.col("r.s").alias("start"),
+        (-F.col("r.l")).alias("length"),
+        F.col("r.p").alias("period"),
+        F.expr("-1000 * r.l div r.p").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
