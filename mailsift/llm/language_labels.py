@@ -16,6 +16,8 @@ has a language to learn from.
 
 from __future__ import annotations
 
+import functools
+import pickle
 import re
 import zlib
 from collections import Counter
@@ -34,7 +36,7 @@ DOCUMENTS, PASSAGES, WORDS = 100, 4, 32
 #: Rows of the table of weights: features share them by their hashes.
 ROWS = 1 << 16
 #: Words that a task remembers, and words that are labelled as one chain.
-MOST_WORDS, CHAIN = 200_000, 128
+MOST_WORDS, CHAIN = 400_000, 128
 #: A lexicon holds words seen this often, nine times in ten in its language.
 FREQUENT = 3
 STEPS, RATE, PENALTY = 30, 0.3, 1e-5
@@ -47,14 +49,28 @@ def letters(word: bytes) -> str:
     return _NOT_LETTERS.sub("", word.lower().decode(errors="ignore"))
 
 
+class _Rows(dict):
+    """Part of a word to its row in the table of weights."""
+
+    def __missing__(self, part: str) -> int:
+        if len(self) > MOST_WORDS:
+            self.clear()
+        self[part] = row = zlib.crc32(part.encode()) % ROWS
+        return row
+
+
+_row = _Rows().__getitem__
+
+
 def features(word: str, lexicon: dict[str, int]) -> list[int]:
     """Rows of the table of weights that a word takes part in."""
     marked = f"^{word}$"
-    parts = [f"<{word[:k]}" for k in (1, 2, 3)] + [f"{word[-k:]}>" for k in (2, 3, 4)]
-    parts += [marked[i : i + n] for n in (2, 3) for i in range(len(marked) - n + 1)]
+    parts = ["<" + word[:1], "<" + word[:2], "<" + word[:3], word[-2:] + ">", word[-3:] + ">", word[-4:] + ">"]
+    parts += map("".join, zip(marked, marked[1:]))
+    parts += map("".join, zip(marked, marked[1:], marked[2:]))
     if word in lexicon:
         parts.append(f"lexicon {lexicon[word]}")
-    return [zlib.crc32(p.encode()) % ROWS for p in parts]
+    return [*map(_row, parts)]
 
 
 @dataclass
@@ -177,18 +193,19 @@ class _Labeller:
 
     def forget(self) -> None:
         self.places: dict[bytes, int] = {}  # -1: no letters
+        self.plain: dict[str, int] = {}  # the same by letters
         self.scores = np.zeros((0, len(self.model.languages)), np.float32)
 
     def _learn(self, words: list[list[bytes]]) -> None:
-        new = {w for text in words for w in text if w not in self.places}
-        listed, at = [], len(self.scores)
+        new = set().union(*words).difference(self.places)
+        listed, first = [], len(self.scores)
         for w in new:
-            if plain := letters(w):
+            plain = letters(w)
+            at = self.plain.get(plain) if plain else -1
+            if at is None:
+                self.plain[plain] = at = first + len(listed)
                 listed.append(features(plain, self.model.lexicon))
-                self.places[w] = at
-                at += 1
-            else:
-                self.places[w] = -1
+            self.places[w] = at
         if listed:
             rows, counts = np.array([r for x in listed for r in x]), np.array([len(x) for x in listed])
             self.scores = np.concatenate([self.scores, _scores(self.model.weights, rows, counts).astype(np.float32)])
@@ -219,6 +236,12 @@ class _Labeller:
             at += n
 
 
+@functools.lru_cache(maxsize=1)
+def _labeller(model: bytes) -> _Labeller:
+    """The labeller of a pickled field; a Python worker keeps it over its tasks."""
+    return _Labeller(pickle.loads(model))
+
+
 def _parts(belief: np.ndarray, languages: list[str]) -> list[dict]:
     """Stretches of words with one language."""
     best = belief.argmax(axis=1)
@@ -234,9 +257,11 @@ def predict(docs: DataFrame, model: Field, parts: bool = False) -> DataFrame:
     """
     short_batches(docs.sparkSession)
     kind = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
+    stored_model = pickle.dumps(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labeller = _Labeller(model)
+        labeller = _labeller(stored_model)
+        model = labeller.model
         for batch in batches:
             texts = [(x.as_buffer().to_pybytes() if x.is_valid and model.languages else b"").split() for x in batch.column("text").cast(pa.large_binary())]
             names, scores, stretches = [], [], []
