@@ -256,6 +256,30 @@ def merge_corpus(corpus: DataFrame, uploads: DataFrame) -> DataFrame:
     return merge_approved(corpus, approved_uploads(uploads))
 
 
+def decided_uploads(uploads: DataFrame) -> DataFrame:
+    """filename, msg_id, label and content of the current uploads that were judged legitimate (0) or phishing (1)."""
+    decision = normalised_decision(F.col("decision"))
+    current = latest_uploads(uploads).withColumn("folder", decision).where(F.col("folder").isin("legit", "phishing"))
+    return current.select(
+        "filename",
+        F.concat_ws("/", "folder", "filename").alias("msg_id"),
+        (F.col("folder") == "phishing").cast("int").alias("label"),
+        "content",
+    )
+
+
+def apply_decisions(corpus: DataFrame, decided: DataFrame, broadcast_keys: bool = False) -> DataFrame:
+    """The corpus with every decided message stored under its class, and under no other.
+
+    A decided message replaces the stored files of its name in both folders, so
+    one that changes its class leaves nothing behind. ``broadcast_keys`` as for
+    ``upsert_by_id``.
+    """
+    names = decided.select(F.explode(F.array(*[F.concat(F.lit(f), F.col("filename")) for f in ("legit/", "phishing/")])).alias("msg_id"))
+    kept = corpus.join(F.broadcast(names) if broadcast_keys else names, "msg_id", "left_anti")
+    return kept.select("msg_id", F.col("label").cast("int").alias("label"), "content").unionByName(decided.drop("filename"))
+
+
 # --------------------------------------------------------------------------
 # Corpus look-ups
 

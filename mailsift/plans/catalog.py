@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import curation, explain, lookalikes, model, parsing, profiles, signals
+from mailsift.operators import curation, explain, lookalikes, model, parsing, profiles, signals, trends, validation
 from mailsift.plans import jobs
 from mailsift.rules import load_rules
 from mailsift.session import output_dir
@@ -505,6 +505,46 @@ def archive_threat_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.archive_threat_profile(t.table("mbox_messages"), t.rules, t.model())
 
 
+def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every corpus message scored by a model that never saw its fold; accuracy per fold is stored."""
+    t = MailTables(spark, data_dir)
+    return jobs.cross_validate_model(t.inputs(), t.out("cross_validate_model"))["scores"]
+
+
+def retrain_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of a model refitted after the reviews, and of the stored one, on the same messages."""
+    t = MailTables(spark, data_dir)
+    return jobs.retrain_with_reviews(t.table("corpus_files"), t.table("review_uploads"), t.rules, t.model(),
+                                     t.out("retrain_with_reviews"))
+
+
+def threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missed phishing and false alarms of the stored model at every whole percent of probability."""
+    return validation.threshold_tradeoff(_scored_v1(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Campaigns and trends
+
+
+def phishing_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phishing messages grouped by the addresses and subjects that they share."""
+    t = MailTables(spark, data_dir)
+    return jobs.phishing_campaigns(t.decoded(bodies=False, label=1), t.out("phishing_campaigns"))
+
+
+def sender_reputation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of each sending domain's archived mail that the stored model calls phishing."""
+    t = MailTables(spark, data_dir)
+    return trends.sender_reputation_trend(trends.monthly_inputs(t.table("mbox_messages"), t.rules), t.model())
+
+
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's archived mail lies from what the stored model was scaled on."""
+    t = MailTables(spark, data_dir)
+    return trends.model_input_drift(trends.monthly_inputs(t.table("mbox_messages"), t.rules), t.model())
+
+
 # --------------------------------------------------------------------------
 # Explanations
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import curation, explain, model, profiles, signals
+from mailsift.operators import campaigns, curation, explain, model, profiles, signals, validation
 from mailsift.operators.parsing import (
     decode_mailbox_view,
     decode_messages,
@@ -145,7 +146,48 @@ def train_evaluate_model(features: DataFrame, out_dir: str, test_fraction: float
         store(model.classification_report(scored), "report"),
     )
     return {"report": report, "confusion": confusion, "misclassified": misclassified, "audit": audit,
-            "model": table, "split": split}
+            "model": table, "split": split, "inputs": inputs}
+
+
+def cross_validate_model(inputs: DataFrame, out_dir: str, folds: int = 5, seed: int = 42) -> dict:
+    """Score every message with a model that was fitted without its fold; store the scores and a report per fold.
+
+    ``inputs`` is ``model_inputs`` output. Scalers and class weights of all
+    folds come from one pass; the models are fitted side by side.
+    """
+    inputs = corpus_io.store_table(inputs, _path(out_dir, "decoded_inputs"))
+    dealt = corpus_io.store_table(validation.assign_folds(inputs, folds, seed), _path(out_dir, "folds"))
+
+    def fit(fold: int, part: validation.TrainingPart) -> model.LinearModel:
+        rows = dealt.withColumn("split", F.when(F.col("fold") == fold, "test").otherwise("train"))
+        scaled = model.standardize_features(rows, scaler=part.scaler, keep_label=True)
+        weights = dealt.sparkSession.createDataFrame([(k, *w) for k, w in part.weights.items()], "label int, n bigint, weight double")
+        return model.model_from_table(model.fit_classifier(scaled, None, weights, part.scaler), f"fold {fold}")
+
+    parts = validation.training_parts(dealt)
+    fitted = run_together(*[lambda f=fold, p=part: fit(f, p) for fold, part in parts.items()])
+    scores = corpus_io.store_table(validation.score_folds(dealt, dict(zip(parts, fitted))), _path(out_dir, "scores"))
+    report = scores.groupBy("fold").agg(F.count(F.lit(1)).alias("tested"), *validation.accuracy_measures())
+    return {"scores": scores, "report": corpus_io.store_table(report, _path(out_dir, "report")), "models": fitted}
+
+
+def retrain_with_reviews(corpus_files: DataFrame, uploads: DataFrame, rules: Rules, stored: model.LinearModel,
+                         out_dir: str) -> DataFrame:
+    """Apply review decisions to the corpus, refit on it, and judge both models on the same held-out messages.
+
+    Stores the reviewed corpus, its quarantine, the split and the refitted model.
+    """
+    decided = corpus_io.store_table(curation.decided_uploads(uploads), _path(out_dir, "decided"))
+    corpus = corpus_io.store_table(
+        curation.apply_decisions(corpus_files, decided, corpus_io.keys_fit_broadcast(decided)), _path(out_dir, "corpus")
+    )
+    trained = train_evaluate_model(store_features(corpus, rules, out_dir)["features"], out_dir)
+    models = {"refitted": model.model_from_table(trained["model"], "refitted"), "stored": replace(stored, version="stored")}
+    scored = model.score_messages(trained["inputs"].where(F.col("split") == "test"), models)
+    measures = scored.groupBy(F.col("model_version").alias("model")).agg(
+        F.count(F.lit(1)).alias("tested"), *validation.accuracy_measures()
+    )
+    return corpus_io.store_table(measures, _path(out_dir, "comparison"))
 
 
 # --------------------------------------------------------------------------
@@ -211,6 +253,11 @@ def write_messages(mbox: DataFrame, corpus_files: DataFrame, out_dir: str) -> Da
     )
 
 
+def phishing_campaigns(decoded: DataFrame, out_dir: str) -> DataFrame:
+    """The campaign of every phishing message; the steps of the search are stored under ``out_dir``."""
+    return campaigns.phishing_campaigns(decoded, lambda df, name: corpus_io.store_table(df, _path(out_dir, name)))
+
+
 # --------------------------------------------------------------------------
 # Explanations
 
