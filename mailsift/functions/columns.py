@@ -95,3 +95,15 @@ def url_netloc(href: Column) -> Column:
 def count_digits(text: Column) -> Column:
     """Number of characters of ``text`` that Python counts as digits."""
     return F.length(F.regexp_replace(text, "[^" + digit_class() + "]", ""))
+
+
+def after_first_line(content: Column) -> Column:
+    """The bytes that follow the first line break; none without one."""
+    # As text only to look for the line break: lengths are in bytes, so invalid text does no harm.
+    line = F.octet_length(F.substring_index(content.cast("string"), "\n", 1))
+    return F.substring(content, line + 2, F.octet_length(content))
+
+
+def without_envelope(content: Column) -> Column:
+    """A message's bytes without a leading ``From `` line."""
+    return F.when(content.cast("string").startswith("From "), after_first_line(content)).otherwise(content)

@@ -135,7 +135,7 @@ def _evidence_line(code: Column) -> Column:
             parts.append(F.lit(rest[:pos]))
             parts.append(fills[k])
             rest = rest[pos + len(k):]
-        line = F.concat(F.lit("- "), *parts)
+        line = F.concat(*parts)
         expr = F.when(code == key, line) if expr is None else expr.when(code == key, line)
     return expr
 
@@ -153,7 +153,7 @@ def evidence_prompts(details: DataFrame) -> DataFrame:
         _confidence().alias("confidence"),
     )
     verdict = F.when(F.col("predicted") == 1, F.lit("PHISHING")).otherwise(F.lit("LEGITIMATE"))
-    lines = F.array_join(F.transform("evidence", _evidence_line), "\n")
+    lines = F.array_join(F.transform("evidence", lambda code: F.concat(F.lit("- "), _evidence_line(code))), "\n")
     prompt = F.concat(
         F.lit("Verdict: "), verdict, F.lit(", confidence "), F.col("confidence").cast("string"), F.lit("%\nSubject: "),
         _quoted(F.col("subject")), F.lit("\nFrom: "), _quoted(F.col("sender")), F.lit("\nEvidence:\n"), lines,
@@ -248,18 +248,13 @@ def generate_narrations(prompts: DataFrame, make_generator: GeneratorFactory) ->
     )
 
 
-def evidence_summarizer() -> Callable[[str], str]:
-    """An offline generator: restates a prompt's verdict and evidence lines as prose.
-
-    It stands in where no language model is reachable and never invents evidence.
-    """
-
-    def generate(prompt: str) -> str:
-        verdict_line = next((ln for ln in prompt.splitlines() if ln.startswith("Verdict: ")), "Verdict: unknown")
-        evidence = [ln[2:] for ln in prompt.splitlines() if ln.startswith("- ")]
-        head = "The classifier judged this message " + verdict_line[len("Verdict: "):].lower() + "."
-        if not evidence:
-            return head
-        return head + " " + "; ".join(evidence) + "."
-
-    return generate
+def evidence_summaries(details: DataFrame) -> DataFrame:
+    """What ``generate_narrations`` returns, with replies that restate verdict and evidence, where no generator is at hand."""
+    verdict = F.when(F.col("predicted") == 1, F.lit("phishing")).otherwise(F.lit("legitimate"))
+    found = F.transform("_evidence", _evidence_line)
+    reply = F.format_string(
+        "The classifier judged this message %s with a confidence of %d%%: %s.", verdict, _confidence(), F.array_join(found, "; ")
+    )
+    return details.withColumn("_evidence", _evidence()).select(
+        "msg_id", reply.alias("reply"), F.lit("ok").alias("status"), F.lit(None).cast("string").alias("error")
+    )

@@ -569,9 +569,8 @@ def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def generate_narrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrations from the offline evidence summarizer for every verdict prompt."""
-    prompts = evidence_prompts(spark, data_dir)
-    return explain.generate_narrations(prompts, explain.evidence_summarizer)
+    """A narration of every verdict that restates its evidence; ``explain.generate_narrations`` takes a real generator."""
+    return explain.evidence_summaries(MailTables(spark, data_dir).details())
 
 
 # --------------------------------------------------------------------------

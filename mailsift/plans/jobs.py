@@ -291,12 +291,9 @@ def import_mailbox_archive(spark: SparkSession, archives: str, out_dir: str,
     """
     root = _path(out_dir, "messages")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = arrivals.unseen(batch.select(*mbox_io.KEY, "content"), root, batch_id)
-        split = mbox_io.split_envelopes(fresh, keep=mbox_io.KEY, balance=False)
-        arrivals.write_batch(split.withColumn("filename", mbox_io.eml_name(F.col("ordinal"))), root, batch_id)
-
-    arrivals.run_batches(arrivals.read_arrivals(spark, archives, max_files_per_trigger), handle, _path(out_dir, "_checkpoint"))
+    rows = arrivals.read_arrivals(spark, archives, max_files_per_trigger).select(*mbox_io.KEY, "content")
+    split = mbox_io.split_envelopes(arrivals.once(rows), keep=mbox_io.KEY, balance=False)
+    arrivals.store_batches(split.withColumn("filename", mbox_io.eml_name(F.col("ordinal"))), root, _path(out_dir, "_checkpoint"))
     stored = arrivals.read_batches(spark, root, f"{MESSAGE_SCHEMA}, error string")
     failed = stored.where("error is not null").groupBy("archive").agg(F.count(F.lit(1)).alias("failed_count"))
     return {
@@ -309,18 +306,16 @@ def stream_score_arrivals(spark: SparkSession, archives: str, rules: Rules, scor
                           max_files_per_trigger: int = arrivals.FILES_PER_BATCH) -> dict:
     """Score each distinct archived message once as it arrives; failures are set apart with their error.
 
-    Rows are scored where they are read; only their few numbers are compared with what is stored.
+    Rows are scored where they are read; only their few numbers are shuffled to drop repeats.
     """
     root = _path(out_dir, "scored")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch.select(*mbox_io.KEY, "content"), keep=mbox_io.KEY, envelope=True, balance=False)
-        inputs = decoded.select("*", *identity_columns()).select(*mbox_io.KEY, "error", *signals.feature_columns(rules))
-        inputs = inputs.withColumn("auth_score", (F.col("spf_pass") + F.col("dkim_pass") + F.col("dmarc_pass")).cast("int"))
-        scored = inputs.select(*mbox_io.KEY, "error", *model.score_columns(scoring))
-        arrivals.write_batch(arrivals.unseen(scored, root, batch_id), root, batch_id)
-
-    arrivals.run_batches(arrivals.read_arrivals(spark, archives, max_files_per_trigger), handle, _path(out_dir, "_checkpoint"))
+    rows = arrivals.read_arrivals(spark, archives, max_files_per_trigger).select(*mbox_io.KEY, "content")
+    decoded = decode_messages(rows, keep=mbox_io.KEY, envelope=True, balance=False)
+    inputs = decoded.select("*", *identity_columns()).select(*mbox_io.KEY, "error", *signals.feature_columns(rules))
+    inputs = inputs.withColumn("auth_score", (F.col("spf_pass") + F.col("dkim_pass") + F.col("dmarc_pass")).cast("int"))
+    scored = inputs.select(*mbox_io.KEY, "error", *model.score_columns(scoring))
+    arrivals.store_batches(arrivals.once(scored), root, _path(out_dir, "_checkpoint"))
     stored = arrivals.read_batches(spark, root, f"{SCORED_SCHEMA}, error string")
     return {
         "scored": stored.where("error is null").drop("error"),
@@ -333,12 +328,9 @@ def stream_triage_counts(spark: SparkSession, archives: str, out_dir: str,
     """Per-archive triage counts of all messages that have arrived so far."""
     root = _path(out_dir, "labels")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        view = decode_mailbox_view(batch.select(*mbox_io.KEY, "content"), keep=mbox_io.KEY, envelope=True, balance=False)
-        labels = view.select(*mbox_io.KEY, "labels")
-        arrivals.write_batch(arrivals.unseen(labels, root, batch_id), root, batch_id)
-
-    arrivals.run_batches(arrivals.read_arrivals(spark, archives, max_files_per_trigger), handle, _path(out_dir, "_checkpoint"))
+    rows = arrivals.read_arrivals(spark, archives, max_files_per_trigger).select(*mbox_io.KEY, "content")
+    view = decode_mailbox_view(rows, keep=mbox_io.KEY, envelope=True, balance=False)
+    arrivals.store_batches(arrivals.once(view.select(*mbox_io.KEY, "labels")), root, _path(out_dir, "_checkpoint"))
     labels = arrivals.read_batches(spark, root, "archive string, ordinal bigint, labels array<string>")
     return labels.groupBy("archive").agg(*curation.triage_totals())
 

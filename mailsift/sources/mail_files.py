@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions import columns as C
 from mailsift.session import checkpoint_root
 from mailsift.sources.corpus import scan_messages
 from mailsift.sources.mbox import eml_name
@@ -86,9 +87,7 @@ def split_archives(spark: SparkSession, path: str) -> DataFrame:
     ends a message and without it. Lines written as ``>From `` stay so.
     """
     records = _archive_records(spark, path)
-    # As text only to look for line breaks: lengths are in bytes, so invalid text does no harm.
-    envelope = F.octet_length(F.substring_index(F.col("content").cast("string"), "\n", 1))
-    body = records.select("name", "ordinal", "last", F.substring("content", envelope + 2, F.octet_length("content")).alias("content"))
+    body = records.select("name", "ordinal", "last", C.after_first_line(F.col("content")).alias("content"))
     # The empty line's break is part of the separator, except at the end of a file.
     size, line_break = F.octet_length("content"), F.lit("\n").cast("binary")
     ends_empty = (F.col("content") == line_break) | (F.substring("content", size - 1, F.lit(2)) == F.lit("\n\n").cast("binary"))

@@ -18,10 +18,23 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailsift.functions import columns as C
 from mailsift.operators.parsing import split_envelopes
 
 KEY = ("archive", "ordinal")
 
+# Most rows of keys that are broadcast to the tasks that read messages (about 100 MB); beyond it Spark plans the join.
+MAX_BROADCAST_KEYS = 2_000_000
+
+# Archives for which tasks are told where their first messages end; in further ones, all headers are checked.
+MAX_BOUNDED_ARCHIVES = 1_000_000
+
+
+def _small(keys: DataFrame) -> DataFrame:
+    """``keys``, to be broadcast if a bounded count shows that they are few enough."""
+    few = keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS
+    return F.broadcast(keys) if few else keys
+
 
 def distinct_messages(rows: DataFrame) -> DataFrame:
     """One row per ``(archive, ordinal)``; repeated deliveries collapse to one."""
@@ -51,14 +64,16 @@ def scan_mbox(mbox: DataFrame) -> DataFrame:
 
 
 def named_rows(mbox: DataFrame) -> DataFrame:
-    """Every delivered row with its envelope removed and its 1-based name; copies are kept.
+    """The rows whose messages keep their 1-based names when all archives are stored in one folder.
 
-    Meant for :func:`named_for_corpus`, which picks one row per name anyway:
-    copies are identical, so that choice collapses them without a separate
-    de-duplication shuffle.
+    Messages of one ordinal have one name, and the archive that sorts last wins
+    it. That follows from the keys alone, so only the winners' bytes are
+    fetched; their envelopes are removed without decoding them. Copies are
+    kept, see :func:`named_for_corpus`.
     """
-    split = split_envelopes(mbox.select(*KEY, "content"), keep=KEY)
-    return split.select("archive", "ordinal", eml_name(F.col("ordinal")).alias("filename"), "content")
+    last = mbox.groupBy("ordinal").agg(F.max("archive").alias("archive"))
+    rows = mbox.select(*KEY, "content").join(_small(last), list(KEY), "left_semi")
+    return rows.select(*KEY, eml_name(F.col("ordinal")).alias("filename"), C.without_envelope(F.col("content")).alias("content"))
 
 
 def failed_per_archive(scanned: DataFrame) -> DataFrame:
@@ -69,12 +84,8 @@ def failed_per_archive(scanned: DataFrame) -> DataFrame:
     )
 
 
-def archive_head(mbox: DataFrame, limit: int = 200) -> DataFrame:
-    """First ``limit`` good messages of each archive with gapless 0-based names.
-
-    Every delivered row is checked before de-duplication. Copies share an
-    ordinal and therefore a ``dense_rank``, so ranking the good rows of an
-    archive numbers its distinct good messages without gaps.
+def _first_ordinals(rows: DataFrame, limit: int, salts: int) -> DataFrame:
+    """Rows with one of the ``limit`` smallest ordinals of their archive, and its rank from 1 as ``_rn``.
 
     The top-k runs in two levels so that no task receives more than about
     ``limit * sqrt(tasks)`` rows of one archive, however hot the archive is.
@@ -83,28 +94,40 @@ def archive_head(mbox: DataFrame, limit: int = 200) -> DataFrame:
     as a partial group limit in each reading task followed by a final limit
     per salt. The second level ranks the survivors per archive. Any of an
     archive's first ``limit`` messages is within the first ``limit`` of its
-    own salt group, so the result is exact.
+    own salt group, so the result is exact. Copies share an ordinal and
+    therefore a ``dense_rank``.
     """
-    scanned = mbox.select(*KEY, "content")
-    # Tasks of the decode stage: the scan's splits, or the cores when the
-    # decode spreads a small scan over them. Counting a scan's splits runs no job.
-    tasks = max(scanned.rdd.getNumPartitions(), mbox.sparkSession.sparkContext.defaultParallelism)
-    salts = max(1, math.isqrt(tasks))
-    checked = split_envelopes(scanned, keep=KEY)
-    good = checked.where(F.col("error").isNull()).drop("error")
     by_salt = Window.partitionBy("archive", "_salt").orderBy("ordinal")
     survivors = (
-        good.withColumn("_salt", F.spark_partition_id() % F.lit(salts))
+        rows.withColumn("_salt", F.spark_partition_id() % F.lit(salts))
         .withColumn("_rs", F.dense_rank().over(by_salt))
         .where(F.col("_rs") <= limit)
         .drop("_salt", "_rs")
     )
     by_archive = Window.partitionBy("archive").orderBy("ordinal")
-    ranked = (
-        survivors.withColumn("_rn", F.dense_rank().over(by_archive))
-        .where(F.col("_rn") <= limit)
-        .dropDuplicates(list(KEY))
-    )
+    return survivors.withColumn("_rn", F.dense_rank().over(by_archive)).where(F.col("_rn") <= limit)
+
+
+def archive_head(mbox: DataFrame, limit: int = 200) -> DataFrame:
+    """First ``limit`` good messages of each archive with gapless 0-based names.
+
+    Only an encoded word can make a message fail, so one without ``=?`` is good
+    for sure. Once an archive has ``limit`` of these, later messages can't be
+    among its first: they are left out where they are read, and only the
+    others have their headers checked.
+    """
+    scanned = mbox.select(*KEY, "content")
+    # Tasks of the decode stage: the scan's splits, or the cores when the
+    # decode spreads a small scan over them. Counting a scan's splits runs no job.
+    tasks = max(scanned.rdd.getNumPartitions(), mbox.sparkSession.sparkContext.defaultParallelism)
+    salts = max(1, math.isqrt(tasks))
+    sure = scanned.where(~F.col("content").cast("string").contains("=?")).select(*KEY)
+    last = _first_ordinals(sure, limit, salts).where(F.col("_rn") == limit)
+    last = last.groupBy("archive").agg(F.max("ordinal").alias("_last")).limit(MAX_BOUNDED_ARCHIVES)
+    candidates = scanned.join(F.broadcast(last), "archive", "left").where(F.coalesce(F.col("ordinal") <= F.col("_last"), F.lit(True)))
+    checked = split_envelopes(candidates.drop("_last"), keep=KEY, balance=False)
+    good = checked.where(F.col("error").isNull()).drop("error")
+    ranked = _first_ordinals(good, limit, salts).dropDuplicates(list(KEY))
     rank = (F.col("_rn") - 1).cast("int")
     return ranked.select(
         "archive",

@@ -1,7 +1,7 @@
 """Archived mail as a stream: ingest, score and count messages as they arrive.
 
-A message is stored once, however often and however late it is delivered: each micro-batch is compared with the keys
-that earlier batches have stored, so age decides nothing. The checkpoint folder holds the source's offsets; every
+A message is stored once, however often and however late it is delivered: the keys of all messages are kept as
+streaming state, so age decides nothing. The checkpoint folder holds that state and the source's offsets; every
 output is written per micro-batch into its own ``batch_id=N`` folder with overwrite, so a batch replayed after a
 failure replaces its own files and a restart neither loses nor duplicates rows.
 """
@@ -9,10 +9,8 @@ failure replaces its own files and a restart neither loses nor duplicates rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from mailsift.sources.tables import SCHEMAS
@@ -30,11 +28,15 @@ def read_arrivals(spark: SparkSession, path: str, max_files_per_trigger: int = F
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def unseen(rows: DataFrame, stored: str, batch_id: int) -> DataFrame:
-    """One row per message of a micro-batch that no earlier batch has stored under ``stored``."""
-    keys = "archive string, ordinal bigint, batch_id bigint"
-    seen = read_batches(rows.sparkSession, stored, keys).where(F.col("batch_id") < batch_id)
-    return rows.dropDuplicates(list(KEY)).join(seen.select(*KEY), list(KEY), "left_anti")
+def once(rows: DataFrame) -> DataFrame:
+    """One row per message of a stream, however often and however late it is delivered.
+
+    The keys of all messages so far are streaming state without a time limit:
+    each task looks up the keys of its own rows, so a batch costs the same
+    whether it is an early or a late one. Rows go through a shuffle; callers
+    reduce them to what they store first.
+    """
+    return rows.dropDuplicates(list(KEY))
 
 
 def batch_folder(root: str, batch_id: int) -> str:
@@ -57,10 +59,10 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process every row available now, batch by batch, and wait until done."""
+def store_batches(stream: DataFrame, root: str, checkpoint: str) -> None:
+    """Store every row available now under ``root``, batch by batch, and wait until done."""
     query = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, root, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -79,9 +79,21 @@ def test_archive_head_limits_within_tasks_before_each_shuffle(spark, sf001):
     limits = [body for name, body in plan_nodes(plan) if name.startswith("WindowGroupLimit")]
     partial = [b for b in limits if re.search(r"dense_rank\(ordinal#\d+L?\), 200, Partial", b)]
     final = [b for b in limits if re.search(r"dense_rank\(ordinal#\d+L?\), 200, Final", b)]
-    assert len(partial) == 2 and len(final) == 2
-    for body in planned_shuffles(plan):
-        assert "hashpartitioning(archive#" in body
+    # Two levels among the messages that are good for sure, and two among those whose headers were checked.
+    assert len(partial) == 4 and len(final) == 4
+    shuffles = planned_shuffles(plan)
+    assert all("hashpartitioning(archive#" in body or "content#" not in body for body in shuffles)
+    names = [name for name, _ in plan_nodes(plan)]
+    assert "BroadcastHashJoin" in " ".join(names[: next(i for i, n in enumerate(names) if n.startswith("MapInArrow"))])
+
+
+def test_named_archives_are_chosen_by_their_keys_alone(spark, sf001):
+    from mailsift.sources import mbox
+    from mailsift.sources.tables import read_table
+
+    plan = formatted_plan(mbox.named_rows(read_table(spark, sf001, "mbox_messages")))
+    assert "MapInArrow" not in plan and "BroadcastHashJoin" in plan
+    assert all("content#" not in body for body in planned_shuffles(plan))
 
 
 def test_checked_upsert_filters_stored_rows_without_shuffling_them(spark, sf001):

@@ -126,3 +126,19 @@ def test_a_folder_table_and_a_file_table_give_the_same(spark, sf001, arrival_dir
         for kind, path in paths.items()
     }
     assert found["file"] == found["folder"] and found["file"]
+
+
+def test_a_late_batch_reads_no_stored_rows(spark, arrival_dirs):
+    """Stored batches can be moved away: only the checkpoint tells which messages are known."""
+    root, staged = arrival_dirs
+    inbox, out = os.path.join(root, "late", "inbox"), os.path.join(root, "late", "out")
+    os.makedirs(inbox)
+    shutil.copy(staged[0], inbox)
+    jobs.stream_triage_counts(spark, inbox, out)
+    os.rename(os.path.join(out, "labels"), os.path.join(out, "archived"))
+    shutil.copy(staged[0], os.path.join(inbox, "again.parquet"))
+    shutil.copy(staged[1], inbox)
+    fresh = jobs.stream_triage_counts(spark, inbox, out).agg(F.sum("total")).first()[0]
+    first, both = (len({tuple(k.values()) for p in paths for k in pq.read_table(p, columns=["archive", "ordinal"]).to_pylist()})
+                   for paths in (staged[:1], staged[:2]))
+    assert fresh == both - first > 0
