@@ -15,7 +15,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import curation, explain, lookalikes, model, parsing, profiles, signals, trends, validation
+from mailsift.operators import (
+    curation,
+    explain,
+    lookalikes,
+    model,
+    near_domains,
+    parsing,
+    profiles,
+    signals,
+    trends,
+    validation,
+)
 from mailsift.plans import jobs
 from mailsift.rules import load_rules
 from mailsift.session import output_dir
@@ -25,6 +36,9 @@ from mailsift.sources.tables import read_table, table_path
 
 DEFAULT_MODEL_VERSION = "v1"
 
+# Brand domains that are tested one by one within a projection.
+MAX_PLANNED_BRANDS = 500
+
 
 class MailTables:
     """The mail tables of one data folder and what the jobs derive from them."""
@@ -191,7 +205,11 @@ def reply_to_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homograph_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders near a brand's domain; a long list of brands is joined instead of written into the plan."""
     t = MailTables(spark, data_dir)
+    brands = t.table("brand_domains")
+    if brands.limit(MAX_PLANNED_BRANDS + 1).count() > MAX_PLANNED_BRANDS:
+        return near_domains.homograph_domains(t.decoded(bodies=False), brands)
     return signals.homograph_domains(t.decoded(bodies=False), t.rules)
 
 
@@ -533,6 +551,12 @@ def phishing_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.phishing_campaigns(t.decoded(bodies=False, label=1), t.out("phishing_campaigns"))
 
 
+def trusted_sender_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived senders whose domain imitates one that legitimate mail comes from."""
+    t = MailTables(spark, data_dir)
+    return near_domains.trusted_sender_lookalikes(t.table("corpus_files"), t.table("mbox_messages"))
+
+
 def sender_reputation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of each sending domain's archived mail that the stored model calls phishing."""
     t = MailTables(spark, data_dir)
