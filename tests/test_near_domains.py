@@ -45,10 +45,12 @@ def test_a_hundred_thousand_brands(spark):
     table = spark.createDataFrame(brands, "ord int, brand string, domain string")
     names = spark.createDataFrame([(d,) for d in domains], "name string")
     found = {r["name"]: r["near_domain"] for r in near_domains.deciding_brands(names, table).collect()}
-    ordered = [d for _, _, d in brands]
-    for name in domains[::7] + domains[-3:]:
-        close = [d for d in ordered if abs(len(d) - len(name)) <= 2 or name.endswith(d)]
-        assert found.get(name) == rules_by_hand.homograph(name, close)[1]
+    close = names.crossJoin(table).where("name != '' and levenshtein(name, domain, 2) >= 0").collect()
+    owners = {d: i for i, _, d in reversed(brands)}
+    for name in domains:
+        near = min(((r["ord"], 1, r["domain"]) for r in close if r["name"] == name), default=None)
+        own = min(((owners[d], 0, None) for k in range(len(name.split("."))) if (d := ".".join(name.split(".")[k:])) in owners), default=None)
+        assert found.get(name) == (min(x for x in (near, own) if x)[2] if near or own else None)
 
 
 def test_trusted_sender_lookalikes(spark, mail_dir):
