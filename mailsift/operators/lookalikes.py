@@ -1,6 +1,6 @@
 """Lookalike sender domains: nearest brand domain by edit distance.
 
-The brand dictionary is small and size-checked (see ``rules``), so each
+The brand dictionary is small, so each
 sender domain is compared with every brand domain inside one projection:
 no shuffle, no join, and a hot sender domain costs no more than any other.
 """

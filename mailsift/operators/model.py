@@ -2,7 +2,7 @@
 
 A stored model is a small table: one row per input with the scaler's mean and
 scale and the coefficient, plus the intercept. Scoring embeds that table in
-the plan as literals (its size is checked), so every score, contribution and
+the plan as literals, so every score, contribution and
 comparison is a projection of the input rows with no join or shuffle.
 """
 
