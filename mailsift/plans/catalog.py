@@ -557,6 +557,12 @@ def trusted_sender_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_domains.trusted_sender_lookalikes(t.table("corpus_files"), t.table("mbox_messages"))
 
 
+def spoofed_domain_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived messages that fail authentication although most mail of their domain passes."""
+    t = MailTables(spark, data_dir)
+    return jobs.spoofed_domain_messages(t.table("mbox_messages"), t.out("spoofed_domain_messages"))
+
+
 def sender_reputation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of each sending domain's archived mail that the stored model calls phishing."""
     t = MailTables(spark, data_dir)

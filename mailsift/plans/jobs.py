@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import campaigns, curation, explain, model, profiles, signals, validation
+from mailsift.operators import campaigns, curation, explain, forgery, model, profiles, signals, validation
 from mailsift.operators.parsing import (
     decode_mailbox_view,
     decode_messages,
@@ -258,6 +258,12 @@ def phishing_campaigns(decoded: DataFrame, out_dir: str) -> DataFrame:
     return campaigns.phishing_campaigns(decoded, lambda df, name: corpus_io.store_table(df, _path(out_dir, name)))
 
 
+def spoofed_domain_messages(mbox: DataFrame, out_dir: str) -> DataFrame:
+    """Archived messages with a probably forged sender domain; what was checked is stored under ``out_dir``."""
+    mail = forgery.authenticated_mail(mbox)
+    return forgery.spoofed_domain_messages(mail, lambda df, name: corpus_io.store_table(df, _path(out_dir, name)))
+
+
 # --------------------------------------------------------------------------
 # Explanations
 
