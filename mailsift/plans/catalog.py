@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mailsift.operators import (
     curation,
     explain,
+    link_hosts,
     lookalikes,
     model,
     near_domains,
@@ -557,6 +558,12 @@ def trusted_sender_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_domains.trusted_sender_lookalikes(t.table("corpus_files"), t.table("mbox_messages"))
 
 
+def lookalike_link_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosts in corpus links that imitate a brand's domain."""
+    t = MailTables(spark, data_dir)
+    return link_hosts.lookalike_link_hosts(t.decoded(), t.rules)
+
+
 def spoofed_domain_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived messages that fail authentication although most mail of their domain passes."""
     t = MailTables(spark, data_dir)
