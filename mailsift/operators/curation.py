@@ -85,7 +85,8 @@ def mailbox_labels(mbox: DataFrame) -> DataFrame:
     )
 
 
-def _skipped() -> Column:
+def skipped() -> Column:
+    """Whether the mail provider put a message, by its ``labels``, among spam or trash."""
     return F.arrays_overlap(F.col("labels"), F.array(*[F.lit(x) for x in SKIP_LABELS]))
 
 
@@ -95,7 +96,7 @@ def triage_messages(labels: DataFrame) -> DataFrame:
         "archive",
         "ordinal",
         eml_name(F.col("ordinal")).alias("filename"),
-        F.when(_skipped(), F.lit("skip")).otherwise(F.lit("review")).alias("route"),
+        F.when(skipped(), F.lit("skip")).otherwise(F.lit("review")).alias("route"),
         F.when(F.col("labelled"), F.array_join("labels", ", ")).otherwise(F.lit("(no labels)")).alias("detail"),
     )
 
@@ -104,8 +105,8 @@ def triage_totals() -> list[Column]:
     """Aggregates over ``labels``: total, spam or trash, likely legitimate and unlabelled messages."""
     return [
         F.count(F.lit(1)).alias("total"),
-        F.count_if(_skipped()).alias("spam_trash"),
-        F.count_if(~_skipped() & (F.size("labels") > 0)).alias("likely_legit"),
+        F.count_if(skipped()).alias("spam_trash"),
+        F.count_if(~skipped() & (F.size("labels") > 0)).alias("likely_legit"),
         F.count_if(F.size("labels") == 0).alias("unlabelled"),
     ]
 

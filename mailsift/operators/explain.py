@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from mailsift.functions import columns as C
 from mailsift.operators import signals as S
+from mailsift.operators.curation import skipped
 from mailsift.operators.model import LinearModel, score_columns
 from mailsift.operators.parsing import good_rows, with_identities
 from mailsift.rules import Rules
+from mailsift.sources.mbox import KEY
 
 # Generators defined here run on executors that need not have this package.
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
@@ -58,13 +60,15 @@ TEMPLATE_REASONS = {
 TEMPLATE_DEFAULT = "small signals add up"
 
 
-def scored_details(decoded: DataFrame, rules: Rules, model: LinearModel, keep=("msg_id", "label")) -> DataFrame:
+def scored_details(decoded: DataFrame, rules: Rules, model: LinearModel, keep=("msg_id", "label"), failed=False) -> DataFrame:
     """Decodable messages with the fields explanations cite and the model's verdict.
 
     One projection over the decoded rows: features, hits, verdicts and score.
+    With ``failed``, messages that don't decode stay; what the model says of
+    them has no meaning, so keep ``error`` to tell them apart.
     """
     text = F.lower(F.concat(F.coalesce("subject", F.lit("")), F.lit(" "), F.coalesce("body", F.lit(""))))
-    base = with_identities(good_rows(decoded)).select(
+    base = with_identities(decoded if failed else good_rows(decoded)).select(
         *keep,
         "subject",
         "sender",
@@ -186,6 +190,21 @@ def template_explanations(details: DataFrame, keep=()) -> DataFrame:
     return staged.select("msg_id", "verdict", "confidence", "reasons", sentence.alias("sentence"), *keep)
 
 
+def threat_report(details: DataFrame) -> DataFrame:
+    """Messages outside spam and trash that the model calls phishing, with evidence and explanation; and failed ones.
+
+    ``details`` is :func:`scored_details` with archive, ordinal, labels,
+    actual_domain and error kept. A failed message has its ``error`` and
+    nothing else.
+    """
+    ok = F.col("error").isNull()
+    flagged = details.where(~ok | ((F.col("predicted") == 1) & F.coalesce(~skipped(), F.lit(True))))
+    staged = flagged.select("*", F.struct(*KEY).alias("msg_id"), _evidence().alias("evidence"))
+    shown = ("sender", "actual_domain", "subject", "probability", "evidence")
+    told = template_explanations(staged, keep=(*KEY, *shown, "error")).withColumnRenamed("sentence", "explanation")
+    return told.select(*KEY, *[F.when(ok, F.col(c)).alias(c) for c in (*shown, "explanation")], "error")
+
+
 def latest_replies(replies: DataFrame) -> DataFrame:
     """The latest narration reply per message (ties to the greatest reply, nulls last)."""
     latest = replies.groupBy("msg_id").agg(

@@ -19,11 +19,15 @@ def link_host(url: Column) -> Column:
     return F.lower(F.regexp_replace(host, r":[0-9]+$", ""))
 
 
-def message_hosts(decoded: DataFrame) -> DataFrame:
-    """One row (label, host) for each host that a decodable message links to, in its plain text or in HTML anchors."""
+def linked_hosts() -> Column:
+    """The hosts that a decoded message links to, in its plain text or in HTML anchors, each once."""
     hrefs = F.transform(F.coalesce("anchors", F.array().cast("array<struct<href:string,text:string>>")), lambda a: a["href"])
-    hosts = F.array_distinct(F.transform(F.concat(links(), hrefs), link_host))
-    return good_rows(decoded).select("label", F.explode(hosts).alias("host")).where("host != ''")
+    return F.array_remove(F.array_distinct(F.transform(F.concat(links(), hrefs), link_host)), "")
+
+
+def message_hosts(decoded: DataFrame) -> DataFrame:
+    """One row (label, host) for each host that a decodable message links to."""
+    return good_rows(decoded).select("label", F.explode(linked_hosts()).alias("host"))
 
 
 def lookalike_link_hosts(decoded: DataFrame, rules: Rules) -> DataFrame:

@@ -38,6 +38,7 @@ _IDENTITY_FIELDS = [
 _BODY_FIELDS = [("body", "string"), ("html_body", "string")]
 _ANCHOR_FIELDS = [("anchors", ANCHOR_TYPE)]
 _ERROR_FIELDS = [("error", "string")]
+_LABEL_FIELDS = [("labels", "array<string>")]
 _MAILBOX_FIELDS = [
     ("sender", "string"),
     ("subject", "string"),
@@ -114,13 +115,14 @@ def _decode_stage(df: DataFrame, keep, fields, decode, envelope=False):
 
 
 def decode_messages(raw: DataFrame, keep=("msg_id", "label"), bodies=True, anchors=True,
-                    envelope=False, balance=True) -> DataFrame:
+                    envelope=False, balance=True, labels=False) -> DataFrame:
     """Decode raw messages into header, identity and body columns.
 
     Output columns: ``keep``, then subject, sender, reply_to, auth_header,
     display_name, actual_address, reply_address, [body, html_body, [anchors]],
-    error. Text columns are null when ``error`` is set. ``balance`` spreads a
-    scanned input over the cores first (see :func:`spread`).
+    error, [labels]. Text columns are null when ``error`` is set. ``balance``
+    spreads a scanned input over the cores first (see :func:`spread`);
+    ``labels`` adds the mailbox labels.
     """
     fields = list(_IDENTITY_FIELDS)
     if bodies:
@@ -128,10 +130,13 @@ def decode_messages(raw: DataFrame, keep=("msg_id", "label"), bodies=True, ancho
         if anchors:
             fields += _ANCHOR_FIELDS
     fields += _ERROR_FIELDS
+    if labels:
+        fields += _LABEL_FIELDS
     want_bodies, want_anchors = bodies, bodies and anchors
 
     def decode(content):
-        return mime.parse_message(content, want_bodies, want_anchors)
+        row = mime.parse_message(content, want_bodies, want_anchors)
+        return row | {"labels": mime.mailbox_view(content)["labels"]} if labels else row
 
     return _decode_stage(_balanced(raw, keep, balance), keep, fields, decode, envelope)
 

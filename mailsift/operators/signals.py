@@ -59,7 +59,8 @@ def links() -> Column:
     return F.regexp_extract_all(_text("body"), F.lit(C.link_pattern()), 0)
 
 
-def _lower_text() -> Column:
+def lower_text() -> Column:
+    """Subject and body, joined by a blank, in lower case."""
     return F.lower(F.concat(_text("subject"), F.lit(" "), _text("body")))
 
 
@@ -212,7 +213,7 @@ def extract_links(decoded: DataFrame) -> DataFrame:
 
 def urgency_keywords(decoded: DataFrame, rules: Rules) -> DataFrame:
     """Hard and soft urgency terms found in subject and body."""
-    text = _lower_text()
+    text = lower_text()
     return (
         _prepared(decoded)
         .select("msg_id", term_hits(text, rules.hard_terms).alias("hard_hits"),
@@ -267,7 +268,7 @@ def feature_columns(rules: Rules) -> list[Column]:
 
 @lru_cache(maxsize=16)
 def _feature_columns(rules: Rules) -> tuple:
-    text = _lower_text()
+    text = lower_text()
     return (
         *[_flag(verdict(m) == "pass").alias(f"{m}_pass") for m in MECHANISMS],
         F.size(links()).alias("num_links"),

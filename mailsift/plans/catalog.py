@@ -570,6 +570,24 @@ def spoofed_domain_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.spoofed_domain_messages(t.table("mbox_messages"), t.out("spoofed_domain_messages"))
 
 
+def contact_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived messages that use a known correspondent's name from a domain new to that name."""
+    t = MailTables(spark, data_dir)
+    return jobs.contact_impersonation(t.table("mbox_messages"), t.out("contact_impersonation"))
+
+
+def hunt_known_phishing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived messages that share a sending address or a link host with confirmed phishing."""
+    t = MailTables(spark, data_dir)
+    return jobs.hunt_known_phishing(t.decoded(), t.table("mbox_messages"), t.out("hunt_known_phishing"))
+
+
+def suggest_urgency_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases that mark phishing in the corpus, with the phishing that the urgency terms miss."""
+    t = MailTables(spark, data_dir)
+    return jobs.suggest_urgency_terms(t.decoded(anchors=False), t.rules, t.out("suggest_urgency_terms"))
+
+
 def sender_reputation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly share of each sending domain's archived mail that the stored model calls phishing."""
     t = MailTables(spark, data_dir)
@@ -605,6 +623,12 @@ def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                                  t.out("explain_verdicts"))
 
 
+def mailbox_threat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived phishing that the mail provider left outside spam and trash, with evidence and an explanation."""
+    t = MailTables(spark, data_dir)
+    return jobs.mailbox_threat_report(t.table("mbox_messages"), t.rules, t.model(), t.out("mailbox_threat_report"))["report"]
+
+
 def generate_narrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A narration of every verdict that restates its evidence; ``explain.generate_narrations`` takes a real generator."""
     return explain.evidence_summaries(MailTables(spark, data_dir).details())

@@ -15,7 +15,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.operators import campaigns, curation, explain, forgery, model, profiles, signals, validation
+from mailsift.operators import (
+    campaigns,
+    contacts,
+    curation,
+    explain,
+    forgery,
+    hunting,
+    model,
+    phrases,
+    profiles,
+    signals,
+    validation,
+)
 from mailsift.operators.parsing import (
     decode_mailbox_view,
     decode_messages,
@@ -264,10 +276,47 @@ def spoofed_domain_messages(mbox: DataFrame, out_dir: str) -> DataFrame:
     return forgery.spoofed_domain_messages(mail, lambda df, name: corpus_io.store_table(df, _path(out_dir, name)))
 
 
+def contact_impersonation(mbox: DataFrame, out_dir: str) -> DataFrame:
+    """Archived messages under a known name from a new domain; the names' mail is stored under ``out_dir``."""
+    mail = contacts.named_mail(mbox)
+    return contacts.contact_impersonation(mail, lambda df, name: corpus_io.store_table(df, _path(out_dir, name)))
+
+
+def hunt_known_phishing(corpus: DataFrame, mbox: DataFrame, out_dir: str) -> DataFrame:
+    """Store and return what archived messages share with confirmed phishing; failed messages are stored beside it.
+
+    ``corpus`` holds decoded messages.
+    """
+    archived = hunting.archived_indicators(decode_messages(mbox.select(*mbox_io.KEY, "content"), keep=mbox_io.KEY, envelope=True))
+    return hunting.hunt(archived, hunting.known_bad(corpus), lambda df, name: corpus_io.store_table(df, _path(out_dir, name)))
+
+
+def suggest_urgency_terms(decoded: DataFrame, rules: Rules, out_dir: str) -> DataFrame:
+    """Phrases that mark phishing; the words of all messages are stored under ``out_dir``."""
+    words = phrases.word_table(decoded, rules)
+    return phrases.suggest_terms(words, lambda df, name: corpus_io.store_table(df, _path(out_dir, name)))
+
+
 # --------------------------------------------------------------------------
 # Explanations
 
 
+def mailbox_threat_report(mbox: DataFrame, rules: Rules, scoring: model.LinearModel, out_dir: str) -> dict:
+    """Store the ``report`` of phishing that the mail provider let through, and the ``failed`` messages with their error.
+
+    Messages are scored where they are read, and only those that one of the
+    two tables lists are shuffled.
+    """
+    decoded = decode_messages(mbox.select(*mbox_io.KEY, "content"), keep=mbox_io.KEY, envelope=True, labels=True)
+    details = explain.scored_details(decoded, rules, scoring, keep=(*mbox_io.KEY, "labels", "actual_domain", "error"), failed=True)
+    found = corpus_io.store_table(explain.threat_report(details).dropDuplicates(list(mbox_io.KEY)), _path(out_dir, "found"))
+    report, failed = run_together(
+        lambda: corpus_io.store_table(found.where("error is null").drop("error"), _path(out_dir, "report")),
+        lambda: corpus_io.store_table(found.where("error is not null").select(*mbox_io.KEY, "error"), _path(out_dir, "failed")),
+    )
+    return {"report": report, "failed": failed}
+
+
 def explain_verdicts(corpus_files: DataFrame, rules: Rules, scoring: model.LinearModel, replies: DataFrame,
                      out_dir: str) -> DataFrame:
     """Score every decodable message, store prompts and explanations, return verdicts."""
