@@ -7,7 +7,9 @@ can have in common are too few for any pair of documents below them. Surviving p
 One tree over a whole corpus would fit no worker, and unrelated documents fill its upper bitmaps. So documents are
 first dealt into families by minimum-hash bands: documents at the threshold share no band once in ``1 / MISS`` pairs,
 and families join what any shared band connects. Each family has its own tree. A family larger than ``TREE_SHINGLES``
-is cut into parts, and every two parts meet in a task of their own, so no pair is left out.
+is cut into parts with a tree each, and one document of the family is in all of them. In a large group of near copies
+that connects nearly everything. What isn't connected to the family's largest component then visits all parts, so no pair
+of documents in different components is left out.
 
 Documents with equal sets are one node throughout: a text with very many copies costs as much as one. Null texts and
 texts without words have empty sets and link with nothing. A null id is never a component's id unless all ids in it are
@@ -141,6 +143,51 @@ def sketch(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {kind}, content long, n_shingles long, node binary, bands array<long>")
 
 
+def compare(docs: DataFrame, places: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all nodes with linked sets within each (family, part, slice) of ``places``.
+
+    Where ``visits`` is 1 for some of the nodes, these are compared with the others only. ``text_of`` names a document
+    of ``docs`` with the node's set.
+    """
+
+    def run(table: pa.Table) -> pa.RecordBatch | None:
+        ids = table["node"].to_pylist()
+        sets = list(shingle_sets(table["text"], words))
+        bits = max(64, 1 << (8 * max(map(len, sets)) - 1).bit_length())
+        roots = Roots(range(len(ids)))
+        side = table["visits"].to_numpy()
+        sides = [np.flatnonzero(side == v) for v in np.unique(side)]
+        trees = [SignatureTree([sets[i] for i in side], bits) for side in sides]
+        join_trees(trees[0], trees[-1], sides[0][trees[0].order], sides[-1][trees[-1].order], percent, roots)
+        found = [(ids[i], ids[roots.find(i)]) for i in range(len(ids)) if roots.find(i) != i]
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"]) if found else None
+
+    texts = docs.select("doc_id", "text").withColumn("content", F.xxhash64("text"))
+    reps = places.withColumns({"__id": F.col("text_of.doc_id"), "__content": F.col("text_of.content")})
+    texts = texts.join(reps, (F.col("content") == F.col("__content")) & F.col("doc_id").eqNullSafe(F.col("__id")))
+    group = ["family", "part", "slice"]
+    return map_groups(texts.select(*group, "visits", "node", "text"), group, run, "a binary, b binary")
+
+
+def visits(members: DataFrame, roots: DataFrame, folder: str) -> DataFrame:
+    """Places for :func:`compare` where nodes outside of their family's largest component meet all parts of the family.
+
+    ``members`` (family, parts, part, node, n, text_of) are those of families with several parts, ``roots`` (node, root)
+    what is connected so far. The visitors are cut into slices of a tree's size. A family that is one component already
+    has no places.
+    """
+    members = stored(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), folder, "large")
+    sizes = members.groupBy("family", "root").agg(F.sum("n").alias("n")).groupBy("family")
+    sizes = sizes.agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("all"))
+    slices = F.ceil((F.col("all") - F.col("main.n")) / TREE_SHINGLES).cast("int")
+    open_families = stored(sizes.select("family", F.col("main.root").alias("main"), slices.alias("slices")).where("slices > 0"), folder, "open")
+    members = members.join(open_families, "family")
+    hosts = members.select("family", "part", F.explode(F.expr("sequence(0, slices - 1)")).alias("slice"), F.lit(0).alias("visits"), "node", "text_of")
+    others = members.where("root != main").withColumn("slice", F.pmod(F.xxhash64("node"), "slices").cast("int"))
+    guests = others.select("family", F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "slice", F.lit(1).alias("visits"), "node", "text_of")
+    return hosts.union(guests)
+
+
 def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links lead to) of every row of ``docs``.
 
@@ -159,31 +206,15 @@ def linked(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     families = components(near, f"{folder}/families")
 
     members = stored(nodes.drop("bands").join(families, "node").withColumnRenamed("root", "family"), folder, "members")
-    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / TREE_SHINGLES).cast("int").alias("parts"))
-    members = members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    reps = members.select("family", "parts", "part", "node", F.col("text_of.doc_id").alias("__id"), F.col("text_of.content").alias("__content"))
-    texts = docs.select("doc_id", "text").withColumn("content", F.xxhash64("text"))
-    texts = texts.join(reps, (F.col("content") == F.col("__content")) & F.col("doc_id").eqNullSafe(F.col("__id")))
-    texts = texts.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-    texts = texts.select("family", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "node", "text")
-
-    def compare(table: pa.Table) -> pa.RecordBatch | None:
-        ids = table["node"].to_pylist()
-        sets = list(shingle_sets(table["text"], words))
-        bits = max(64, 1 << (8 * max(map(len, sets)) - 1).bit_length())
-        roots = Roots(range(len(ids)))
-        part = table["part"].to_numpy()
-        sides = [np.flatnonzero(part == v) for v in np.unique(part)]
-        trees = [SignatureTree([sets[i] for i in side], bits) for side in sides]
-        if table["p"][0].as_py() == table["q"][0].as_py():
-            join_trees(trees[0], trees[0], sides[0][trees[0].order], sides[0][trees[0].order], percent, roots)
-        elif len(trees) == 2:
-            join_trees(*trees, *(s[t.order] for s, t in zip(sides, trees)), percent, roots)
-        found = [(ids[i], ids[roots.find(i)]) for i in range(len(ids)) if roots.find(i) != i]
-        return pa.RecordBatch.from_arrays([pa.array(x, pa.binary()) for x in zip(*found)], ["a", "b"]) if found else None
-
-    links = map_groups(texts, ["family", "p", "q"], compare, "a binary, b binary")
-    roots = components(links, f"{folder}/components")
+    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / TREE_SHINGLES).cast("int").alias("parts"), F.min("node").alias("lead"))
+    members = members.join(stored(parts, folder, "parts"), "family").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    everywhere = F.when(F.col("node") == F.col("lead"), F.expr("sequence(0, parts - 1)")).otherwise(F.array("part"))
+    places = members.select("family", F.explode(everywhere).alias("part"), F.lit(0).alias("slice"), F.lit(0).alias("visits"), "node", "text_of")
+    roots = components(compare(docs, places, words, percent), f"{folder}/components")
+    large = members.where("parts > 1")
+    if not large.isEmpty():
+        links = compare(docs, visits(large, roots, folder), words, percent)
+        roots = components(links.union(roots.select("node", "root")), f"{folder}/all-components")
     rows = sketches.select("doc_id", "n_shingles", "node").join(roots, "node", "left")
     rows = stored(rows.withColumn("root", F.coalesce("root", "node")), folder, "roots")
     # Stored, so that the join can divide a very large component among tasks.

@@ -56,16 +56,16 @@ def targets(sizes: Sequence[int], weights: Sequence[float], total: float, least:
 
 
 def plan(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, least: float = 0, most: float = 2,
-         seed: int = 0) -> tuple[DataFrame, DataFrame]:
+         seed: int = 0, row: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """The mixture of ``docs`` (doc_id, text, source).
 
     Returns the documents (doc_id, size, source_size, target, ``row``) and the schedule: pieces (time, row, doc_id,
-    pass, from_word, words) that in order of time, then from_word, are the mixture. ``weights`` go to the sources in
-    order of their names, repeating.
+    pass, from_word, words) that in order of time are the mixture. ``weights`` go to the sources in order of their
+    names, repeating. ``row`` gives each row a key of its own.
     """
     folder = new_folder(docs.sparkSession, "source-mix")
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("__text"))
-    rows = rows.withColumn("row", F.expr("uuid()"))
+    row = F.expr("uuid()") if row is None else row
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("__text"), row.alias("row"))
     rows = stored(rows.withColumn("__shuffled", F.xxhash64(F.lit(seed), "doc_id", "__text")), folder, "sizes")
     found = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
     found = sorted(found, key=lambda r: (r["source"] is None, r["source"] or ""))
@@ -113,17 +113,21 @@ def schedule(docs: DataFrame, blocks: Sequence[int], folder: str) -> DataFrame:
 
 
 def taken(docs: DataFrame) -> DataFrame:
-    """How many words the mixture takes of each document, repeats counted."""
+    """How many words the mixture takes of each document, repeats counted, and the time that first serves it (or null)."""
     rows, mixed = plan(docs)
-    words = mixed.groupBy("row").agg(F.sum("words").alias("taken"))
+    words = mixed.groupBy("row").agg(F.sum("words").alias("taken"), F.min("time").alias("first_time"))
     rows = rows.join(words, "row", "left")
-    return rows.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    count = F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
+    return rows.select("doc_id", "size", "source_size", "target", count, "first_time")
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5) -> DataFrame:
-    """``docs`` with each document as often as the mixture begins it: once at least, so that none is lost."""
-    _, mixed = plan(docs, weights, share, least=1)
-    times = mixed.where("from_word = 0").groupBy(F.col("doc_id").alias("__id")).agg(F.countDistinct("pass").alias("__times"))
-    rows = docs.join(times, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
-    copies = F.explode(F.sequence(F.lit(1), F.coalesce("__times", F.lit(1)).cast("int")))
-    return rows.select(*docs.columns, copies.alias("__copy")).select(docs.columns)
+    """``docs`` in the order of the mixture, each document as often as that begins it: once at least, so that none is lost.
+
+    Texts without words come first. Written to files, each file is a stretch of the mixture.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), new_folder(docs.sparkSession, "mixed"), "rows")
+    _, mixed = plan(rows, weights, share, least=1, row=F.col("__row"))
+    begun = mixed.where("from_word = 0").select(F.col("row").alias("__begun"), F.col("time").alias("__time"))
+    ordered = rows.join(begun, F.col("__row") == F.col("__begun"), "left").orderBy("__time", "__row")
+    return ordered.select(docs.columns)

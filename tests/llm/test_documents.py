@@ -43,6 +43,20 @@ def test_a_family_larger_than_a_tree_keeps_its_links(docs, monkeypatch):
     assert by_id(signature_tree.linked(docs, 3, 90)) == whole
 
 
+def test_only_what_a_large_family_leaves_out_meets_all_its_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(signature_tree, "TREE_SHINGLES", 100)
+
+    def placed(n: int, apart: int) -> int:
+        """Places of a family of ``n`` nodes with ten shingles, of which the first ``apart`` are linked with none."""
+        rows = [(b"f", n // 10, i % (n // 10), b"%d" % i, 10, (i, i)) for i in range(n)]
+        schema = "family binary, parts int, part int, node binary, n long, text_of struct<doc_id:long,content:long>"
+        roots = spark.createDataFrame([(b"%d" % i, b"root") for i in range(apart, n)], "node binary, root binary")
+        return signature_tree.visits(spark.createDataFrame(rows, schema), roots, f"{tmp_path}/{n}-{apart}").count()
+
+    assert placed(200, 0) == 0
+    assert (placed(200, 5), placed(400, 5)) == (200 + 5 * 20, 400 + 5 * 40)
+
+
 @pytest.mark.parametrize("hot", [suffix_dedup.HOT, 5, 0])
 def test_repeated_passages_equal_a_scan_of_all_strings(docs, texts, hot, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "HOT", hot)
@@ -185,6 +199,21 @@ def test_mixture_meets_its_targets(docs, texts):
         taken[s] += r["taken"]
         assert r["taken"] <= 2 * r["size"] and r["source_size"] == sizes[s] and r["target"] == pytest.approx(target[s])
     assert all(abs(taken[s] - target[s]) <= 1 for s in names)
+    assert all((r["first_time"] is None) == (r["taken"] == 0) for r in found)
+
+
+def test_sources_alternate_in_the_mixture(spark):
+    """Each stretch of the mixture has its share of every source, and rows without an id of their own stay apart."""
+    rows = [(i if i % 3 else None, f"{i} " + "word " * 511, "abc"[i % 10 // 4], "x") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, time string").repartition(5)
+    mixed = source_mix.mix(docs, weights=(1, 1, 1), share=1)
+    assert mixed.dtypes == docs.dtypes
+    found = mixed.collect()
+    assert Counter(r["text"] for r in found) == Counter(t for _, t, _, _ in rows)
+    whole = Counter(r["source"] for r in found)
+    for k in range(0, 600, 100):
+        part = Counter(r["source"] for r in found[k : k + 100])
+        assert all(abs(part[s] - n / 6) <= 8 for s, n in whole.items())
 
 
 def test_schedule_serves_all_sources_evenly(spark, tmp_path):
