@@ -12,6 +12,7 @@ little-endian.
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -97,6 +98,44 @@ def read_segments(f: BinaryIO) -> Iterator[tuple[list[int | None], np.ndarray, D
         yield [int(d) if v else None for d, v in zip(docs, valid)], ends, DirectCodes(levels)
 
 
+class FileArray:
+    """An array within a file, of which only the items asked for are read."""
+
+    def __init__(self, f: BinaryIO, at: int, kind: str) -> None:
+        self.f, self.at, self.kind = f, at, np.dtype(kind)
+
+    def __getitem__(self, i: int | slice) -> np.ndarray | np.generic:
+        a, b = (i.start, i.stop) if isinstance(i, slice) else (i, i + 1)
+        self.f.seek(self.at + a * self.kind.itemsize)
+        found = np.frombuffer(self.f.read((b - a) * self.kind.itemsize), dtype=self.kind)
+        return found if isinstance(i, slice) else found[0]
+
+
+class TokenFile:
+    """The tokens of a file by their position in it; each takes a few short reads."""
+
+    def __init__(self, f: BinaryIO) -> None:
+        self.ends: list[int] = []
+        self.codes: list[DirectCodes] = []
+        size, at = f.seek(0, 2), 0
+        while at < size:
+            n_docs, n_tokens, n_levels = FileArray(f, at, "<i8")[0:3].tolist()
+            at += 24 + 17 * n_docs
+            levels = []
+            for _ in range(n_levels):
+                n = int(FileArray(f, at, "<i8")[0])
+                bits = at + 8 + n
+                ranks = bits + -(-n // 8)
+                levels.append((FileArray(f, at + 8, "u1"), FileArray(f, bits, "u1"), FileArray(f, ranks, "<u4")))
+                at = ranks + 4 * -(-(ranks - bits) // RANK_BYTES)
+            self.codes.append(DirectCodes(levels))
+            self.ends.append((self.ends or [0])[-1] + n_tokens)
+
+    def __getitem__(self, i: int) -> int:
+        k = bisect_right(self.ends, i)
+        return self.codes[k][i - (self.ends[k - 1] if k else 0)]
+
+
 def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Encode ``docs`` (doc_id, text) in ascending id order; returns the list of files (part, path, n_tokens).
 
@@ -149,9 +188,41 @@ def read_tokens(files: DataFrame) -> DataFrame:
                         )
                         base += int(ends[-1])
 
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file only
-    listed = files.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
-    spread = listed.repartition(max(1, files.count()), "part")
+    spread = _with_base(files).repartition(max(1, files.count()), "part")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _with_base(files: DataFrame) -> DataFrame:
+    """The listed files with ``base``, the number of tokens in all files before."""
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file only
+    return files.withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
+
+
+def tokens_at(files: DataFrame, positions: DataFrame) -> DataFrame:
+    """position and token of each row of ``positions`` (position), counted over all listed files from 0.
+
+    Only the bytes of those tokens are read. Positions that are null or outside of the files give no row.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, f, tokens = None, None, None
+        for batch in batches:
+            found = []
+            for path, base, position in zip(*(batch.column(c).to_pylist() for c in ("path", "base", "position"))):
+                if path != name:
+                    if f is not None:
+                        f.close()
+                    system, inner = file_system(path)
+                    name, f = path, system.open_input_file(inner)
+                    tokens = TokenFile(f)
+                found.append(tokens[position - base])
+            yield pa.RecordBatch.from_arrays([batch.column("position"), pa.array(found, pa.int64())], ["position", "token"])
+
+    # Files and positions meet in cells of equal length.
+    cell = lambda position: F.floor(position / SEGMENT)
+    last = F.col("base") + F.col("n_tokens") - 1
+    cells = _with_base(files).where("n_tokens > 0").select("path", "base", last.alias("last"), F.explode(F.sequence(cell(F.col("base")), cell(last))).alias("cell"))
+    places = positions.select("position", cell(F.col("position")).alias("cell")).join(cells, "cell").where("position between base and last")
+    return places.repartition("path", "cell").sortWithinPartitions("path", "position").mapInArrow(read, "position long, token long")
+
+
