@@ -21,9 +21,11 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), F.least("a", "m").alias("m"))
+        # Stored, so that the join can divide the links of a node among tasks.
+        least = stored(least, folder, f"least-{turn}")
         large = both.join(least, F.col("a") == F.col("u")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = stored(large.distinct(), folder, f"large-{turn}")
-        least = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), "m")
+        least = stored(large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("u"), "m"), folder, f"lower-{turn}")
         small = large.join(least, F.col("a") == F.col("u")).where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(small.union(least).distinct(), folder, f"small-{turn}")
         turn += 1

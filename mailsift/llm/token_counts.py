@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.storage import short_batches
+from mailsift.llm.storage import new_folder, short_batches, stored
 from mailsift.llm.words import read_file, token_counter
 
 CACHE = "content binary, tokenizer string, n_tokens long"
@@ -60,6 +60,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, normalise: Ca
     misses = texts.join(known, "content", "left_anti").dropDuplicates(["content"])
     misses.mapInArrow(encode, CACHE).write.mode("append").option("compression", "zstd").parquet(cache)
 
-    counts = cached_counts(docs, cache, version).withColumnRenamed("content", "__content")
+    # Stored, so that the join can divide the rows of a very common text among tasks.
+    counts = stored(cached_counts(docs, cache, version), new_folder(docs.sparkSession, "known-counts"), "counts")
+    counts = counts.withColumnRenamed("content", "__content")
     rows = keyed.withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long")).drop("text")
     return rows.join(counts, "__content").drop("__content")

@@ -118,6 +118,8 @@ def write_pages(pages: DataFrame, date: str = DATE) -> DataFrame:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"), F.sha2(html, 256).alias("digest"))
     alike = rows.where(F.octet_length("html") >= LEAST_REPEAT).groupBy("digest")
     alike = alike.agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first != last")
+    # Stored, so that the join can divide the pages of one payload among tasks.
+    alike = stored(alike, folder, "alike")
     rows = rows.join(alike.select(F.col("digest").alias("__digest"), "first"), F.col("digest") == F.col("__digest"), "left")
     rows = rows.select("page_id", "url", "html", "digest", F.expr("if(page_id <=> first, null, first)").alias("first"))
 
