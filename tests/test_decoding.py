@@ -12,10 +12,12 @@ import email
 import email.policy
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from mailsift.functions import mime
+from mailsift.operators import parsing
 
 
 def full_mailbox_view(content: bytes) -> dict:
@@ -92,3 +94,21 @@ def test_header_failure_matches_full_parse(messages):
 def test_header_fields_match_full_parse(messages):
     for content in messages:
         assert mime.parse_message(content, False, False) == full_header_fields(content), content[:200]
+
+
+@pytest.mark.parametrize("options", [
+    {},
+])
+def test_large_batches_are_decoded_in_slices(spark, monkeypatch, options):
+    run = []
+    none = spark.createDataFrame([], "msg_id string, content binary")
+    monkeypatch.setattr(type(none), "mapInArrow", lambda df, decode, schema: run.append(decode) or df)
+    parsing.decode_messages(none, keep=("msg_id",), balance=False, **options)
+    # Messages made up for the test.
+    contents = [None, b"", *[b"From: a@b.test\nSubject: %d\n\n" % i + b"x" * (i % 7 * 1000) for i in range(2000)], b"\n" * 3_000_000, b"Subject: last\n\n"]
+    table = pa.record_batch({"msg_id": [str(i) for i in range(len(contents))], "content": contents})
+    batches = list(run[0](iter([table])))
+    assert [i for b in batches for i in b["msg_id"].to_pylist()] == table["msg_id"].to_pylist()
+    assert [s for b in batches for s in b["subject"].to_pylist()] == ["", "", *map(str, range(2000)), "", "last"]
+    sizes = [sum(len(contents[int(i)] or b"") for i in b["msg_id"].to_pylist()) for b in batches]
+    assert all(size <= parsing.SLICE_BYTES or b.num_rows == 1 for size, b in zip(sizes, batches))
