@@ -99,6 +99,7 @@ def test_header_fields_match_full_parse(messages):
 @pytest.mark.parametrize("options", [
     {},
     {"envelope": True, "labels": True},
+    {"anchors": False},
 ])
 def test_large_batches_are_decoded_in_slices(spark, monkeypatch, options):
     run = []
