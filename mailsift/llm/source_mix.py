@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.running import running_total
-from mailsift.llm.storage import new_folder, stored
+from mailsift.llm.storage import new_folder, stored, unique
 
 BLOCK = 1024
 WORD = r"[^\x20\x09-\x0D]+"
@@ -124,9 +124,13 @@ def taken(docs: DataFrame) -> DataFrame:
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5) -> DataFrame:
     """``docs`` in the order of the mixture, each document as often as that begins it: once at least, so that none is lost.
 
-    Texts without words come first. Written to files, each file is a stretch of the mixture.
+    Texts without words come first. Written to files, each file is a stretch of the mixture. Read ``docs`` from storage:
+    with unique ids it is scanned three times. Otherwise rows are stored with a key of their own, texts and all.
     """
-    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), new_folder(docs.sparkSession, "mixed"), "rows")
+    if unique(docs, "doc_id"):
+        rows = docs.withColumn("__row", F.col("doc_id"))
+    else:
+        rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), new_folder(docs.sparkSession, "mixed"), "rows")
     _, mixed = plan(rows, weights, share, least=1, row=F.col("__row"))
     begun = mixed.where("from_word = 0").select(F.col("row").alias("__begun"), F.col("time").alias("__time"))
     ordered = rows.join(begun, F.col("__row") == F.col("__begun"), "left").orderBy("__time", "__row")

@@ -7,6 +7,7 @@ import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailsift.session import checkpoint_root
 
@@ -34,6 +35,11 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def unique(df: DataFrame, key: str) -> bool:
+    """Whether each row has a ``key`` of its own, and none is null."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where((F.col("__n") > 1) | F.col(key).isNull()).isEmpty()
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it; works on executors."""
     if path.startswith("/") or path.startswith("file:"):

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from mailsift.llm import front_coding
 from mailsift.llm.groups import map_groups
 from mailsift.llm.shingles import powers
-from mailsift.llm.storage import new_folder, short_batches, stored
+from mailsift.llm.storage import new_folder, short_batches, stored, unique
 
 LENGTH, GRAM = 100, 32
 #: Stretches that are merged in one group, on average, and that a task sorts at a time.
@@ -40,6 +40,8 @@ GROUP, RUN = 20_000, 50_000
 HOT = 200_000
 #: Stretches whose hashes make up a row.
 HASHED = 1_000
+#: Stretches, or hashes, of a batch of rows.
+BATCH = 10_000
 BLOCK_BYTES = 1 << 19
 
 _BYTE = np.random.default_rng(3).integers(1, 2**64, 256, dtype=np.uint64)
@@ -116,7 +118,7 @@ RUNS = pa.schema(
 )
 
 
-def _run(bucket: int, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _run(bucket: int, rows: list[tuple]) -> Iterator[tuple]:
     """Rows of ``RUNS`` for one bucket's (bucket, string, id, start, anchor) in ascending order."""
     kept, later = rows[:1], []
     for row in rows[1:]:
@@ -126,27 +128,37 @@ def _run(bucket: int, rows: list[tuple]) -> Iterator[pa.RecordBatch]:
             later.append({"id": row[2], "begin": row[3], "end": row[3] + len(row[1])})
     if bucket != _HOT_BUCKET:
         _, strings, ids, starts, anchors = zip(*kept)
-        columns = [[x] for x in (bucket, ids, starts, anchors, *front_coding.encode(list(strings)), later)]
-        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, RUNS)], schema=RUNS)
+        yield bucket, ids, starts, anchors, *front_coding.encode(list(strings)), later
         return
     for k in range(0, len(kept), HASHED):
         _, strings, ids, starts, _ = zip(*kept[k : k + HASHED])
         hashes = [_hashes(np.frombuffer(x, np.uint8), LENGTH) for x in strings]
         n = [len(h) for h in hashes]
         at = np.concatenate([np.arange(s, s + m) for s, m in zip(starts, n)])
-        columns = [[x] for x in (bucket, np.repeat(ids, n), at, np.concatenate(hashes).view(np.int64), [], [], later)]
-        yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(columns, RUNS)], schema=RUNS)
+        yield bucket, np.repeat(ids, n), at, np.concatenate(hashes).view(np.int64), [], [], later
         later = []
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), RUNS)], schema=RUNS)
+
+
 def _sorted_runs(buckets: int):
     def runs(held: list[tuple]) -> Iterator[pa.RecordBatch]:
         held.sort()
-        a = 0
+        # The more buckets there are, the fewer stretches has each; a batch of its own for each would cost more than they.
+        rows, size, a = [], 0, 0
         for b in range(1, len(held) + 1):
             if b == len(held) or held[b][0] != held[a][0]:
-                yield from _run(held[a][0], held[a:b])
+                for row in _run(held[a][0], held[a:b]):
+                    rows.append(row)
+                    size += len(row[1])
+                    if size >= BATCH:
+                        yield _batch(rows)
+                        rows, size = [], 0
                 a = b
+        if rows:
+            yield _batch(rows)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -283,8 +295,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     Unique ids serve as they are. Otherwise rows are numbered in sorted order, and rows of one id by their place in
     the table, so that very many rows of one id still spread over tasks.
     """
-    keys = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 or doc_id is null")
-    if keys.isEmpty():
+    if unique(docs, "doc_id"):
         return docs.withColumn("__row", F.col("doc_id").cast("long"))
     placed = docs.withColumn("__place", F.monotonically_increasing_id())
     placed = placed.repartitionByRange("doc_id", "__place").sortWithinPartitions("doc_id", "__place").drop("__place")

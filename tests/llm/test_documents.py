@@ -6,11 +6,14 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from mailsift.llm import line_frequency, ring, signature_tree, source_mix, suffix_dedup
+from mailsift.llm import line_frequency, ring, signature_tree, source_mix, storage, suffix_dedup
 from mailsift.llm.shingles import shingle_sets
+from tests.llm.conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -216,6 +219,34 @@ def test_sources_alternate_in_the_mixture(spark):
         assert all(abs(part[s] - n / 6) <= 8 for s, n in whole.items())
 
 
+def test_mixing_documents_with_unique_ids_stores_no_texts(spark, docs, monkeypatch):
+    columns = set()
+
+    def stored(df, folder, name):
+        columns.update(df.columns)
+        return storage.stored(df, folder, name)
+
+    monkeypatch.setattr(source_mix, "stored", stored)
+    mixed = source_mix.mix(docs)
+    assert columns and "text" not in columns
+    counts = Counter(r["doc_id"] for r in mixed.collect())
+    assert counts.keys() == {r["doc_id"] for r in docs.collect()}
+    # Rows with repeated or missing ids are mixed one by one.
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") > 30, F.lit(7)))
+    assert {r["text"] for r in source_mix.mix(odd).collect()} == {r["text"] for r in docs.collect()}
+
+
+def test_short_runs_of_many_groups_share_batches():
+    passages = [prose(i, 40) for i in range(300)]
+    found = pa.table({"id": [1], "text": ["\n".join(passages)]})
+    anchors = [suffix_dedup.stretches(np.frombuffer(t.encode(), np.uint8), np.array([len(t.encode())]))[2] for t in found["text"].to_pylist()]
+    found = found.append_column("anchors", pa.array(anchors, pa.list_(pa.int64()))).append_column("hot", pa.array([[]], pa.list_(pa.int64())))
+    batches = list(suffix_dedup._sorted_runs(1000)(iter(found.to_batches())))
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert len(rows) > 500 and len(batches) == 1
+    assert sum(len(r["ids"]) for r in rows) == len(anchors[0])
+
+
 def test_schedule_serves_all_sources_evenly(spark, tmp_path):
     slots = source_mix.schedule(spark.range(1), [600, 300, 100], str(tmp_path)).orderBy("time").collect()
     assert sorted((r["k"], r["block"]) for r in slots) == [(k, b) for k, n in enumerate((600, 300, 100)) for b in range(n)]
