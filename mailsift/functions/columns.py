@@ -50,9 +50,14 @@ def digit_class() -> str:
 
 @lru_cache(maxsize=None)
 def word_class() -> str:
-    """Characters matched by Python's Unicode ``\\w``."""
+    """Characters matched by Python's Unicode ``\\w``.
+
+    The ASCII ones come first and the hundreds of ranges beyond them form a class within the class. Java would otherwise
+    test all ranges for each letter, as it starts with the innermost one.
+    """
     word = re.compile(r"\w")
-    return _ranges(lambda c: word.match(c) is not None)
+    plain, others = (_ranges(lambda c: c.isascii() == ascii and word.match(c) is not None) for ascii in (True, False))
+    return f"{plain}[{others}]"
 
 
 @lru_cache(maxsize=None)

@@ -25,10 +25,9 @@ DECODED_HEADERS = ("subject", "from", "reply-to")
 
 _ANGLE_ADDRESS = re.compile(r"<([^<>]+)>")
 
-# Header-only parsers: top-level header values are the same as a full parse
+# Header-only parser: top-level header values are the same as a full parse
 # gives, without building the MIME tree of the body.
 _LEGACY_HEADERS = email.parser.BytesHeaderParser()
-_MODERN_HEADERS = email.parser.BytesHeaderParser(policy=email.policy.default)
 
 
 def _read(content: bytes, bodies: bool = True):
@@ -229,21 +228,23 @@ def html_anchors(html):
     return collector.anchors
 
 
-def parse_message(content: bytes, want_bodies: bool = True, want_anchors: bool = True) -> dict:
+def parse_message(content: bytes, want_bodies: bool = True, want_anchors: bool = True, want_labels: bool = False) -> dict:
     """Decode one raw message into the fields the detection rules read.
 
     ``error`` is set, and the text fields are None, exactly when Subject,
-    From or Reply-To holds an encoded word whose charset is unknown.
+    From or Reply-To holds an encoded word whose charset is unknown. The
+    mailbox ``labels`` are there in any case, if wanted.
     """
     msg = _read(content, want_bodies)
+    view = mailbox_view(content, msg, headers=False) if want_labels else {}
     try:
         subject, sender, reply_to = (decode_header_text(_raw_header(msg, name)) for name in DECODED_HEADERS)
     except LookupError as exc:
-        return {"error": f"{type(exc).__name__}: {exc}"}
+        return view | {"error": f"{type(exc).__name__}: {exc}"}
     auth_header = _raw_header(msg, "Authentication-Results") or ""
     name, address = split_address(sender)
     _, reply_address = split_address(reply_to)
-    row = {
+    row = view | {
         "subject": subject,
         "sender": sender,
         "reply_to": reply_to,
@@ -313,32 +314,45 @@ def strip_envelope(content: bytes) -> bytes:
 
 def _shown(msg, name: str):
     """A header as a mail client shows it, or None; raises what the address parser raises."""
-    value = msg.get(name)
-    return None if value is None else str(value)
+    for key, value in msg.raw_items():
+        if key.lower() == name.lower():
+            return str(email.policy.default.header_fetch_parse(key, value))
+    return None
 
 
 def _shown_labels(msg) -> str | None:
     """The label header as ``_shown`` gives it; one that can't be read that way is only decoded."""
+    raw = _raw_header(msg, "X-Gmail-Labels")
+    if raw is None:
+        return None
+    unfolded = re.sub(r"[\r\n]+", "", raw)
+    if raw.isascii() and "=?" not in raw:  # nothing to decode
+        return unfolded
     try:
         return _shown(msg, "X-Gmail-Labels")
     except Exception:
-        unfolded = re.sub(r"[\r\n]+", "", _raw_header(msg, "X-Gmail-Labels"))
+        pass
     try:
         return decode_header_text(unfolded)
     except LookupError:
         return unfolded
 
 
-def mailbox_view(content: bytes) -> dict:
+def mailbox_view(content: bytes, msg=None, headers: bool = True) -> dict:
     """Unfolded, decoded From, Subject and label list, as a mail client shows them.
 
     Absent headers are None. When From or Subject can't be read, ``error`` holds the reason and both are None. Labels
     come from the comma-separated ``X-Gmail-Labels`` header, each item stripped, whatever the other headers hold; an
     absent or empty header gives an empty list.
+
+    ``msg`` is the message, if it has been parsed before. Without ``headers`` the view has the labels only.
     """
-    msg = _MODERN_HEADERS.parsebytes(content or b"")
+    if msg is None:
+        msg = _read(content, bodies=False)
     labels = _shown_labels(msg)
     view = {"labels": [item.strip() for item in labels.split(",")] if labels else []}
+    if not headers:
+        return view
     try:
         return view | {"sender": _shown(msg, "From"), "subject": _shown(msg, "Subject"), "error": None}
     except Exception as exc:  # the parser raises many kinds

@@ -154,8 +154,7 @@ def decode_messages(raw: DataFrame, keep=("msg_id", "label"), bodies=True, ancho
     want_bodies, want_anchors = bodies, bodies and anchors
 
     def decode(content):
-        row = mime.parse_message(content, want_bodies, want_anchors)
-        return row | {"labels": mime.mailbox_view(content)["labels"]} if labels else row
+        return mime.parse_message(content, want_bodies, want_anchors, labels)
 
     return _decode_stage(_balanced(raw, keep, balance), keep, fields, decode, envelope)
 

@@ -6,9 +6,12 @@ All names, addresses and brands below are made up for the tests.
 from __future__ import annotations
 
 import base64
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from mailsift.functions import columns as C
 from mailsift.functions import mime
 from mailsift.operators import signals
 from mailsift.operators.parsing import decode_messages
@@ -216,3 +219,28 @@ def test_mailbox_labels_view():
     assert mime.mailbox_view(raw)["labels"] == ["Inbox", "Category Updates", "Spam"]
     assert mime.mailbox_view(b"Subject: s\n\nx")["labels"] == []
     assert mime.mailbox_view(b"X-Gmail-Labels: Inbox,\n\nx")["labels"] == ["Inbox", ""]
+
+
+def test_labels_come_with_the_message_that_is_parsed_anyway(monkeypatch):
+    read, read_one = [], mime._read
+    monkeypatch.setattr(mime, "_read", lambda *args, **options: read.append(args) or read_one(*args, **options))
+    # Made-up messages: plain, encoded, 8-bit and damaged labels, and a subject that can't be decoded.
+    heads = {
+        b"X-Gmail-Labels: Inbox,\r\n Sp\tam , \x00": ["Inbox", "Sp\tam", "\x00"],
+        b"X-Gmail-Labels: =?utf-8?q?Caf=C3=A9=2CSpam?=": ["Café", "Spam"],
+        b"X-Gmail-Labels: Caf\xc3\xa9": ["Café"],
+        b"x-gmail-labels: A\nX-Gmail-Labels: B\nSubject: =?none?q?x?=": ["A"],
+        b"From: a <a@x.test>": [],
+    }
+    for head, labels in heads.items():
+        row = mime.parse_message(head + b"\n\nbody", want_labels=True)
+        assert row["labels"] == labels
+        assert (row["error"] is None) == (b"none" not in head)
+    assert len(read) == len(heads)
+
+
+def test_word_characters_are_pythons_with_the_common_ones_first(spark):
+    text = "".join(chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000)
+    found = F.regexp_extract_all(F.col("text"), F.lit(f"[{C.word_class()}]+"), 0)
+    assert spark.createDataFrame([(text,)], "text string").select(found).first()[0] == re.findall(r"\w+", text)
+    assert C.word_class().split("[")[0] == r"\x{30}-\x{39}\x{41}-\x{5A}\x{5F}\x{61}-\x{7A}"
