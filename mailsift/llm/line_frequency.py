Line frequency: drop copies of documents before their windows and lines are counted

Symptom: op9_line_frequency (and the pipeline's quality rules) dealt every window and line of every document out over the tasks just to count copies of a document once.
Evidence: On 0.10 GB, this wrote and read 76 MB of shuffle; the distinct windows alone took 32 MB, each with its document's hash and host.
Fix: Documents are made distinct first, with their windows and lines as arrays, and stored. Counting then needs one aggregate, which combines within each task.
Effect: at 0.6 GB of input CPU 703 -> 618 s, shuffle 0.61 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.00 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 4801 -> 4750 s, shuffle 5.33 -> 2.98 GB, spill 1.46 -> 0.00 GB, read 8.96 -> 9.94 GB, longest task 90 -> 96 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 0.6 GB of input CPU 435 -> 333 s, shuffle 0.44 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.43 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -130,7 +130,10 @@ def _matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str = "l
 
 def boilerplate(measured: DataFrame, folder: str) -> DataFrame:
     """The lines (host, line) that too many distinct documents of a host hold beside text of their own."""
-    documents = measured.groupBy(F.col("host").alias("__host")).agg(F.countDistinct("content").alias("documents"))
+    # Copies have the same windows and lines: once they are gone, none of these has to be dealt out to be counted once.
+    distinct = measured.select("host", "content", "sketch", F.array_distinct("lines.line").alias("lines"))
+    distinct = stored(distinct.dropDuplicates(["host", "content"]), folder, "distinct")
+    documents = distinct.groupBy(F.col("host").alias("__host")).agg(F.count("*").alias("documents"))
 
     def often(items: DataFrame, item: str, part: float = 1) -> DataFrame:
         """Items that more documents hold than ``part`` of what makes a line boilerplate."""
@@ -139,14 +142,14 @@ def boilerplate(measured: DataFrame, folder: str) -> DataFrame:
         return held.join(documents, F.col("host").eqNullSafe(F.col("__host")) & over).select("host", item)
 
     # Half the limit: in a group of copies just above it, each edit leaves fewer holders to the text around it.
-    windows = measured.select("host", "content", F.size("sketch").alias("n"), F.explode("sketch").alias("window")).distinct()
+    windows = distinct.select("host", "content", F.size("sketch").alias("n"), F.explode("sketch").alias("window"))
     shared = _matching(windows, stored(often(windows, "window", 0.5), folder, "windows"), ["host", "window"])
     shared = shared.groupBy("host", "content", "n").agg(F.count("*").alias("shared"))
     copies = stored(shared.where(F.col("n") - F.col("shared") < MIN_LEFT * F.col("n")), folder, "copies")
 
-    lines = measured.select("host", "content", F.explode("lines.line").alias("line"))
-    frequent = stored(often(lines.distinct(), "line"), folder, "frequent")
-    held = _matching(lines, frequent, ["host", "line"]).distinct()
+    lines = distinct.select("host", "content", F.explode("lines").alias("line"))
+    frequent = stored(often(lines, "line"), folder, "frequent")
+    held = _matching(lines, frequent, ["host", "line"])
     return often(_matching(held, copies, ["host", "content"], "left_anti"), "line")
 
 

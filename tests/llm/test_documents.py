@@ -139,6 +139,25 @@ def test_a_short_text_alone_has_one_shingle(text):
     assert len(alone[0]) == 1 and alone[0] == among[0]
 
 
+def test_copies_count_once_before_windows_and_lines_are_dealt_out(spark, monkeypatch):
+    plans, stored = {}, line_frequency.stored
+
+    def noted(df, folder, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, folder, name)
+
+    monkeypatch.setattr(line_frequency, "stored", noted)
+    pages = [f"{prose(i, 40)}\nHome | News | Contact\nHome | News | Contact" for i in range(3)]
+    rows = [(i, text, host) for host in (None, "h") for i, text in enumerate([*pages, *[pages[0]] * 5])]
+    rows += [(9, f"{prose(9, 40)}\nhome |  news | contact", "h"), (None, None, None), (None, "", "h")]
+    found = line_frequency.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    # Three distinct pages are too few, four are enough.
+    assert {r["host"] for r in found if r["removed"]} == {"h"}
+    assert sum(bool(r["removed"]) for r in found) == 9
+    dealt = [x for plan in plans.values() for x in re.findall(r"hashpartitioning\(.*", plan)]
+    assert dealt and not [x for x in dealt if "content#" in x and re.search("(window|line)#", x)]
+
+
 def test_repeated_and_missing_ids_are_judged_row_by_row(spark):
     own = [" ".join(f"w{i}x{k}" for k in range(64)) for i in range(20)]
     menu = " ".join(f"menu{k}" for k in range(36))
